@@ -8,15 +8,22 @@ incomplete beta function is evaluated by its continued fraction
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's Python helpers with the UDFs by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _betacf(a: float, b: float, x: float, max_iter: int = 300, eps: float = 1e-15) -> float:
     tiny = 1e-300

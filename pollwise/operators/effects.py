@@ -18,8 +18,11 @@ row is bounded.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,10 @@ from pyspark.sql.functions import pandas_udf
 from pollwise.functions.columns import (NORMAL_QUANTILES, inv_logit, log1p_exp, logit,
                                         to_points)
 
+# Ship this module's Python helpers with the UDFs by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 S_PRIOR = 0.1          # prior scale of a state-cycle error (log-odds)
 SIGMA_ZETA = 0.05      # spread of house effects (log-odds)
 SIGMA_GRID_POINTS = 200

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.distributions import t_quantile, t_two_sided_p_col
@@ -99,60 +99,46 @@ def local_quadratic(df: DataFrame, x: str, y: str, span: float = 0.75) -> DataFr
     the constant term of the weighted quadratic in ``x - x0``.  Null when
     fewer than three distinct x carry weight or q < 3.
 
-    Observations are first reduced to (x, count, sum y) per distinct x;
-    the bounded per-x table (one entry per cycle) is held as one array and
-    every target is solved with higher-order functions over it.
+    Observations are first reduced to (x, count, sum y) per distinct x (one
+    row per cycle).  Target-by-x pairs of that bounded table are generated
+    with ``explode``; windows and sums then run over at most cycles^2 rows.
     """
     obs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     per_x = obs.groupBy(F.col(x).cast("double").alias("_x")).agg(
-        F.count(F.lit(1)).cast("double").alias("c"), F.sum(F.col(y).cast("double")).alias("sy"))
-    packed = per_x.agg(F.sort_array(F.collect_list(F.struct("_x", "c", "sy"))).alias("_pts"),
-                       F.sum("c").alias("_n"))
-    q = F.floor(F.col("_n") * F.lit(span))
-
-    def fit_at(p0):
-        x0 = p0["_x"]
-        dists = F.array_sort(F.transform("_pts", lambda p: F.struct(
-            F.abs(p["_x"] - x0).alias("d"), p["c"].alias("c"))))
-        start = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("D"))
-        big_d = F.aggregate(dists, start, lambda acc, e: F.struct(
-            (acc["cum"] + e["c"]).alias("cum"),
-            F.when(acc["D"].isNull() & (acc["cum"] + e["c"] >= q), e["d"]).otherwise(acc["D"]).alias("D")))["D"]
-
-        def weight(p):
-            d = F.abs(p["_x"] - x0)
-            return (F.when(big_d == 0, F.when(d == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-                    .when(d < big_d, F.pow(F.lit(1.0) - F.pow(d / big_d, 3), 3))
-                    .otherwise(F.lit(0.0)))
-
-        zero = F.struct(*[F.lit(0.0).alias(f"s{k}") for k in range(5)],
-                        *[F.lit(0.0).alias(f"t{k}") for k in range(3)],
-                        F.lit(0).alias("npos"))
-
-        def add(acc, p):
-            w = weight(p)
-            dx = p["_x"] - x0
-            wc = w * p["c"]
-            wy = w * p["sy"]
-            return F.struct(
-                *[(acc[f"s{k}"] + wc * F.pow(dx, k)).alias(f"s{k}") for k in range(5)],
-                *[(acc[f"t{k}"] + wy * F.pow(dx, k)).alias(f"t{k}") for k in range(3)],
-                (acc["npos"] + F.when(w > 0, F.lit(1)).otherwise(F.lit(0))).alias("npos"))
-
-        m = F.aggregate("_pts", zero, add)
-
-        def det3(a, b, c, d, e, f, g, h, i):
-            return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
-
-        s0, s1, s2, s3, s4 = (m[f"s{k}"] for k in range(5))
-        t0, t1, t2 = (m[f"t{k}"] for k in range(3))
-        det = det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
-        num = det3(t0, s1, s2, t1, s2, s3, t2, s3, s4)
-        ok = (m["npos"] >= 3) & (q >= 3) & (det != 0)
-        return F.struct(x0.alias("x0"), F.when(ok, num / det).alias("fit"))
-
-    fits = packed.select(F.explode(F.transform("_pts", fit_at)).alias("_f"))
-    return fits.select(F.col("_f.x0").cast("int").alias(x), F.col("_f.fit").alias("fit"))
+        F.count(F.lit(1)).cast("double").alias("_c"), F.sum(F.col(y).cast("double")).alias("_sy"))
+    packed = per_x.agg(F.collect_list(F.struct("_x", "_c", "_sy")).alias("_pts"))
+    pairs = (packed.select(F.explode("_pts").alias("_t"), "_pts")
+             .select(F.col("_t._x").alias("x0"), F.explode("_pts").alias("_p"))
+             .select("x0", F.col("_p._x").alias("_x"), F.col("_p._c").alias("_c"), F.col("_p._sy").alias("_sy")))
+    by_target = Window.partitionBy("x0")
+    near = Window.partitionBy("x0").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pairs = (pairs.withColumn("_d", F.abs(F.col("_x") - F.col("x0")))
+             .withColumn("_q", F.floor(F.sum("_c").over(by_target) * F.lit(span)))
+             .withColumn("_cum", F.sum("_c").over(near)))
+    pairs = pairs.withColumn("_span_d", F.min(F.when(F.col("_cum") >= F.col("_q"), F.col("_d"))).over(by_target))
+    d, big_d = F.col("_d"), F.col("_span_d")
+    w = (F.when(big_d == 0, F.when(d == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+         .when(d < big_d, F.pow(F.lit(1.0) - F.pow(d / big_d, 3), 3))
+         .otherwise(F.lit(0.0)))
+    dx = F.col("_x") - F.col("x0")
+    weighted = pairs.select("x0", "_q", w.alias("_w"), dx.alias("_dx"), "_c", "_sy")
+    wc, wy, dxc = F.col("_w") * F.col("_c"), F.col("_w") * F.col("_sy"), F.col("_dx")
+    sums = weighted.groupBy("x0").agg(
+        *[F.sum(wc * F.pow(dxc, k)).alias(f"s{k}") for k in range(5)],
+        *[F.sum(wy * F.pow(dxc, k)).alias(f"t{k}") for k in range(3)],
+        F.sum(F.when(F.col("_w") > 0, 1).otherwise(0)).alias("_npos"), F.max("_q").alias("_q"))
+
+    def det3(a, b, c, d_, e, f, g, h, i):
+        return a * (e * i - f * h) - b * (d_ * i - f * g) + c * (d_ * h - e * g)
+
+    s0, s1, s2, s3, s4 = (F.col(f"s{k}") for k in range(5))
+    t0, t1, t2 = (F.col(f"t{k}") for k in range(3))
+    solved = sums.select("x0", "_npos", "_q",
+                         det3(s0, s1, s2, s1, s2, s3, s2, s3, s4).alias("_det"),
+                         det3(t0, s1, s2, t1, s2, s3, t2, s3, s4).alias("_num"))
+    ok = (F.col("_npos") >= 3) & (F.col("_q") >= 3) & (F.col("_det") != 0)
+    return solved.select(F.col("x0").cast("int").alias(x),
+                         F.when(ok, F.col("_num") / F.col("_det")).alias("fit"))
 
 
 def cycle_pair_correlation(values: DataFrame, group: str, unit: str, time: str, value: str) -> DataFrame:
@@ -172,12 +158,13 @@ def cycle_pair_correlation(values: DataFrame, group: str, unit: str, time: str,
     exploded = series.select(group, F.explode(pairs).alias("_p")).select(
         group, "_p.ta", "_p.tb", "_p.va", "_p.vb")
     agg = exploded.groupBy(group, "ta", "tb").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.corr("va", "vb").alias("_r"),
+        F.count(F.lit(1)).alias("n_pairs"), F.covar_pop("va", "vb").alias("_cab"),
         F.var_pop("va").alias("_sa"), F.var_pop("vb").alias("_sb"))
     ok = (F.col("n_pairs") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0)
+    r = F.col("_cab") / F.sqrt(F.col("_sa") * F.col("_sb"))
     return agg.select(group, F.col("ta").cast("int").alias(f"{time}_a"), F.col("tb").cast("int").alias(f"{time}_b"),
                       F.col("n_pairs").cast("bigint").alias("n_pairs"),
-                      F.when(ok, F.col("_r")).alias("correlation"))
+                      F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
 
 
 def previous_cycle(df: DataFrame, keys: list[str], time: str, value: str, step: int = 4,
