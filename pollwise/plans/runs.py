@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwise.operators import cells as cells_ops
-from pollwise.operators import cleaning, counts, draws, effects, keys, stats
+from pollwise.functions.columns import to_points
+from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys, stats
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, STEP, Inputs
 from pollwise.session import work_path
 from pollwise.sources import schemas, store, tables
@@ -334,3 +335,70 @@ def exceedance_density(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_states(spark: SparkSession, root: str, m: int = 30, seed: int = 2024) -> DataFrame:
     return draws.sample_states(Inputs(spark, root).comparison, m, seed)
+
+
+# ------------------------------------------------- hierarchical AR(1) model
+
+EM_ROUNDS = 4
+ALL_DATA_FOLD = LAST_YEAR + STEP
+_FITS: dict = {}
+
+
+def model_fit(spark: SparkSession, root: str, rounds: int = EM_ROUNDS) -> dict:
+    """The hierarchical model fitted on every backtest fold and on all data.
+
+    Fold ``f`` trains on cycles before ``f`` and forecasts ``f``; the
+    all-data fold forecasts the cycle after the last.  The fit is kept
+    (checkpointed) for the session, so the tables below share it.
+    """
+    key = (spark.sparkContext.applicationId, root, rounds)
+    if key not in _FITS:
+        inp = Inputs(spark, root)
+        _FITS[key] = hierarchy.fit_folds(inp.cells, inp.state_map, BACKTEST_CUTOFFS + [ALL_DATA_FOLD],
+                                         FIRST_YEAR, STEP, rounds=rounds)
+    return _FITS[key]
+
+
+def decompose_error(spark: SparkSession, root: str) -> DataFrame:
+    """National, regional, divisional and unit components per cycle (all data)."""
+    return hierarchy.decomposition(model_fit(spark, root), ALL_DATA_FOLD, FIRST_YEAR, STEP)
+
+
+def forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """Next-cycle forecast per level and unit, excluding house effects."""
+    fc = hierarchy.forecasts(model_fit(spark, root), FIRST_YEAR, STEP)
+    return fc.where(F.col("fold") == ALL_DATA_FOLD).select(
+        "level", "node", "parent", F.col("fold").alias("year"), "mean", "variance",
+        "cumulative_mean", "cumulative_variance")
+
+
+def variance_components(spark: SparkSession, root: str) -> DataFrame:
+    """Persistence and scale per level and the house-effect spread, per fold."""
+    fit = model_fit(spark, root)
+    return fit["params"].select(
+        "fold", "level", "rho", "sigma", "sigma_zeta",
+        F.lit(int(fit["rounds"])).alias("em_rounds"),
+        (F.col("fold") == ALL_DATA_FOLD).alias("all_data"))
+
+
+def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per cutoff and unit, the forecast of the cutoff cycle from earlier cycles."""
+    fc = hierarchy.forecasts(model_fit(spark, root), FIRST_YEAR, STEP)
+    return fc.where((F.col("level") == "state") & F.col("fold").isin(BACKTEST_CUTOFFS)).select(
+        F.col("fold").alias("cutoff"), F.col("node").alias("state"),
+        F.col("cumulative_mean").alias("mean"), F.col("cumulative_variance").alias("variance"),
+        to_points("cumulative_mean").alias("mean_pts"))
+
+
+def compare_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Exceedance probability and residual in points, all-data vs backtest, no draws."""
+    full = Inputs(spark, root).state_errors
+    bt = rolling_backtest(spark, root).select("state", F.col("cutoff").alias("year"), "mean", "variance")
+    return hierarchy.compare_estimates(full, bt)
+
+
+def state_error_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per-unit error scale and standardised loadings giving unit-by-unit correlations."""
+    inp = Inputs(spark, root)
+    scales = effects.state_error_scale(inp.cells, inp.grid, inp.sigma_zeta)
+    return hierarchy.error_correlation_factors(inp.state_errors, scales)
