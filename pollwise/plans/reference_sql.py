@@ -11,6 +11,7 @@ are tested against brute-force or round-trip checks instead.
 from __future__ import annotations
 
 from pollwise.operators import cells, cleaning, counts, draws, effects
+from pollwise.streaming import feeds
 
 CLEAN = cleaning.CLEAN_POLLS_SQL
 COUNTS = counts.POLL_COUNTS_SQL.format(clean=CLEAN)
@@ -68,4 +69,8 @@ REFERENCE_SQL: dict[str, str] = {
     "exceedance_by_state": draws.EXCEEDANCE_BY_STATE_SQL.format(comparison=COMPARISON,
                                                                 vote_order=VOTE_ORDER),
     "residual_histogram": draws.RESIDUAL_HISTOGRAM_SQL.format(comparison=COMPARISON),
+    "stream_clean_polls": CLEAN,
+    "stream_cell_errors": CELLS,
+    "stream_late_arrivals": feeds.LATE_ARRIVALS_SQL,
+    "stream_daily_arrivals": feeds.DAILY_ARRIVALS_SQL,
 }

@@ -20,6 +20,7 @@ from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, STEP, Inputs
 from pollwise.session import work_path
 from pollwise.sources import schemas, store, tables
+from pollwise.streaming import feeds
 
 MIN_CYCLES_HISTORY = 5
 MIN_STATES_REPORT = 40
@@ -402,3 +403,37 @@ def state_error_correlation(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     scales = effects.state_error_scale(inp.cells, inp.grid, inp.sigma_zeta)
     return hierarchy.error_correlation_factors(inp.state_errors, scales)
+
+
+# ------------------------------------------------------------- the feed
+
+def _feed_dir(spark: SparkSession, root: str, name: str) -> str:
+    return output_dir(spark, root, "streams", name)
+
+
+def stream_clean_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Clean polls kept current by a stream over the poll feed."""
+    inp = Inputs(spark, root)
+    out = feeds.run_clean_polls(spark, tables.table_path(root, "polls"), inp.state_map,
+                                _feed_dir(spark, root, "clean_polls"))
+    return out.select(*schemas.POLL_COLUMNS)
+
+
+def stream_cell_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Cell errors kept current by a stream over the poll feed."""
+    inp = Inputs(spark, root)
+    out = feeds.run_cell_errors(spark, tables.table_path(root, "polls"), inp.state_map,
+                                _feed_dir(spark, root, "cell_errors"))
+    return out.select("pollster", "year", "state", "n_polls", "y", "n", "outcome", "z", "v")
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Poll rows loaded after election day, per cycle, from the feed."""
+    return feeds.run_late_arrivals(spark, tables.table_path(root, "polls"),
+                                   _feed_dir(spark, root, "late_arrivals"))
+
+
+def stream_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving poll rows per calendar day, from the feed."""
+    return feeds.run_daily_arrivals(spark, tables.table_path(root, "polls"),
+                                    _feed_dir(spark, root, "daily_arrivals"))
