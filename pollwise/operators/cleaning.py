@@ -5,14 +5,17 @@ The feed repeats rows, re-sends corrected versions of a poll under the same
 row with the greatest ``loaded_at``; a poll is clean when that version
 passes every rule, and quarantined with the first rule it breaks otherwise.
 
-``latest_versions`` is a single hash aggregation keyed by ``poll_id`` with
-``max_by`` (partial aggregation on the map side, no sort, no window), so a
-poll with many versions costs no more than one with a single row.
+``latest_versions`` keeps the first row per ``poll_id`` in descending
+``loaded_at`` order.  Spark plans this ``row_number() == 1`` filter with a
+group limit on the map side (only one candidate per poll and partition is
+shuffled), and the rows themselves are never packed into an aggregation
+buffer, so a poll with many versions costs no more than one with a single
+row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import trimmed
@@ -33,10 +36,9 @@ def latest_versions(polls: DataFrame) -> DataFrame:
 
     Exact repeats collapse into one row; every column is kept unchanged.
     """
-    others = [c for c in polls.columns if c != "poll_id"]
-    picked = polls.groupBy("poll_id").agg(
-        F.max_by(F.struct(*others), "loaded_at").alias("_v"))
-    return picked.select("poll_id", *[F.col("_v." + c).alias(c) for c in others])
+    w = Window.partitionBy("poll_id").orderBy(F.col("loaded_at").desc())
+    ranked = polls.withColumn("_version", F.row_number().over(w))
+    return ranked.where(F.col("_version") == 1).drop("_version")
 
 
 def rejection_reason(pollster_trimmed: Column, state_known: Column) -> Column:

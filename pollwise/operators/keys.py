@@ -34,15 +34,29 @@ LOCAL_MASK = (1 << LOCAL_BITS) - 1
 MAX_DIMENSION_ROWS = 200_000
 
 
+_SIZE_CHECKS: dict = {}
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Checked with a ``limit(max_rows + 1).count()`` and remembered for the
+    session by the plan's semantic hash, so a dimension read by several
+    tables is checked once.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SIZE_CHECKS[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
-    The size is checked with a ``limit(max_rows + 1).count()``; above the
-    bound the plain DataFrame is returned and Spark (with AQE) picks a
-    shuffle join instead.
+    Above the bound the plain DataFrame is returned and Spark (with AQE)
+    picks a shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
@@ -101,7 +115,7 @@ def number_small(df: DataFrame, order_by: list[str], partition_by: list[str] | N
     The size check is a ``limit(max_rows + 1).count()``.  Under the bound a
     single window does the numbering.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if has_at_most(df, max_rows):
         w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by else Window.orderBy(*order_by)
         return df.withColumn(name, F.row_number().over(w).cast("int"))
     return number_rows(df, order_by, partition_by, name)

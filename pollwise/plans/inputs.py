@@ -26,6 +26,17 @@ BACKTEST_CUTOFFS = [2008, 2012, 2016, 2020]
 VOTE_ORDER_YEAR = 2020
 
 
+_UNIT_COUNTS: dict = {}
+
+
+def unit_count(spark: SparkSession, root: str, state_map: DataFrame) -> int:
+    """Rows of the unit map, counted once per session and folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _UNIT_COUNTS:
+        _UNIT_COUNTS[key] = state_map.count()
+    return _UNIT_COUNTS[key]
+
+
 class Inputs:
     """Lazily derived tables of one folder of input tables."""
 
@@ -61,7 +72,7 @@ class Inputs:
     @cached_property
     def n_units(self) -> int:
         """Number of units in the unit map (one scalar on the driver)."""
-        return self.state_map.count()
+        return unit_count(self.spark, self.root, self.state_map)
 
     @cached_property
     def grid(self) -> DataFrame:
