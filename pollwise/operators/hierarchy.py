@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from pollwise.functions.columns import normal_cdf, to_points
+from pollwise.functions.columns import NORMAL_QUANTILES, normal_cdf, to_points
 from pollwise.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -433,6 +433,35 @@ def compare_estimates(full: DataFrame, forecast: DataFrame) -> DataFrame:
                     (F.lit(25.0) * sd).alias("residual_sd_pts"))
 
 
+def forecast_coverage(full: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per forecast cycle, how often the all-data estimate falls inside the
+    forecast's central 50% and 80% intervals.
+
+    ``full`` and ``forecast`` have (state, year, mean, variance).  A unit
+    counts when both tables hold its means and the forecast its variance;
+    it is inside the central ``c`` interval when
+    ``|m_full - m_forecast| <= z * sd_forecast``, ``z`` being the normal
+    quantile of ``(1 + c) / 2``.  A calibrated forecast covers
+    about half and four fifths of the units.  One aggregation per cycle.
+    """
+    f = full.select("state", "year", F.col("mean").alias("_m1"))
+    g = forecast.select("state", "year", F.col("mean").alias("_m2"), F.col("variance").alias("_v2"))
+    gap = F.abs(F.col("_m1") - F.col("_m2"))
+    sd = F.sqrt(F.col("_v2"))
+    inside50 = (gap <= F.lit(NORMAL_QUANTILES["q75"]) * sd).cast("int")
+    inside80 = (gap <= F.lit(NORMAL_QUANTILES["q90"]) * sd).cast("int")
+    both = f.join(g, ["state", "year"]).where(
+        F.col("_m1").isNotNull() & F.col("_m2").isNotNull() & F.col("_v2").isNotNull())
+    agg = both.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_units"), F.sum(inside50).alias("inside_50"),
+        F.sum(inside80).alias("inside_80"))
+    return agg.select(F.col("year").cast("int").alias("year"), F.col("n_units").cast("bigint").alias("n_units"),
+                      F.col("inside_50").cast("bigint").alias("inside_50"),
+                      F.col("inside_80").cast("bigint").alias("inside_80"),
+                      (F.col("inside_50") / F.col("n_units")).alias("share_50"),
+                      (F.col("inside_80") / F.col("n_units")).alias("share_80"))
+
+
 def residual_bin_masses(compared: DataFrame, bins: int = 100) -> DataFrame:
     """Expected residual counts per cycle on equal bins shared by all cycles.
 

@@ -85,8 +85,8 @@ def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None
 
     Writes the forecasts, the estimated parameters per fold, the
     comparison (exceedance probability and residual per unit and cycle),
-    the residual bin masses per cycle and the calibration by unit in vote
-    order.  Returns the per unit-cycle calibration table.
+    the residual bin masses and interval coverage per cycle and the
+    calibration by unit in vote order.  Returns the per unit-cycle calibration table.
     """
     base = _job_dir(spark, root, "forecast_backtest", out)
     folds = list(cutoffs or BACKTEST_CUTOFFS)
@@ -111,6 +111,8 @@ def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None
                                                                   "mean", "variance")),
         base + "/comparison")
     tables.write_table(hierarchy.residual_bin_masses(compared, bins), base + "/residual_bin_masses")
+    tables.write_table(hierarchy.forecast_coverage(full, forecasts.select(
+        "state", F.col("cutoff").alias("year"), "mean", "variance")), base + "/forecast_coverage")
     order = counts.state_vote_order(vote_returns, VOTE_ORDER_YEAR)
     by_state = compared.groupBy("state").agg(F.avg("p_bigger").alias("p_bigger"),
                                              F.count(F.lit(1)).alias("n_cycles"))

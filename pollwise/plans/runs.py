@@ -398,6 +398,13 @@ def compare_estimates(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.compare_estimates(full, bt)
 
 
+def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per backtest cycle, units whose all-data error lies in the forecast's 50% / 80% intervals."""
+    full = Inputs(spark, root).state_errors
+    bt = rolling_backtest(spark, root).select("state", F.col("cutoff").alias("year"), "mean", "variance")
+    return hierarchy.forecast_coverage(full, bt)
+
+
 def state_error_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per-unit error scale and standardised loadings giving unit-by-unit correlations."""
     inp = Inputs(spark, root)

@@ -76,3 +76,29 @@ def test_ar1_covariance_structure():
     assert K[0, 0] == pytest.approx(4.0)
     assert K[1, 1] == pytest.approx(5.0)
     assert K[0, 1] == pytest.approx(2.0)
+
+
+def test_forecast_coverage_matches_brute_force(spark):
+    # Made-up estimates: a unit missing from the forecast, a null forecast
+    # variance, a zero-variance forecast and a unit only in the forecast.
+    full = [("A", 2008, 0.01), ("B", 2008, 0.20), ("C", 2008, -0.03), ("D", 2008, 0.0),
+            ("A", 2012, 0.05), ("B", 2012, -0.02), ("E", 2012, 0.04), ("F", 2012, 0.10)]
+    fc = [("A", 2008, 0.0, 0.0004), ("B", 2008, 0.0, 0.0004), ("C", 2008, 0.0, 0.0025),
+          ("D", 2008, 0.0, None), ("A", 2012, 0.0, 0.01), ("B", 2012, 0.0, 0.0001),
+          ("F", 2012, 0.10, 0.0), ("G", 2012, 0.3, 0.01)]
+    f = spark.createDataFrame(full, "state string, year int, mean double")
+    f = f.withColumn("variance", F.lit(0.001))
+    g = spark.createDataFrame(fc, "state string, year int, mean double, variance double")
+    got = {r.year: r for r in H.forecast_coverage(f, g).collect()}
+    full_d = {(s, y): m for s, y, m in full}
+    for year in (2008, 2012):
+        rows = [(full_d[(s, y)], m, v) for s, y, m, v in fc
+                if y == year and (s, y) in full_d and v is not None]
+        gaps = [(abs(a - b), np.sqrt(v)) for a, b, v in rows]
+        in50 = sum(gap <= 0.6744898 * sd for gap, sd in gaps)
+        in80 = sum(gap <= 1.2815516 * sd for gap, sd in gaps)
+        r = got[year]
+        assert (r.n_units, r.inside_50, r.inside_80) == (len(rows), in50, in80)
+        assert r.share_50 == pytest.approx(in50 / len(rows))
+        assert r.share_80 == pytest.approx(in80 / len(rows))
+    assert set(got) == {2008, 2012}
