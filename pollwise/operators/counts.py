@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import cycle_number, safe_divide
-from pollwise.operators.keys import dense_ids, number_small, panel_grid, unit_positions
+from pollwise.operators.keys import dense_ids, dimension_broadcast, number_small, panel_grid, unit_positions
 
 
 def poll_counts(clean: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def two_party_share(vote_returns: DataFrame, state_map: DataFrame) -> DataFrame:
     share = F.when(valid, safe_divide(dem.cast("double"), total.cast("double")))
     rep_share = F.when(valid, safe_divide(rep.cast("double"), total.cast("double")))
     names = state_map.select("state", "state_name")
-    return (vote_returns.join(F.broadcast(names), "state", "left")
+    return (vote_returns.join(dimension_broadcast(names, state_map), "state", "left")
             .select("year", "state", "state_name", share.alias("dem_share"),
                     (F.lit(100.0) * share).alias("dem_pct_2p"),
                     (F.lit(100.0) * rep_share).alias("rep_pct_2p")))
@@ -138,7 +138,8 @@ def geography_ids(state_map: DataFrame) -> DataFrame:
     s = unit_positions(state_map)
     r = dense_ids(state_map, ["region"], "r", few_keys=True)
     d = dense_ids(state_map, ["division"], "d", few_keys=True)
-    return (state_map.join(s, "state").join(F.broadcast(r), "region").join(F.broadcast(d), "division")
+    return (state_map.join(s, "state").join(dimension_broadcast(r, state_map), "region")
+            .join(dimension_broadcast(d, state_map), "division")
             .select("state", "state_name", "region", "division", "s", "r", "d"))
 
 
@@ -158,7 +159,7 @@ def prepare_polls(clean: DataFrame, state_map: DataFrame, n_units: int, n_cycles
     p = dense_ids(clean, ["pollster", "year", "state"], "p")
     t = cycle_number("year", first_year, step)
     joined = (counts.join(extra, "poll_id")
-              .join(F.broadcast(geo), "state")
+              .join(dimension_broadcast(geo, state_map), "state")
               .join(i, ["state", "election_date"])
               .join(p, ["pollster", "year", "state"]))
     return joined.select(

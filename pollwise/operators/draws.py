@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import QUANTILE_PROBS, normal_pdf, to_points
-from pollwise.operators.keys import number_rows, unit_positions
+from pollwise.operators.keys import dimension_broadcast, hint_broadcast, number_rows, unit_positions
 
 _DIGITS = re.compile(r"^[0-9]+$")
 
@@ -77,7 +77,7 @@ def state_draws_long(fit_draws: DataFrame, state_map: DataFrame, first_year: int
     ``k`` numbers the draws of each unit-cycle in draw order.
     """
     fam = family_draws(fit_draws, ["chain", "iteration", "draw"], "mu_matrix_")
-    units = F.broadcast(unit_positions(state_map))
+    units = dimension_broadcast(unit_positions(state_map), state_map)
     labelled = fam.join(units, fam["idx1"] == units["s"]).select(
         "state", (F.lit(first_year) + (F.col("idx2") - 1) * F.lit(step)).cast("int").alias("year"),
         F.col("draw").cast("bigint").alias("draw"), "chain", "value")
@@ -88,7 +88,7 @@ def state_draws_long(fit_draws: DataFrame, state_map: DataFrame, first_year: int
 def forecast_draws_long(forecast_draws: DataFrame, state_map: DataFrame) -> DataFrame:
     """Backtest forecast draws of all cutoffs as long rows; year is the cutoff."""
     fam = family_draws(forecast_draws, ["cutoff", "chain", "iteration", "draw"], "pred_")
-    units = F.broadcast(unit_positions(state_map))
+    units = dimension_broadcast(unit_positions(state_map), state_map)
     labelled = fam.join(units, fam["idx1"] == units["s"]).select(
         "state", F.col("cutoff").cast("int").alias("year"), F.col("draw").cast("bigint").alias("draw"),
         "value")
@@ -206,10 +206,15 @@ def exceedance_by_cycle(comparison: DataFrame, skip_nulls: bool = False) -> Data
     return _exceedance(comparison, ["state", "year"], skip_nulls)
 
 
-def exceedance_by_state(comparison: DataFrame, vote_order: DataFrame, skip_nulls: bool = False) -> DataFrame:
-    """The exceedance share pooled over cycles, with the vote-order position."""
+def exceedance_by_state(comparison: DataFrame, vote_order: DataFrame, skip_nulls: bool = False,
+                        small_dims: bool = False) -> DataFrame:
+    """The exceedance share pooled over cycles, with the vote-order position.
+
+    ``small_dims`` says the caller checked the vote table is dimension-sized,
+    so the order is broadcast; otherwise AQE picks the join.
+    """
     ex = _exceedance(comparison, ["state"], skip_nulls)
-    order = F.broadcast(vote_order.select("state", "position"))
+    order = hint_broadcast(vote_order.select("state", "position"), small_dims)
     return ex.join(order, "state", "left").select(
         "state", "n_pairs", "p_bigger", F.col("position").cast("int").alias("position"))
 
@@ -264,7 +269,7 @@ def exceedance_density(per_cycle: DataFrame, points: int = 512) -> DataFrame:
             .when(F.abs("_first") > 0, F.abs("_first")).otherwise(F.lit(1.0)))
     bw = F.lit(0.9) * base * F.pow(F.col("m").cast("double"), F.lit(-0.2))
     stats = stats.select("year", "m", bw.alias("bw"), "_lo", "_hi")
-    gridded = vals.join(F.broadcast(stats), "year").select(
+    gridded = vals.join(stats, "year").select(
         "year", "x", "m", "bw", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("g"))
     start = F.col("_lo") - 3 * F.col("bw")
     stop = F.col("_hi") + 3 * F.col("bw")

@@ -44,6 +44,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pollwise.functions.columns import NORMAL_QUANTILES, normal_cdf, to_points
+from pollwise.operators.keys import MAX_DIMENSION_ROWS, has_at_most, hint_broadcast
 from pollwise.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -178,13 +179,15 @@ def fold_units(state_map: DataFrame, folds: list[int]) -> DataFrame:
 
 
 def unit_information(fcells: DataFrame, units: DataFrame, zeta: DataFrame, first_year: int,
-                     step: int) -> DataFrame:
+                     step: int, small_units: bool = False) -> DataFrame:
     """Per fold and unit: information J (flattened T x T, diagonal) and h.
 
     ``u = 1/(v + sigma_zeta^2)`` per cell; J's diagonal holds the summed
     ``u`` and h the summed ``u*z`` of each cycle, zero where unpolled and in
     the fold's own cycle.  Cells are summed per (fold, unit, cycle) first;
-    a unit's cycles (at most T) are then laid out as dense arrays.
+    a unit's cycles (at most T) are then laid out as dense arrays.  The
+    per-unit table is broadcast back to the units when ``small_units``
+    (the caller checked the unit map's size).
     """
     u = F.lit(1.0) / (F.col("v") + F.col("sigma_zeta") * F.col("sigma_zeta"))
     per = (fcells.join(F.broadcast(zeta), "fold")
@@ -192,7 +195,7 @@ def unit_information(fcells: DataFrame, units: DataFrame, zeta: DataFrame, first
     packed = per.groupBy("fold", F.col("state").alias("node")).agg(
         F.collect_list(F.struct(((F.col("year") - first_year) / step).cast("int").alias("t"), "su", "suz"))
         .alias("_c"))
-    full = units.join(F.broadcast(packed), ["fold", "node"], "left")
+    full = units.join(hint_broadcast(packed, small_units), ["fold", "node"], "left")
     n = ((F.col("fold") - first_year) / step).cast("int") + 1
     empty = F.array().cast("array<struct<t:int,su:double,suz:double>>")
 
@@ -208,7 +211,8 @@ def unit_information(fcells: DataFrame, units: DataFrame, zeta: DataFrame, first
 
 # ------------------------------------------------------------ one pass
 
-def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: DataFrame) -> DataFrame:
+def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: DataFrame,
+           small_units: bool = False) -> DataFrame:
     """Exact posterior of every node's cumulative and own path, per fold.
 
     ``params`` has (fold, level, rho, sigma); ``n_train`` has (fold,
@@ -217,7 +221,9 @@ def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: D
     Each level's table feeds the next level and the downward pass, so it
     is persisted while the pass runs (the computation is deterministic: a
     lost block is recomputed) and the result is checkpointed, after which
-    the level tables are released.
+    the level tables are released.  ``params`` and ``n_train`` hold a few
+    rows per fold and are broadcast; parent posteriors are broadcast to
+    their children when ``small_units`` (the unit map's size was checked).
     """
     p = F.broadcast(params)
     held = []
@@ -248,7 +254,8 @@ def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: D
     for level in ["region", "division", "state"]:
         pp = parent_post.select("fold", F.col("node").alias("parent"), F.col("mean").alias("_pm"),
                                 F.col("cov").alias("_pc"))
-        joined = info[level].join(F.broadcast(pp), ["fold", "parent"]).join(F.broadcast(n_train), "fold")
+        joined = (info[level].join(hint_broadcast(pp, small_units), ["fold", "parent"])
+                  .join(F.broadcast(n_train), "fold"))
         parent_post = joined.select(
             "fold", F.lit(level).alias("level"), "node", "parent",
             _down_pass("j", "h", "rho", "sigma", "_pm", "_pc", "n_train").alias("_d")).select(
@@ -292,13 +299,13 @@ def _map_variance(q, n, prior_sd: float):
 
 
 def _update_sigma_zeta(post: DataFrame, fcells: DataFrame, zeta: DataFrame, first_year: int,
-                       step: int) -> DataFrame:
+                       step: int, small_units: bool = False) -> DataFrame:
     """M-step for the house-effect spread from each cell's expected effect."""
     states = post.where(F.col("level") == "state").select(
         "fold", F.col("node").alias("state"), F.posexplode(_diagonal("mean", "cov")).alias("_t", "_mv"))
     states = states.select("fold", "state", "_t", F.col("_mv.m").alias("_m"), F.col("_mv.v").alias("_c"))
     cells = (fcells.withColumn("_t", ((F.col("year") - first_year) / step).cast("int"))
-             .join(F.broadcast(states), ["fold", "state", "_t"]).join(F.broadcast(zeta), "fold"))
+             .join(hint_broadcast(states, small_units), ["fold", "state", "_t"]).join(F.broadcast(zeta), "fold"))
     sz2 = F.col("sigma_zeta") * F.col("sigma_zeta")
     k = sz2 / (F.col("v") + sz2)
     e2 = (k * (F.col("z") - F.col("_m"))) ** 2 + k * F.col("v") + k * k * F.col("_c")
@@ -323,7 +330,8 @@ def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_ye
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
     start = {**DEFAULT_START, **(start or {})}
-    edges = F.broadcast(tree_edges(state_map))
+    small = has_at_most(state_map, MAX_DIMENSION_ROWS)
+    edges = hint_broadcast(tree_edges(state_map), small)
     fc = fold_cells(cells, folds).checkpoint(eager=True)
     units = fold_units(state_map, folds)
     fold_df = spark.createDataFrame([(int(f), (int(f) - first_year) // step) for f in folds],
@@ -341,13 +349,14 @@ def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_ye
     rnd = 0
     while True:
         params, zeta = as_frames(cur, cur_z)
-        post = smooth(unit_information(fc, units, zeta, first_year, step), edges, params, fold_df)
+        post = smooth(unit_information(fc, units, zeta, first_year, step, small), edges, params, fold_df,
+                      small)
         if not estimate or rnd >= rounds:
             break
         rnd += 1
         new_params = _update_level_params(post, params.join(fold_df, "fold").withColumnRenamed(
             "n_train", "_n_train"))
-        new_zeta = _update_sigma_zeta(post, fc, zeta, first_year, step)
+        new_zeta = _update_sigma_zeta(post, fc, zeta, first_year, step, small)
         rows = new_params.join(new_zeta, "fold").collect()
         new = {(r.fold, r.level): (float(r.rho), float(r.sigma)) for r in rows}
         new_z = {r.fold: float(r.sigma_zeta) for r in rows}
@@ -358,7 +367,8 @@ def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_ye
         cur, cur_z = new, new_z
         if change < tol:
             params, zeta = as_frames(cur, cur_z)
-            post = smooth(unit_information(fc, units, zeta, first_year, step), edges, params, fold_df)
+            post = smooth(unit_information(fc, units, zeta, first_year, step, small), edges, params,
+                          fold_df, small)
             break
     schema = "round int, fold int, level string, rho double, sigma double, sigma_zeta double"
     hist = spark.createDataFrame(history, schema) if history else spark.createDataFrame([], schema)

@@ -59,6 +59,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def dimension_broadcast(df: DataFrame, dimension: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
+    """Broadcast ``df`` when the dimension table that bounds its size is small.
+
+    ``df`` must be derived from ``dimension`` with at most a fixed multiple
+    of its rows (unit positions, region or division ids, the unit-cycle
+    panel).  The check runs on the input dimension itself, which is cheap,
+    instead of on ``df``, whose plan may be expensive; above the bound no
+    hint is given and Spark (with AQE) chooses the join from runtime sizes.
+    """
+    return F.broadcast(df) if has_at_most(dimension, max_rows) else df
+
+
+def hint_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    """``F.broadcast(df)`` when the caller has checked that ``df`` is
+    dimension-sized (``small``); otherwise ``df`` unchanged, left to AQE."""
+    return F.broadcast(df) if small else df
+
+
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
     cond = None
     for c in cols:
@@ -172,8 +190,8 @@ def unit_hierarchy(state_map: DataFrame, clean: DataFrame) -> DataFrame:
     r = dense_ids(state_map, ["region"], "r", few_keys=True)
     d = dense_ids(state_map, ["division"], "d", few_keys=True)
     seen = clean.groupBy("state").agg(F.min("year").alias("first_year"))
-    out = (state_map.join(s, "state").join(F.broadcast(r), "region").join(F.broadcast(d), "division")
-           .join(seen, "state", "left"))
+    out = (state_map.join(s, "state").join(dimension_broadcast(r, state_map), "region")
+           .join(dimension_broadcast(d, state_map), "division").join(seen, "state", "left"))
     return out.select(
         "state", "state_name", "division", "region", "s", "d", "r",
         F.col("first_year").isNotNull().alias("polled"),

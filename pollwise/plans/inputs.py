@@ -74,6 +74,17 @@ class Inputs:
         """Number of units in the unit map (one scalar on the driver)."""
         return unit_count(self.spark, self.root, self.state_map)
 
+    @cached_property
+    def small_dims(self) -> bool:
+        """True when the unit map and the vote returns are dimension-sized.
+
+        Tables derived from them (unit-cycle estimates, the vote order) are
+        then broadcast to the poll-sized side; the check counts the two
+        small input tables once per session.
+        """
+        return (keys.has_at_most(self.state_map, keys.MAX_DIMENSION_ROWS)
+                and keys.has_at_most(self.vote_returns, keys.MAX_DIMENSION_ROWS))
+
     @cached_property
     def grid(self) -> DataFrame:
         return keys.panel_grid(self.state_map, self.n_units, FIRST_YEAR, LAST_YEAR, STEP)
@@ -110,7 +121,7 @@ class Inputs:
 
     @cached_property
     def house_effects(self) -> DataFrame:
-        return effects.house_effects(self.cells, self.state_errors, self.sigma_zeta)
+        return effects.house_effects(self.cells, self.state_errors, self.sigma_zeta, self.small_dims)
 
     @cached_property
     def intervals(self) -> DataFrame:

@@ -59,9 +59,10 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
     saved = read_marker(spark, done_marker)
     if not (saved and json.loads(saved) == params and path_exists(spark, store_path)):
         n_units = state_map.count()
+        small_dims = n_units <= keys.MAX_DIMENSION_ROWS
         grid = keys.panel_grid(state_map, n_units, FIRST_YEAR, LAST_YEAR, STEP)
         state_errors = effects.state_cycle_errors(cells, grid, s, sigma_zeta)
-        house = effects.house_effects(cells, state_errors, sigma_zeta)
+        house = effects.house_effects(cells, state_errors, sigma_zeta, small_dims)
         store.save_estimates(spark, {
             "mu_matrix": state_errors.select(F.lit(None).cast("string").alias("pollster"),
                                              "year", "state", "mean", "variance"),
@@ -70,7 +71,8 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
     house = store.load_estimates(spark, store_path, "zeta").drop("parameter")
     intervals = effects.normal_intervals(house, ["pollster", "year", "state"])
     order = counts.state_vote_order(vote_returns, VOTE_ORDER_YEAR)
-    tables.write_table(effects.house_effect_by_state(intervals, house, order, min_states),
+    small_order = keys.has_at_most(vote_returns, keys.MAX_DIMENSION_ROWS)
+    tables.write_table(effects.house_effect_by_state(intervals, house, order, min_states, small_order),
                        base + "/house_effect_by_state")
     history = effects.house_effect_history(intervals, house, min_cycles)
     tables.write_table(history, base + "/house_effect_history")
@@ -116,9 +118,10 @@ def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None
     order = counts.state_vote_order(vote_returns, VOTE_ORDER_YEAR)
     by_state = compared.groupBy("state").agg(F.avg("p_bigger").alias("p_bigger"),
                                              F.count(F.lit(1)).alias("n_cycles"))
-    tables.write_table(by_state.join(F.broadcast(order.select("state", "position")), "state", "left"),
-                       base + "/calibration_by_state")
-    calib = compared.join(F.broadcast(order.select("state", "position")), "state", "left").select(
+    positions = keys.hint_broadcast(order.select("state", "position"),
+                                    keys.has_at_most(vote_returns, keys.MAX_DIMENSION_ROWS))
+    tables.write_table(by_state.join(positions, "state", "left"), base + "/calibration_by_state")
+    calib = compared.join(positions, "state", "left").select(
         "state", "year", "position", "p_bigger", "residual_pts", "residual_sd_pts")
     tables.write_table(calib, base + "/calibration_by_cycle")
     return tables.read_table(spark, base + "/calibration_by_cycle")
@@ -153,7 +156,7 @@ def pollster_bias_by_election_job(spark: SparkSession, root: str, out: str | Non
 
     bt = stats.linear_trend(pce, "year", "mu_pts50").select("year", F.col("fit").alias("bias_fit"))
     st = stats.local_quadratic(pce, "year", "sigma_q50").select("year", F.col("fit").alias("spread_fit"))
-    profile = pce.join(F.broadcast(bt), "year", "left").join(F.broadcast(st), "year", "left").select(
+    profile = pce.join(bt, "year", "left").join(st, "year", "left").select(
         "pollster", "year", F.concat_ws("-", "pollster", F.col("year").cast("string")).alias("label"),
         "n_states", F.col("mu_pts50").alias("bias"), F.col("sigma_q50").alias("spread"),
         "bias_fit", "spread_fit")

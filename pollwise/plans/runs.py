@@ -183,18 +183,19 @@ def house_effect_history(spark: SparkSession, root: str, min_cycles: int = MIN_C
 
 def house_effect_by_state(spark: SparkSession, root: str, min_states: int = MIN_STATES_REPORT) -> DataFrame:
     inp = Inputs(spark, root)
-    report = effects.house_effect_by_state(inp.intervals, inp.house_effects, inp.vote_order, min_states)
+    report = effects.house_effect_by_state(inp.intervals, inp.house_effects, inp.vote_order, min_states,
+                                           inp.small_dims)
     return tables.write_and_reload(spark, report, output_dir(spark, root, "reports", "house_effect_by_state"))
 
 
 def state_error_intervals(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return effects.state_error_intervals(inp.state_errors, inp.vote_order)
+    return effects.state_error_intervals(inp.state_errors, inp.vote_order, inp.small_dims)
 
 
 def score_polls(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return effects.score_polls(inp.counts, inp.state_errors, inp.house_effects)
+    return effects.score_polls(inp.counts, inp.state_errors, inp.house_effects, inp.small_dims)
 
 
 def ar1_paths(spark: SparkSession, root: str, rho: float = 0.5) -> DataFrame:
@@ -272,7 +273,7 @@ def pollster_profile(spark: SparkSession, root: str) -> DataFrame:
     pce = inp.pollster_cycle_effects
     bt = stats.linear_trend(pce, "year", "mu_pts50").select("year", F.col("fit").alias("bias_fit"))
     st = stats.local_quadratic(pce, "year", "sigma_q50").select("year", F.col("fit").alias("spread_fit"))
-    out = pce.join(F.broadcast(bt), "year", "left").join(F.broadcast(st), "year", "left")
+    out = pce.join(bt, "year", "left").join(st, "year", "left")
     return out.select("pollster", "year",
                       F.concat_ws("-", "pollster", F.col("year").cast("string")).alias("label"),
                       "n_states", F.col("mu_pts50").alias("bias"), F.col("sigma_q50").alias("spread"),
@@ -323,7 +324,7 @@ def exceedance_by_cycle(spark: SparkSession, root: str, skip_nulls: bool = False
 
 def exceedance_by_state(spark: SparkSession, root: str, skip_nulls: bool = False) -> DataFrame:
     inp = Inputs(spark, root)
-    return draws.exceedance_by_state(inp.comparison, inp.vote_order, skip_nulls)
+    return draws.exceedance_by_state(inp.comparison, inp.vote_order, skip_nulls, inp.small_dims)
 
 
 def residual_histogram(spark: SparkSession, root: str, bins: int = 100) -> DataFrame:
