@@ -406,6 +406,12 @@ def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.forecast_coverage(full, bt)
 
 
+def residual_bin_masses(spark: SparkSession, root: str, bins: int = 100) -> DataFrame:
+    """Expected count of forecast residuals per cycle and shared bin, from the
+    all-data and backtest normals instead of draws."""
+    return hierarchy.residual_bin_masses(compare_estimates(spark, root), bins)
+
+
 def state_error_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per-unit error scale and standardised loadings giving unit-by-unit correlations."""
     inp = Inputs(spark, root)

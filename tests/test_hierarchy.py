@@ -102,3 +102,31 @@ def test_forecast_coverage_matches_brute_force(spark):
         assert r.share_50 == pytest.approx(in50 / len(rows))
         assert r.share_80 == pytest.approx(in80 / len(rows))
     assert set(got) == {2008, 2012}
+
+
+def test_residual_bin_masses_match_brute_force(spark):
+    import math
+
+    # Made-up residuals in points: two cycles, one with a single unit.
+    rows = [("A", 2008, 1.5, 2.0), ("B", 2008, -3.0, 1.0), ("C", 2008, 0.2, 4.0), ("A", 2012, 6.0, 0.5)]
+    compared = spark.createDataFrame(rows, "state string, year int, residual_pts double, residual_sd_pts double")
+    bins = 20
+    got = {(r.year, r.bin): r for r in H.residual_bin_masses(compared, bins).collect()}
+    lo = min(m - 4 * s for _, _, m, s in rows)
+    hi = max(m + 4 * s for _, _, m, s in rows)
+    w = (hi - lo) / bins
+
+    def phi(x):
+        return 0.5 * (1.0 + math.erf(x / math.sqrt(2.0)))
+
+    for year in (2008, 2012):
+        for b in range(1, bins + 1):
+            a, c = lo + (b - 1) * w, lo + b * w
+            units = [(m, s) for _, y, m, s in rows if y == year]
+            want = sum(phi((c - m) / s) - phi((a - m) / s) for m, s in units)
+            r = got[(year, b)]
+            assert r.lower == pytest.approx(a) and r.upper == pytest.approx(c)
+            # The column CDF is a polynomial approximation with error < 7.5e-8.
+            assert r.mass == pytest.approx(want, abs=2 * 7.5e-8 * len(units))
+    assert len(got) == 2 * bins
+    assert sum(r.mass for (y, _), r in got.items() if y == 2008) == pytest.approx(3.0, abs=1e-3)
