@@ -241,9 +241,16 @@ def cycle_pivot(spark: SparkSession, root: str, min_cycles: int = MIN_CYCLES_CON
 
 
 def single_pollster_correlation(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    """The cycle-by-cycle correlations of the ``n``-th pollster in name order.
+
+    The first ``n`` distinct names are an exact top-n (each partition keeps
+    its own ``n`` smallest, one task merges them); the last of them is the
+    chosen pollster, and none is chosen when fewer than ``n`` exist.
+    """
     cons = pollster_consistency(spark, root)
-    names = keys.dense_ids(cons, ["pollster"], "_i")
-    chosen = names.where(F.col("_i") == n).select("pollster")
+    first_n = cons.select("pollster").distinct().orderBy("pollster").limit(n)
+    chosen = (first_n.agg(F.max("pollster").alias("pollster"), F.count(F.lit(1)).alias("_names"))
+              .where(F.col("_names") == n).select("pollster"))
     return cons.join(chosen, "pollster", "left_semi")
 
 
