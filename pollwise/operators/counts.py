@@ -155,7 +155,7 @@ def prepare_polls(clean: DataFrame, state_map: DataFrame, n_units: int, n_cycles
     counts = poll_counts(clean)
     extra = clean.select("poll_id", "election_date")
     geo = geography_ids(state_map)
-    i = dense_ids(clean, ["state", "election_date"], "i")
+    i = dense_ids(clean, ["state", "election_date"], "i", few_keys=True)
     p = dense_ids(clean, ["pollster", "year", "state"], "p")
     t = cycle_number("year", first_year, step)
     joined = (counts.join(extra, "poll_id")
