@@ -4,7 +4,7 @@
 function returns a lazy DataFrame with the table's documented columns;
 tables whose job includes writing results write them under the session's
 shared work folder (``spark.checkpoint.dir``) first and return the rows
-read back.  Defaults of every parameter are the study's settings.
+read back.  Every parameter defaults to the setting the reports use.
 """
 
 from __future__ import annotations

@@ -30,7 +30,7 @@ POLLS_REQUIRED = ["poll_id", "pollster", "state", "year", "election_date",
                   "end_date", "dem_pct", "rep_pct", "respondents",
                   "final_dem_pct", "loaded_at"]
 
-# Header names used by the original poll files, mapped to ours.
+# Header names used by raw poll files, mapped to ours.
 POLL_HEADER_ALIASES = {
     "pollName": "pollster",
     "democratic": "dem_pct",

@@ -54,10 +54,10 @@ def read_forecast_draws(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rename_headers(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
-    """Rename original header names to ours; names already ours stay.
+    """Rename raw-file header names to ours; names already ours stay.
 
     Renaming is case-sensitive: ``State`` and ``state`` are different
-    columns in the original files.
+    columns in raw files.
     """
     present = {old: new for old, new in aliases.items() if old in df.columns}
     return df.withColumnsRenamed(present) if present else df
@@ -85,7 +85,7 @@ def read_poll_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw poll CSV files with a declared, all-text schema.
 
     The header row is honoured, empty fields and ``NA`` read as null, and
-    the original header names are mapped to ours before the typed cast.
+    raw-file header names are mapped to ours before the typed cast.
     Nothing is inferred from the data.
     """
     header = spark.read.option("header", True).csv(path).columns

@@ -1,4 +1,4 @@
-"""Raw poll files: CSV with the original headers reads back to the typed table."""
+"""Raw poll files: CSV with raw-file headers reads back to the typed table."""
 
 from pyspark.sql import functions as F
 
@@ -8,9 +8,9 @@ from pollwise.sources import schemas, tables
 
 def test_poll_csv_round_trip(spark, tmp_path):
     polls = tables.read_polls(spark, data_root("odd"))
-    back_to_original = {ours: theirs for theirs, ours in schemas.POLL_HEADER_ALIASES.items()}
-    raw = polls.select(*[F.col(c).alias(back_to_original.get(c, c)) for c in polls.columns])
-    path = str(tmp_path / "polls csv")  # a folder name with a space, as in the original files
+    to_raw = {ours: theirs for theirs, ours in schemas.POLL_HEADER_ALIASES.items()}
+    raw = polls.select(*[F.col(c).alias(to_raw.get(c, c)) for c in polls.columns])
+    path = str(tmp_path / "polls csv")  # a folder name with a space, as raw poll folders have
     (raw.write.option("header", True).option("nullValue", "NA")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
@@ -21,10 +21,10 @@ def test_poll_csv_round_trip(spark, tmp_path):
     assert polls.exceptAll(loaded).count() == 0
 
 
-def test_parquet_with_original_headers_is_renamed(spark, tmp_path):
+def test_parquet_with_raw_headers_is_renamed(spark, tmp_path):
     polls = tables.read_polls(spark, data_root("sf0.001"))
-    back_to_original = {ours: theirs for theirs, ours in schemas.POLL_HEADER_ALIASES.items()}
-    raw = polls.select(*[F.col(c).alias(back_to_original.get(c, c)) for c in polls.columns])
+    to_raw = {ours: theirs for theirs, ours in schemas.POLL_HEADER_ALIASES.items()}
+    raw = polls.select(*[F.col(c).alias(to_raw.get(c, c)) for c in polls.columns])
     path = str(tmp_path / "raw")
     raw.write.parquet(path)
     loaded = tables.load_polls(spark, path)
