@@ -34,7 +34,8 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
     """Raw polls to house-effect reports.
 
     Steps: read polls, units and results with declared schemas; write the
-    clean polls and the quarantine; write the cells; save unit-cycle errors
+    clean polls and the quarantine in one pass (the ``status=clean`` and
+    ``status=quarantine`` partitions of ``validated_polls``); write the cells; save unit-cycle errors
     and house effects to the estimates store; write the history report
     (pollster-states seen in at least ``min_cycles`` cycles) and the
     by-state report (pollster-cycles covering ``min_states`` units).  When
@@ -46,10 +47,8 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
     state_map = tables.read_state_map(spark, root)
     vote_returns = tables.read_vote_returns(spark, root)
 
-    classified = tables.write_and_reload(spark, cleaning.classify_polls(polls, state_map), base + "/classified")
-    tables.write_table(cleaning.clean_from_classified(classified), base + "/clean_polls")
-    tables.write_table(cleaning.quarantine_from_classified(classified), base + "/poll_quarantine")
-    clean = tables.read_table(spark, base + "/clean_polls")
+    tables.write_validated(cleaning.classify_polls(polls, state_map), base + "/validated_polls")
+    clean = tables.read_validated(spark, base + "/validated_polls", "clean")
 
     cells = tables.write_and_reload(spark, cells_ops.cell_errors(counts.poll_counts(clean)), base + "/cell_errors")
 

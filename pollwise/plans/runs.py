@@ -44,23 +44,17 @@ def load_polls(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFram
 
 
 def clean_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Current valid version of every poll; rejects go to the quarantine table."""
-    inp = Inputs(spark, root)
-    base = output_dir(spark, root, "validated")
-    classified = tables.write_and_reload(spark, inp.classified, base + "/classified")
-    tables.write_table(cleaning.quarantine_from_classified(classified), base + "/quarantine")
-    tables.write_table(cleaning.clean_from_classified(classified), base + "/clean")
-    return tables.read_table(spark, base + "/clean").select(*schemas.POLL_COLUMNS)
+    """Current valid version of every poll; rejects go to the quarantine partition."""
+    path = output_dir(spark, root, "validated")
+    tables.write_validated(Inputs(spark, root).classified, path)
+    return tables.read_validated(spark, path, "clean")
 
 
 def poll_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Polls whose current version fails validation, written beside the clean table."""
-    inp = Inputs(spark, root)
-    base = output_dir(spark, root, "validated")
-    classified = tables.write_and_reload(spark, inp.classified, base + "/classified")
-    tables.write_table(cleaning.clean_from_classified(classified), base + "/clean")
-    tables.write_table(cleaning.quarantine_from_classified(classified), base + "/quarantine")
-    return tables.read_table(spark, base + "/quarantine").select("poll_id", "loaded_at", "reason")
+    """Polls whose current version fails validation, written beside the clean polls."""
+    path = output_dir(spark, root, "validated")
+    tables.write_validated(Inputs(spark, root).classified, path)
+    return tables.read_validated(spark, path, "quarantine")
 
 
 def duplicate_poll_report(spark: SparkSession, root: str) -> DataFrame:

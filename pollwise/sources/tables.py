@@ -121,6 +121,31 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+VALIDATED = T.StructType(list(schemas.POLLS.fields) + [T.StructField("reason", T.StringType()),
+                                                      T.StructField("status", T.StringType())])
+
+
+def write_validated(classified: DataFrame, path: str) -> None:
+    """Write classified polls once, split into ``status=clean`` and
+    ``status=quarantine`` partitions.
+
+    ``classified`` has the poll columns and ``reason`` (null when clean).
+    One write serves both tables, so the poll-sized data is written once.
+    """
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    write_table(classified.withColumn("status", status), path, partition_by=["status"])
+
+
+def read_validated(spark: SparkSession, path: str, status: str) -> DataFrame:
+    """One status of a table written by :func:`write_validated` (a
+    partition-pruned scan): clean polls with the poll columns, or
+    quarantined polls with ``poll_id``, ``loaded_at`` and ``reason``."""
+    df = spark.read.schema(VALIDATED).parquet(path).where(F.col("status") == status)
+    if status == "clean":
+        return df.select(*schemas.POLL_COLUMNS)
+    return df.select("poll_id", "loaded_at", "reason")
+
+
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
                      partition_by: list[str] | None = None) -> DataFrame:
     """Write a table and return it read back, which also cuts the lineage."""

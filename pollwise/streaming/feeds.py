@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pollwise.functions.columns import trimmed
 from pollwise.operators import cells as cells_ops
 from pollwise.operators import cleaning, counts
-from pollwise.sources import versions
+from pollwise.sources import tables, versions
 from pollwise.sources.schemas import POLLS
 
 
@@ -76,11 +76,8 @@ def run_clean_polls(spark: SparkSession, source: str, state_map: DataFrame, base
     """
     log = run_poll_versions(spark, source, base, files_per_trigger)
     classified = cleaning.classify_polls(versions.read_log(spark, log).drop("batch"), state_map)
-    classified.write.mode("overwrite").parquet(f"{base}/classified")
-    done = spark.read.parquet(f"{base}/classified")
-    cleaning.quarantine_from_classified(done).write.mode("overwrite").parquet(f"{base}/quarantine")
-    cleaning.clean_from_classified(done).write.mode("overwrite").parquet(f"{base}/clean")
-    return spark.read.parquet(f"{base}/clean")
+    tables.write_validated(classified, f"{base}/validated")
+    return tables.read_validated(spark, f"{base}/validated", "clean")
 
 
 def run_cell_errors(spark: SparkSession, source: str, state_map: DataFrame, base: str,
