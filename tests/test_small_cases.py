@@ -151,3 +151,18 @@ def test_backtest_folds_exclude_later_cycles(spark):
     got = sorted((r.cutoff, r.year) for r in cells.backtest_training_cells(df, [2008, 2012, 2016, 2020]).collect())
     assert got == [(2008, 2000), (2012, 2000), (2012, 2008), (2016, 2000), (2016, 2008),
                    (2020, 2000), (2020, 2008), (2020, 2016)]
+
+
+def test_broadcast_hint_only_under_the_checked_bound(spark):
+    from pollwise.operators import keys
+
+    dim = spark.createDataFrame([("A",), ("B",), ("C",)], "state string")
+    derived = dim.selectExpr("state", "1 AS one")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(keys.dimension_broadcast(derived, dim, max_rows=3))
+    assert not hinted(keys.dimension_broadcast(derived, dim, max_rows=2))
+    assert hinted(keys.hint_broadcast(derived, True))
+    assert not hinted(keys.hint_broadcast(derived, False))
