@@ -41,7 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Intermediate tables and job outputs that have no explicit path go under
     it, so that every executor can reach them and they outlive a lost
-    executor.  A machine-local temporary folder is never used.
+    executor.  Without that setting they go under the warehouse, which
+    executors share as well; a machine-local temporary folder is never used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -49,9 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a shared folder for "
-            "intermediate tables")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_work"
     return root.rstrip("/")
 
 
