@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,9 @@ import pyarrow as pa
 
 ID_BYTES = 4
 #: Units remembered by a worker; beyond it the worker starts afresh.
-MOST_UNITS = 1_000_000
+MOST_UNITS = 1_500_000
+#: New units encoded as one string.
+JOINED_UNITS = 2000
 BATCH_CHARS = 1 << 20
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -51,9 +54,25 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, units: set[str]) -> None:
+        """Remember the ids of ``units``.  Words of letters after a space stay
+        words of their own in one long string, which is faster to encode."""
+        words = [u for u in units if u[0] == " " and u[1:].isalpha()]
+        others = list(units.difference(words))
+        for first in range(0, len(words), JOINED_UNITS):
+            part = words[first:first + JOINED_UNITS]
+            encoded = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            starts = np.flatnonzero(np.diff(encoded.word_ids, prepend=-1)) * ID_BYTES
+            ids = array("I", encoded.ids).tobytes()
+            if len(starts) == len(part):
+                self.known.update(zip(part, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]))
+            else:
+                others += part
+        self.known.update(zip(others, self._encode(others)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes; empty for an empty text."""
         if not self.by_unit:
@@ -61,8 +80,7 @@ class Encoder:
         units = [_UNIT.findall(text) for text in texts]
         if len(self.known) > MOST_UNITS:
             self.known.clear()
-        new = list(set().union(*units).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        self._learn(set().union(*units).difference(self.known))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in units]
 
 
