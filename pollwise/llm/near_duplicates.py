@@ -182,11 +182,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     groups = connected_components(keyed.join(hubs, "band").select("a", F.col("doc_id").alias("b")))
 
     # Each group is cut into blocks, and every two blocks meet in one task.
+    # Members grow with the documents, so they are merged at any size.
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
     members = groups.join(blocks, "component").select(
         F.col("node").alias("doc_id"), "component", "n_blocks",
         F.pmod(F.xxhash64("node"), F.col("n_blocks")).alias("block"))
-    sets = shingle_sets(docs.join(members, "doc_id")).join(signed.select("doc_id", "sketch"), "doc_id")
+    sets = shingle_sets(docs.join(members.hint("merge"), "doc_id")).join(signed.select("doc_id", "sketch"), "doc_id")
     meetings = sets.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
         "component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
         "doc_id", "block", "sketch", "shingles")
