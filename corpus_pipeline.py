@@ -1,5 +1,72 @@
-"""From raw documents to packed training sequences, stage by stage."""
+"""From raw documents to packed training sequences, stage by stage.
+
+A stage takes the session, what the stage before it kept and the folder of the
+input tables.  All but the last return the columns of ``documents``.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pollwise.llm.mixing import mix_documents
+from pollwise.llm.near_duplicates import near_duplicate_groups
+from pollwise.llm.packing import pack_documents
+from pollwise.llm.quality import judge_documents
+from pollwise.llm.repeated_text import remove_repeats
+from pollwise.session import work_path
+from pollwise.sources.tables import table_path
+
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality rules keep."""
+    good = judge_documents(docs).where("kept").select("doc_id")
+    return docs.join(good, "doc_id", "left_semi").select(*COLUMNS)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate group, the one of smallest id."""
+    first = near_duplicate_groups(docs).where("kept").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without long passages of earlier ones.
+
+    A character that a cut leaves incomplete goes too, and so do documents of
+    which nothing is left.
+    """
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    return (remove_repeats(docs.select(*COLUMNS)).withColumn("text", text).where("text != ''")
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    return mix_documents(docs).select(*COLUMNS)
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pieces of documents in training sequences of 1,024 token ids."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("quality rules", keep_good),
+    ("near duplicates", keep_one_of_each),
+    ("repeated passages", cut_repeats),
+    ("source mix", mix_sources),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the ``documents`` table in ``folder``, each one's result
+    written to the shared work folder and read again."""
+    docs, path = spark.read.parquet(table_path(folder, "documents")), work_path(spark, "corpus", unique=True)
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{path}/{number}")
+        docs = spark.read.parquet(f"{path}/{number}")
+    return docs
