@@ -24,7 +24,7 @@ from pollwise.llm.words import byte_slices, byte_sums, mix, span_hashes
 from pollwise.sources.tables import table_path
 
 LENGTH, GRAM = 50, 25
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 BATCH = 1 << 16
 NEVER = np.iinfo(np.int64).max
 
@@ -34,8 +34,8 @@ class Runs:
     """Runs of successive windows with one anchor, over a chunk's texts.
 
     ``row`` is the text, ``start`` the first window's place in ``data``, ``count``
-    the number of windows (at most 26), ``key`` hashes the anchor and ``first``
-    is the earliest run of the chunk with the same bytes.
+    the number of windows (at most 26), ``key`` hashes the anchor, ``context`` all
+    the run's bytes, and ``first`` is the chunk's earliest run of equal bytes.
     """
 
     data: np.ndarray
@@ -44,6 +44,7 @@ class Runs:
     start: np.ndarray
     count: np.ndarray
     key: np.ndarray
+    context: np.ndarray
     first: np.ndarray
 
 
@@ -89,7 +90,7 @@ def chunk_runs(table: pa.Table) -> tuple[pa.Table, np.ndarray, Runs]:
     offsets = np.concatenate(offsets)
     ids = table["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
     row = np.searchsorted(offsets, start, "right") - 1
-    return table, ids, Runs(np.concatenate(parts), offsets, row, start, count, key, first[same])
+    return table, ids, Runs(np.concatenate(parts), offsets, row, start, count, key, context, first[same])
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -122,27 +123,26 @@ class SuffixLevels:
         return earliest[same]
 
 
-def repeated_windows(key: np.ndarray, docs: np.ndarray, count: np.ndarray, text: np.ndarray) -> np.ndarray:
+def repeated_windows(context: np.ndarray, docs: np.ndarray, count: np.ndarray,
+                     has_text: np.ndarray, text: np.ndarray) -> np.ndarray:
     """For each run a bitmap of its windows that an earlier document holds.
 
-    ``text`` has the runs' bytes one after the other.
+    Runs of equal bytes repeat the first of them.  ``text`` has, one after the
+    other, the bytes of the runs that ``has_text`` marks: those whose anchor
+    also has other surroundings, with which they may share single windows.
     """
-    size = count + LENGTH - 1
-    start = np.cumsum(size) - size
-    order = np.lexsort((start, docs))
-    context = span_hashes(byte_sums(text), start, start + size)[order]
-    _, first, same = np.unique(context, return_index=True, return_inverse=True)
+    size = np.where(has_text, count + LENGTH - 1, 0)
+    start, order = np.cumsum(size) - size, np.argsort(docs, kind="stable")
+    _, first, same = np.unique(context[order], return_index=True, return_inverse=True)
     leader = order[first][same]
     everything = (np.uint64(1) << count.astype(np.uint64)) - np.uint64(1)
-    masks = np.zeros(len(key), np.uint64)
-    # One surrounding for an anchor settles it; several are compared by window.
+    masks, index = np.zeros(len(context), np.uint64), SuffixLevels()
     leaders = order[np.sort(first)]
-    _, group, sizes = np.unique(key[leaders], return_inverse=True, return_counts=True)
-    unsure = leaders[sizes[group] > 1]
-    index, views = SuffixLevels(), np.lib.stride_tricks.sliding_window_view(text, LENGTH) if len(text) else None
+    unsure = leaders[has_text[leaders]]
     for at in range(0, len(unsure), BATCH // 16):
         part = unsure[at:at + BATCH // 16]
         run = np.repeat(np.arange(len(part)), count[part])
+        views = np.lib.stride_tricks.sliding_window_view(text, LENGTH)
         suffixes = np.ascontiguousarray(views[spans(start[part], count[part])]).view(f"S{LENGTH}").ravel()
         earlier = index.add(suffixes, docs[part][run]) < docs[part][run]
         place = spans(np.zeros(len(part), np.int64), count[part]).astype(np.uint64)
@@ -167,8 +167,9 @@ def _join(column: pa.ChunkedArray, kind: str) -> np.ndarray:
 
 
 ANCHORS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary())])
-CONTEXTS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("runs", pa.binary()), ("keys", pa.binary()),
-                      ("docs", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+TWICE = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("mixed", pa.binary())])
+CONTEXTS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("runs", pa.binary()),
+                      ("contexts", pa.binary()), ("docs", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
 MASKS = pa.schema([("chunk", pa.int64()), ("runs", pa.binary()), ("masks", pa.binary())])
 
 
@@ -189,39 +190,49 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dealt = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(n_chunks)))
     bucket_of = lambda key: ((key >> np.uint64(32)) % np.uint64(n_chunks)).astype(np.int64)
 
+    low = np.uint64(0xFFFFFFFF)
+
     def anchors(table: pa.Table) -> pa.Table:
         _, _, runs = chunk_runs(table)
-        key = runs.key[np.unique(runs.first)]
+        own = np.unique(runs.first)
+        # Half a hash tells an anchor within its bucket, half one its surroundings.
+        both = (runs.key[own] << np.uint64(32)) | (runs.context[own] & low)
         chunk = table["chunk"][0].as_py()
-        return _table([(b, chunk, k) for b, k in _parts(bucket_of(key), [key.astype(np.uint32)])], ANCHORS)
+        return _table([(b, chunk, k) for b, k in _parts(bucket_of(runs.key[own]), [both])], ANCHORS)
 
     def repeated(table: pa.Table) -> pa.Table:
-        each = [np.frombuffer(x.as_py(), np.uint32) for x in table["keys"]]
-        keys, counts = np.unique(np.concatenate(each), return_counts=True)
-        twice = keys[counts > 1]
-        bucket = table["bucket"][0].as_py()
-        return _table([(bucket, chunk.as_py(), np.intersect1d(k, twice).tobytes())
-                       for chunk, k in zip(table["chunk"], each)], ANCHORS)
+        each = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
+        both, counts = np.unique(np.concatenate(each), return_counts=True)
+        keys, first, kinds = np.unique(both >> np.uint64(32), return_index=True, return_counts=True)
+        twice = keys[np.add.reduceat(counts, first) > 1] if len(keys) else keys
+        mixed, bucket = keys[kinds > 1], table["bucket"][0].as_py()
+        rows = []
+        for chunk, k in zip(table["chunk"], each):
+            k = np.unique(k >> np.uint64(32))
+            rows.append((bucket, chunk.as_py(), *[k[np.isin(k, x)].astype(np.uint32).tobytes() for x in (twice, mixed)]))
+        return _table(rows, TWICE)
 
     def contexts(table: pa.Table, found: pa.Table) -> pa.Table:
         _, ids, runs = chunk_runs(table)
         chosen = np.unique(runs.first)
-        bucket = bucket_of(runs.key[chosen])
-        full = (bucket.astype(np.uint64) << np.uint64(32)) | (runs.key[chosen] & np.uint64(0xFFFFFFFF))
-        wanted = [np.frombuffer(k.as_py(), np.uint32).astype(np.uint64) | np.uint64(b.as_py() << 32)
-                  for b, k in zip(found["bucket"], found["keys"])]
-        hit = np.isin(full, np.concatenate(wanted)) if wanted else np.zeros(len(full), bool)
-        chosen, bucket, rows = chosen[hit], bucket[hit], []
-        for b in np.unique(bucket):
-            part = chosen[bucket == b]
-            text = runs.data[spans(runs.start[part], runs.count[part] + LENGTH - 1)]
-            rows.append((int(b), table["chunk"][0].as_py(), part.astype(np.uint32).tobytes(), runs.key[part].tobytes(),
-                         ids[runs.row[part]].tobytes(), runs.count[part].astype(np.uint8).tobytes(), text.tobytes()))
+        bucket, chunk, rows = bucket_of(runs.key[chosen]), table["chunk"][0].as_py(), []
+        short = (runs.key[chosen] & low).astype(np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        for b, twice, mixed in zip(*(found[c].to_pylist() for c in ("bucket", "keys", "mixed"))):
+            here = order[slice(*np.searchsorted(bucket[order], [b, b + 1]))]
+            here = here[np.isin(short[here], np.frombuffer(twice, np.uint32))]
+            part, with_text = chosen[here], np.isin(short[here], np.frombuffer(mixed, np.uint32))
+            text = runs.data[spans(runs.start[part[with_text]], runs.count[part[with_text]] + LENGTH - 1)]
+            columns = [part.astype(np.uint32), runs.context[part], ids[runs.row[part]],
+                       (runs.count[part] + 128 * with_text).astype(np.uint8), text]
+            if len(part):
+                rows.append((b, chunk, *[c.tobytes() for c in columns]))
         return _table(rows, CONTEXTS)
 
     def compare(table: pa.Table) -> pa.Table:
         counts = _join(table["counts"], "u1").astype(np.int64)
-        masks = repeated_windows(_join(table["keys"], "u8"), _join(table["docs"], "i8"), counts, _join(table["texts"], "u1"))
+        masks = repeated_windows(_join(table["contexts"], "u8"), _join(table["docs"], "i8"), counts % 128,
+                                 counts >= 128, _join(table["texts"], "u1"))
         rows, at = [], 0
         for chunk, run in zip(table["chunk"], table["runs"]):
             run = np.frombuffer(run.as_py(), np.uint32)
@@ -253,10 +264,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.table([*[table[c] for c in docs_columns], *added, pa.array(kept, pa.binary())], names=columns)
 
     schema = docs.schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    ddl = {"anchors": "bucket long, chunk long, keys binary", "masks": "chunk long, runs binary, masks binary",
-           "contexts": "bucket long, chunk long, runs binary, keys binary, docs binary, counts binary, texts binary"}
+    ddl = {"anchors": "bucket long, chunk long, keys binary",
+           "twice": "bucket long, chunk long, keys binary, mixed binary", "masks": "chunk long, runs binary, masks binary",
+           "contexts": "bucket long, chunk long, runs binary, contexts binary, docs binary, counts binary, texts binary"}
     grouped = lambda: dealt.groupBy("chunk")
-    twice = grouped().applyInArrow(anchors, ddl["anchors"]).groupBy("bucket").applyInArrow(repeated, ddl["anchors"])
+    twice = grouped().applyInArrow(anchors, ddl["anchors"]).groupBy("bucket").applyInArrow(repeated, ddl["twice"])
     around = grouped().cogroup(twice.groupBy("chunk")).applyInArrow(contexts, ddl["contexts"])
     masks = around.groupBy("bucket").applyInArrow(compare, ddl["masks"])
     return grouped().cogroup(masks.groupBy("chunk")).applyInArrow(cut, schema)
