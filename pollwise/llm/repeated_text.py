@@ -151,6 +151,12 @@ def repeated_windows(context: np.ndarray, docs: np.ndarray, count: np.ndarray,
     return masks
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is sorted and may be far larger."""
+    at = np.searchsorted(known, values)
+    return known[np.minimum(at, len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
 def _parts(bucket: np.ndarray, columns: list[np.ndarray]) -> list[tuple]:
     """Each bucket with its part of the columns as bytes."""
     order = np.argsort(bucket, kind="stable")
@@ -209,7 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         rows = []
         for chunk, k in zip(table["chunk"], each):
             k = np.unique(k >> np.uint64(32))
-            rows.append((bucket, chunk.as_py(), *[k[np.isin(k, x)].astype(np.uint32).tobytes() for x in (twice, mixed)]))
+            rows.append((bucket, chunk.as_py(), *[k[_among(k, x)].astype(np.uint32).tobytes() for x in (twice, mixed)]))
         return _table(rows, TWICE)
 
     def contexts(table: pa.Table, found: pa.Table) -> pa.Table:
@@ -247,9 +253,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         masks[_join(found["runs"], "u4")] = _join(found["masks"], "u4")
         # Runs equal to an earlier document's in the chunk repeat it whole.
         masks = np.where(ids[runs.row[runs.first]] < ids[runs.row], np.uint64(0xFFFFFFFF), masks[runs.first])
-        run = np.repeat(np.arange(len(masks)), runs.count)
-        place = spans(np.zeros(len(masks), np.int64), runs.count).astype(np.uint64)
-        gone = (spans(runs.start, runs.count))[(masks[run] >> place) & np.uint64(1) == 1]
+        hit = np.flatnonzero(masks)
+        place = spans(np.zeros(len(hit), np.int64), runs.count[hit]).astype(np.uint64)
+        gone = spans(runs.start[hit], runs.count[hit])[
+            (np.repeat(masks[hit], runs.count[hit]) >> place) & np.uint64(1) == 1]
         edge = np.zeros(len(runs.data) + 1, np.int32)
         edge[gone] += 1
         edge[gone + LENGTH] -= 1
