@@ -195,7 +195,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         lambda table: block_links(table, percent), "a long, b long")
 
     found = connected_components(links).select(F.col("node").alias("first_id"), "component")
-    component = F.coalesce("component", "first_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
     return copies.join(found, "first_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 

@@ -93,10 +93,10 @@ def text_signals(docs: DataFrame) -> DataFrame:
 #: What is compared within a group: name, expression, and the least distance
 #: between the upper quartile and the fence.
 RATES = {
-    "word_length": ("word_chars / n_words", 3.0),
-    "symbol_rate": ("n_symbols / n_words", 0.1),
-    "dup_line_rate": ("n_dup_lines / n_words", 0.05),
-    "echo_rate": ("n_echo_words / n_words", 0.1),
+    "word_length": ("try_divide(word_chars, n_words)", 3.0),
+    "symbol_rate": ("try_divide(n_symbols, n_words)", 0.1),
+    "dup_line_rate": ("try_divide(n_dup_lines, n_words)", 0.05),
+    "echo_rate": ("try_divide(n_echo_words, n_words)", 0.1),
 }
 
 

@@ -186,9 +186,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A byte goes if it lies in a string of 50 bytes that also starts in a
     document of smaller ``doc_id``; strings are judged on the input texts.  A
     null text is empty, a null ``doc_id`` is the smallest, and rows of one
-    ``doc_id`` don't repeat each other.  ``docs`` has ``doc_id`` (long) and ``text``
-    and no columns of the names added here.
+    ``doc_id`` don't repeat each other.  Columns of ``docs`` (``doc_id`` long, ``text``)
+    that have the name of an added one, or ``chunk``, are replaced.
     """
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "chunk")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_chunks = 1 + size // CHUNK_BYTES
     docs_columns = docs.columns
