@@ -273,22 +273,84 @@ def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: D
 
 # ----------------------------------------------------------------- EM
 
-def _update_level_params(post: DataFrame, params: DataFrame) -> DataFrame:
-    """M-step for (rho, sigma) per fold and level, under the priors."""
-    mom = post.groupBy("fold", "level").agg(
-        F.count(F.lit(1)).alias("_nodes"), F.sum("s_first").alias("_sf"), F.sum("s00").alias("_s00"),
-        F.sum("s01").alias("_s01"), F.sum("s11").alias("_s11"))
-    j = mom.join(params, ["fold", "level"])
-    s2 = F.col("sigma") * F.col("sigma")
-    rho = ((F.col("_s01") / s2 + F.lit(RHO_PRIOR_MEAN / RHO_PRIOR_SD ** 2))
-           / (F.col("_s00") / s2 + F.lit(1.0 / RHO_PRIOR_SD ** 2)))
-    rho = F.greatest(F.lit(-RHO_BOUND), F.least(F.lit(RHO_BOUND), rho))
-    j = j.withColumn("_rho", rho)
-    q = (F.col("_sf") + F.col("_s11") - 2 * F.col("_rho") * F.col("_s01")
-         + F.col("_rho") * F.col("_rho") * F.col("_s00"))
-    return j.select("fold", "level", F.col("_rho").alias("rho"),
-                    F.greatest(F.lit(SIGMA_FLOOR), F.sqrt(_map_variance(q, F.col("_nodes") * F.col("_n_train"),
-                                                                        SIGMA_PRIOR_SD))).alias("sigma"))
+def level_moments(rho: np.ndarray, sigma: np.ndarray, member: np.ndarray, level: np.ndarray,
+                  j: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Posterior of all components of one fold at once, given the parameters.
+
+    ``member`` tells which components (columns) add up to a unit (rows),
+    ``level`` the components' levels; ``j`` and ``h`` hold each unit's
+    information per cycle.  Returns the components' expected second
+    moments (component x cycle x cycle) and the units' means and variances.
+    """
+    n_comp, n = member.shape[1], j.shape[1]
+    precision = np.zeros((n_comp, n, n_comp, n))
+    own = np.arange(n_comp)
+    precision[own, :, own, :] = np.stack([np.linalg.inv(ar1_covariance(n, r, s)) for r, s in zip(rho, sigma)])[level]
+    for t in range(n):
+        precision[:, t, :, t] += member.T @ (j[:, t, None] * member)
+    cov = np.linalg.inv(precision.reshape(n_comp * n, -1)).reshape(precision.shape)
+    mean = np.tensordot(cov, member.T @ h, 2)
+    variance = np.stack([((member @ cov[:, t, :, t]) * member).sum(axis=1) for t in range(n)], axis=1)
+    return cov[own, :, own, :] + mean[:, :, None] * mean[:, None, :], member @ mean, variance
+
+
+def level_update(rho: np.ndarray, sigma: np.ndarray, second: np.ndarray,
+                 level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """M-step for each level's (rho, sigma), under the priors."""
+    n = second.shape[1]
+    sums = np.stack([second[level == k].sum(axis=0) for k in range(len(rho))])
+    diagonal = np.diagonal(sums, axis1=1, axis2=2)
+    s00, s11 = diagonal[:, :-1].sum(axis=1), diagonal[:, 1:].sum(axis=1)
+    s01 = np.diagonal(sums, offset=1, axis1=1, axis2=2).sum(axis=1)
+    new = ((s01 / sigma ** 2 + RHO_PRIOR_MEAN / RHO_PRIOR_SD ** 2) / (s00 / sigma ** 2 + 1.0 / RHO_PRIOR_SD ** 2))
+    new = np.clip(new, -RHO_BOUND, RHO_BOUND)
+    q = diagonal[:, 0] + s11 - 2 * new * s01 + new * new * s00
+    a, terms = 1.0 / SIGMA_PRIOR_SD ** 2, np.bincount(level, minlength=len(rho)) * n
+    return new, np.maximum(SIGMA_FLOOR, np.sqrt((np.sqrt(terms ** 2 + 4 * a * q) - terms) / (2 * a)))
+
+
+LEVEL_FIT = ("fold int, state string, mean array<double>, variance array<double>, "
+             "rho array<double>, sigma array<double>, settled boolean")
+
+
+def level_estimator(start: dict[int, tuple[list[float], list[float]]], tol: float = 1e-6, most_steps: int = 3000):
+    """A function that fits one fold's (rho, sigma) per level to its units.
+
+    The expectation-maximisation steps are extrapolated (Varadhan and
+    Roland, 2008) and repeated until one changes no parameter by ``tol``.  A
+    fold has one row per unit of the unit map, whatever the number of polls.
+    """
+    def estimate(units: pd.DataFrame) -> pd.DataFrame:
+        fold, n = int(units["fold"].iloc[0]), len(units["h"].iloc[0]) - 1
+        h = np.stack(units["h"])[:, :n]
+        j = np.stack([np.diag(np.reshape(x, (n + 1, n + 1)))[:n] for x in units["j"]])
+        parts = [np.ones((len(units), 1))] + [
+            (units[c].to_numpy()[:, None] == np.unique(units[c])).astype(float) for c in ("region", "parent", "node")]
+        member, level = np.hstack(parts), np.repeat(np.arange(len(parts)), [p.shape[1] for p in parts])
+        k = len(parts)
+
+        def step(theta: np.ndarray) -> np.ndarray:
+            rho, sigma = np.clip(theta[:k], -RHO_BOUND, RHO_BOUND), np.maximum(np.exp(theta[k:]), SIGMA_FLOOR)
+            new = level_update(rho, sigma, level_moments(rho, sigma, member, level, j, h)[0], level)
+            return np.concatenate([new[0], np.log(new[1])])
+
+        rho, sigma = start[fold]
+        theta, settled, steps = np.concatenate([rho, np.log(sigma)]), False, 0
+        while not settled and steps < most_steps:
+            one = step(theta)
+            two = step(one)
+            first, bend = one - theta, two - 2 * one + theta
+            settled = np.abs(two - one).max() < tol
+            length = max(1.0, np.linalg.norm(first) / max(np.linalg.norm(bend), 1e-300))
+            ahead = theta + 2 * length * first + length ** 2 * bend
+            sane = not settled and np.abs(ahead - two).max() < 2
+            theta, steps = step(ahead) if sane else two, steps + 3
+        rho, sigma = theta[:k], np.exp(theta[k:])
+        _, mean, variance = level_moments(rho, sigma, member, level, j, h)
+        return pd.DataFrame({"fold": fold, "state": units["node"], "mean": list(mean), "variance": list(variance),
+                             "rho": [rho] * len(units), "sigma": [sigma] * len(units), "settled": bool(settled)})
+
+    return estimate
 
 
 def _map_variance(q, n, prior_sd: float):
@@ -298,12 +360,11 @@ def _map_variance(q, n, prior_sd: float):
     return (F.sqrt(n * n + 4 * a * q) - n) / (2 * a)
 
 
-def _update_sigma_zeta(post: DataFrame, fcells: DataFrame, zeta: DataFrame, first_year: int,
+def _update_sigma_zeta(fitted: DataFrame, fcells: DataFrame, zeta: DataFrame, first_year: int,
                        step: int, small_units: bool = False) -> DataFrame:
     """M-step for the house-effect spread from each cell's expected effect."""
-    states = post.where(F.col("level") == "state").select(
-        "fold", F.col("node").alias("state"), F.posexplode(_diagonal("mean", "cov")).alias("_t", "_mv"))
-    states = states.select("fold", "state", "_t", F.col("_mv.m").alias("_m"), F.col("_mv.v").alias("_c"))
+    states = fitted.select("fold", "state", F.posexplode(F.arrays_zip("mean", "variance")).alias("_t", "_mv")).select(
+        "fold", "state", "_t", F.col("_mv.mean").alias("_m"), F.col("_mv.variance").alias("_c"))
     cells = (fcells.withColumn("_t", ((F.col("year") - first_year) / step).cast("int"))
              .join(hint_broadcast(states, small_units), ["fold", "state", "_t"]).join(F.broadcast(zeta), "fold"))
     sz2 = F.col("sigma_zeta") * F.col("sigma_zeta")
@@ -316,16 +377,24 @@ def _update_sigma_zeta(post: DataFrame, fcells: DataFrame, zeta: DataFrame, firs
         "fold", F.coalesce("sigma_zeta", F.lit(DEFAULT_START["sigma_zeta"])).alias("sigma_zeta"))
 
 
+def _extrapolate(a: float, b: float, c: float) -> float:
+    """The limit of a nearly geometric sequence, at most twice or half its last value."""
+    bend = c - 2 * b + a
+    return c if abs(bend) < 1e-12 else min(max(a - (b - a) ** 2 / bend, c / 2), 2 * c)
+
+
 def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_year: int = 2000,
-              step: int = 4, rounds: int = 8, tol: float = 1e-3, estimate: bool = True,
+              step: int = 4, tol: float = 1e-4, most_rounds: int = 200, estimate: bool = True,
               start: dict | None = None) -> dict:
     """Fit the model on every fold in one plan; return its tables.
 
-    ``estimate=False`` keeps the starting parameters (no EM).  Returns a
-    dict with ``posterior`` (per fold, level, node), ``params`` (fold,
-    level, rho, sigma, sigma_zeta) and ``history`` (EM round, fold, level
-    and parameters).  Only the parameter table, a few numbers per fold and
-    level, reaches the driver, to test convergence.
+    Each round fits the levels' parameters to the units' information, then
+    updates the house-effect spread from the cells, until the spread of no
+    fold changes by the share ``tol``.  ``estimate=False`` keeps the starting
+    parameters.  Returns a dict with ``posterior`` (per fold, level, node),
+    ``params`` (fold, level, rho, sigma, sigma_zeta), ``history`` (the same
+    after each round), ``rounds`` and ``converged``.  Only the parameters, a
+    few numbers per fold and level, reach the driver.
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
@@ -345,36 +414,34 @@ def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_ye
         zeta = spark.createDataFrame(sorted(zz.items()), "fold int, sigma_zeta double")
         return params, zeta
 
-    history = []
-    rnd = 0
-    while True:
-        params, zeta = as_frames(cur, cur_z)
-        post = smooth(unit_information(fc, units, zeta, first_year, step, small), edges, params, fold_df,
-                      small)
-        if not estimate or rnd >= rounds:
-            break
+    history, spreads, rnd, converged = [], [cur_z], 0, not estimate
+    regions = state_map.select(F.col("state").alias("node"), "region")
+    while not converged and rnd < most_rounds:
         rnd += 1
-        new_params = _update_level_params(post, params.join(fold_df, "fold").withColumnRenamed(
-            "n_train", "_n_train"))
-        new_zeta = _update_sigma_zeta(post, fc, zeta, first_year, step, small)
-        rows = new_params.join(new_zeta, "fold").collect()
-        new = {(r.fold, r.level): (float(r.rho), float(r.sigma)) for r in rows}
+        _, zeta = as_frames(cur, cur_z)
+        starts = {f: tuple([cur[f, lvl][i] for lvl in LEVELS] for i in (0, 1)) for f in cur_z}
+        fitted = (unit_information(fc, units, zeta, first_year, step, small).join(regions, "node")
+                  .groupBy("fold").applyInPandas(level_estimator(starts), LEVEL_FIT).persist())
+        new_zeta = _update_sigma_zeta(fitted, fc, zeta, first_year, step, small)
+        rows = (fitted.groupBy("fold").agg(*[F.first(c).alias(c) for c in ("rho", "sigma", "settled")])
+                .join(new_zeta, "fold").collect())
+        fitted.unpersist()
+        cur = {(r.fold, lvl): (r.rho[i], r.sigma[i]) for r in rows for i, lvl in enumerate(LEVELS)}
         new_z = {r.fold: float(r.sigma_zeta) for r in rows}
-        change = max([abs(new[k][0] - cur[k][0]) for k in new]
-                     + [abs(new[k][1] - cur[k][1]) / cur[k][1] for k in new]
-                     + [abs(new_z[f] - cur_z[f]) / cur_z[f] for f in new_z])
-        history += [(rnd, f, lvl, r_, s_, new_z[f]) for (f, lvl), (r_, s_) in sorted(new.items())]
-        cur, cur_z = new, new_z
-        if change < tol:
-            params, zeta = as_frames(cur, cur_z)
-            post = smooth(unit_information(fc, units, zeta, first_year, step, small), edges, params,
-                          fold_df, small)
-            break
+        converged = all(r.settled for r in rows) and all(abs(new_z[f] / cur_z[f] - 1) < tol for f in new_z)
+        history += [(rnd, f, lvl, r_, s_, new_z[f]) for (f, lvl), (r_, s_) in sorted(cur.items())]
+        spreads.append(new_z)
+        if len(spreads) == 3 and not converged:
+            new_z = {f: _extrapolate(*(z[f] for z in spreads)) for f in new_z}
+            spreads = [new_z]
+        cur_z = new_z
+    params, zeta = as_frames(cur, cur_z)
+    post = smooth(unit_information(fc, units, zeta, first_year, step, small), edges, params, fold_df, small)
     schema = "round int, fold int, level string, rho double, sigma double, sigma_zeta double"
     hist = spark.createDataFrame(history, schema) if history else spark.createDataFrame([], schema)
     params, zeta = as_frames(cur, cur_z)
     return {"posterior": post, "params": params.join(zeta, "fold"), "history": hist, "folds": fold_df,
-            "rounds": rnd}
+            "rounds": rnd, "converged": converged}
 
 
 # ------------------------------------------------------------- outputs

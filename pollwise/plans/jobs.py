@@ -53,7 +53,7 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
     cells = tables.write_and_reload(spark, cells_ops.cell_errors(counts.poll_counts(clean)), base + "/cell_errors")
 
     store_path = base + "/estimates"
-    params = {"s": s, "sigma_zeta": sigma_zeta, "input": root}
+    params = {"s": s, "sigma_zeta": sigma_zeta, "input": root, "state": runs.input_state(spark, root)}
     done_marker = base + "/_estimates_done.json"
     saved = read_marker(spark, done_marker)
     if not (saved and json.loads(saved) == params and path_exists(spark, store_path)):
@@ -80,7 +80,7 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
 
 
 def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None,
-                          cutoffs: list[int] | None = None, rounds: int = runs.EM_ROUNDS,
+                          cutoffs: list[int] | None = None,
                           bins: int = 100) -> DataFrame:
     """Backtest forecasts per cutoff, compared with the all-data estimates.
 
@@ -97,7 +97,7 @@ def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None
     clean = cleaning.clean_polls(polls, state_map)
     cells = tables.write_and_reload(spark, cells_ops.cell_errors(counts.poll_counts(clean)), base + "/cell_errors")
 
-    fit = hierarchy.fit_folds(cells, state_map, folds, FIRST_YEAR, STEP, rounds=rounds)
+    fit = hierarchy.fit_folds(cells, state_map, folds, FIRST_YEAR, STEP)
     tables.write_table(fit["params"], base + "/variance_components")
     fc = hierarchy.forecasts(fit, FIRST_YEAR, STEP).where(F.col("level") == "state").select(
         F.col("fold").alias("cutoff"), F.col("node").alias("state"),

@@ -33,6 +33,18 @@ def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
     return work_path(spark, "out", digest, *parts)
 
 
+def input_state(spark: SparkSession, root: str) -> str:
+    """Tells whether a folder's polls, units or results have changed: a digest
+    of their files' names, sizes and times."""
+    found = []
+    for name in ("polls", "state_map", "vote_returns"):
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .load(tables.table_path(root, name)).select("path", "length", "modificationTime"))
+        found.append(files.agg(F.sum(F.shiftright(F.xxhash64("path", "length", "modificationTime"), 20)),
+                               F.count("*")).first())
+    return hashlib.sha1(repr([tuple(f) for f in found]).encode()).hexdigest()
+
+
 # ----------------------------------------------------------------- polls
 
 def load_polls(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -342,23 +354,23 @@ def sample_states(spark: SparkSession, root: str, m: int = 30, seed: int = 2024)
 
 # ------------------------------------------------- hierarchical AR(1) model
 
-EM_ROUNDS = 4
 ALL_DATA_FOLD = LAST_YEAR + STEP
 _FITS: dict = {}
 
 
-def model_fit(spark: SparkSession, root: str, rounds: int = EM_ROUNDS) -> dict:
+def model_fit(spark: SparkSession, root: str) -> dict:
     """The hierarchical model fitted on every backtest fold and on all data.
 
     Fold ``f`` trains on cycles before ``f`` and forecasts ``f``; the
     all-data fold forecasts the cycle after the last.  The fit is kept
-    (checkpointed) for the session, so the tables below share it.
+    (checkpointed) for the session, so the tables below share it as long as
+    the input files stay the same.
     """
-    key = (spark.sparkContext.applicationId, root, rounds)
+    key = (spark.sparkContext.applicationId, root, input_state(spark, root))
     if key not in _FITS:
         inp = Inputs(spark, root)
         _FITS[key] = hierarchy.fit_folds(inp.cells, inp.state_map, BACKTEST_CUTOFFS + [ALL_DATA_FOLD],
-                                         FIRST_YEAR, STEP, rounds=rounds)
+                                         FIRST_YEAR, STEP)
     return _FITS[key]
 
 
