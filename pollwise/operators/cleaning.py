@@ -19,13 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import trimmed
-from pollwise.operators.keys import bounded_broadcast
 from pollwise.sources.schemas import POLL_COLUMNS
 
-# Upper bound on the unit dimension for broadcasting it; beyond it the
-# validity check becomes a shuffle join.
-MAX_UNITS_BROADCAST = 200_000
-
 # Quarantine reasons, in the order the rules are checked.
 REASONS = ["no_pollster", "unknown_state", "missing_value", "bad_share",
            "bad_respondents", "bad_outcome"]
@@ -60,8 +55,7 @@ def classify_polls(polls: DataFrame, state_map: DataFrame) -> DataFrame:
     ``state_map`` code exactly (case matters).
     """
     latest = latest_versions(polls)
-    codes = bounded_broadcast(
-        state_map.select(F.col("state").alias("_code")).distinct(), MAX_UNITS_BROADCAST)
+    codes = state_map.select(F.col("state").alias("_code")).distinct()
     joined = latest.join(codes, latest["state"] == codes["_code"], "left")
     pollster = trimmed("pollster")
     return joined.select(

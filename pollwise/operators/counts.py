@@ -9,11 +9,11 @@ window partitioned by a skewed key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import cycle_number, safe_divide
-from pollwise.operators.keys import dense_ids, dimension_broadcast, number_small, panel_grid, unit_positions
+from pollwise.operators.keys import dense_ids, panel_grid, unit_positions
 
 
 def poll_counts(clean: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def two_party_share(vote_returns: DataFrame, state_map: DataFrame) -> DataFrame:
     share = F.when(valid, safe_divide(dem.cast("double"), total.cast("double")))
     rep_share = F.when(valid, safe_divide(rep.cast("double"), total.cast("double")))
     names = state_map.select("state", "state_name")
-    return (vote_returns.join(dimension_broadcast(names, state_map), "state", "left")
+    return (vote_returns.join(names, "state", "left")
             .select("year", "state", "state_name", share.alias("dem_share"),
                     (F.lit(100.0) * share).alias("dem_pct_2p"),
                     (F.lit(100.0) * rep_share).alias("rep_pct_2p")))
@@ -55,8 +55,8 @@ def state_vote_order(vote_returns: DataFrame, year: int = 2020) -> DataFrame:
     total = F.col("dem_votes") + F.col("rep_votes")
     rows = (vote_returns.where((F.col("year") == year) & total.isNotNull() & (total > 0))
             .select("state", (F.col("dem_votes").cast("double") / total.cast("double")).alias("dem_share")))
-    return number_small(rows, order_by=["dem_share", "state"], name="position").select(
-        "state", "dem_share", "position")
+    place = F.row_number().over(Window.orderBy("dem_share", "state"))  # one row per unit
+    return rows.select("state", "dem_share", place.cast("int").alias("position"))
 
 
 def pollster_accuracy(clean: DataFrame) -> DataFrame:
@@ -138,8 +138,8 @@ def geography_ids(state_map: DataFrame) -> DataFrame:
     s = unit_positions(state_map)
     r = dense_ids(state_map, ["region"], "r", few_keys=True)
     d = dense_ids(state_map, ["division"], "d", few_keys=True)
-    return (state_map.join(s, "state").join(dimension_broadcast(r, state_map), "region")
-            .join(dimension_broadcast(d, state_map), "division")
+    return (state_map.join(s, "state").join(r, "region")
+            .join(d, "division")
             .select("state", "state_name", "region", "division", "s", "r", "d"))
 
 
@@ -159,7 +159,7 @@ def prepare_polls(clean: DataFrame, state_map: DataFrame, n_units: int, n_cycles
     p = dense_ids(clean, ["pollster", "year", "state"], "p")
     t = cycle_number("year", first_year, step)
     joined = (counts.join(extra, "poll_id")
-              .join(dimension_broadcast(geo, state_map), "state")
+              .join(geo, "state")
               .join(i, ["state", "election_date"])
               .join(p, ["pollster", "year", "state"]))
     return joined.select(

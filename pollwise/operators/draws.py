@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import QUANTILE_PROBS, normal_pdf, to_points
-from pollwise.operators.keys import dimension_broadcast, hint_broadcast, number_rows, unit_positions
+from pollwise.operators.keys import number_rows, unit_positions
 
 _DIGITS = re.compile(r"^[0-9]+$")
 
@@ -59,13 +59,14 @@ def unpivot_draws(wide: DataFrame, id_columns: list[str], keep=None) -> DataFram
     return long.select(*id_columns, "_u.variable", "_u.idx1", "_u.idx2", "_u.value")
 
 
-def family_draws(wide: DataFrame, id_columns: list[str], prefix: str) -> DataFrame:
+def family_draws(wide: DataFrame, id_columns: list[str], prefix: str, n_indices: int) -> DataFrame:
     """Long non-null draws of one parameter family, with its parsed indices.
 
     Only the family's columns are read.  ``prefix`` is the family name
-    followed by an underscore, e.g. ``mu_matrix_`` or ``pred_``.
+    followed by an underscore, e.g. ``mu_matrix_`` or ``pred_``; exactly
+    ``n_indices`` numbers follow it.
     """
-    fam = re.compile("^" + re.escape(prefix) + r"[0-9]+(_[0-9]+)?$")
+    fam = re.compile("^" + re.escape(prefix) + "_".join(["[0-9]+"] * n_indices) + "$")
     long = unpivot_draws(wide, id_columns, keep=lambda c: bool(fam.match(c)))
     return long.where(F.col("value").isNotNull())
 
@@ -76,28 +77,28 @@ def state_draws_long(fit_draws: DataFrame, state_map: DataFrame, first_year: int
 
     ``k`` numbers the draws of each unit-cycle in draw order.
     """
-    fam = family_draws(fit_draws, ["chain", "iteration", "draw"], "mu_matrix_")
-    units = dimension_broadcast(unit_positions(state_map), state_map)
+    fam = family_draws(fit_draws, ["chain", "iteration", "draw"], "mu_matrix_", 2)
+    units = unit_positions(state_map)
     labelled = fam.join(units, fam["idx1"] == units["s"]).select(
         "state", (F.lit(first_year) + (F.col("idx2") - 1) * F.lit(step)).cast("int").alias("year"),
         F.col("draw").cast("bigint").alias("draw"), "chain", "value")
-    numbered = number_rows(labelled, order_by=["draw"], partition_by=["state", "year"], few_groups=True)
+    numbered = number_rows(labelled, order_by=["draw"], partition_by=["state", "year"])
     return numbered.select("state", "year", "draw", "chain", "k", "value", to_points("value").alias("pts"))
 
 
 def forecast_draws_long(forecast_draws: DataFrame, state_map: DataFrame) -> DataFrame:
     """Backtest forecast draws of all cutoffs as long rows; year is the cutoff."""
-    fam = family_draws(forecast_draws, ["cutoff", "chain", "iteration", "draw"], "pred_")
-    units = dimension_broadcast(unit_positions(state_map), state_map)
+    fam = family_draws(forecast_draws, ["cutoff", "chain", "iteration", "draw"], "pred_", 1)
+    units = unit_positions(state_map)
     labelled = fam.join(units, fam["idx1"] == units["s"]).select(
         "state", F.col("cutoff").cast("int").alias("year"), F.col("draw").cast("bigint").alias("draw"),
         "value")
-    numbered = number_rows(labelled, order_by=["draw"], partition_by=["year", "state"], few_groups=True)
+    numbered = number_rows(labelled, order_by=["draw"], partition_by=["year", "state"])
     return numbered.select("state", "year", "draw", "k", "value", to_points("value").alias("pts"))
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str,
-                    probs: dict[str, float] = QUANTILE_PROBS, few_groups: bool = False,
+                    probs: dict[str, float] = QUANTILE_PROBS,
                     count_name: str = "n_draws") -> DataFrame:
     """Type-7 sample quantiles per group, exactly, without buffering a group.
 
@@ -107,9 +108,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     the final aggregation.
     """
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_x"))
-    ranked = number_rows(vals, order_by=["_x"], partition_by=groups, name="_r", few_groups=few_groups)
+    ranked = number_rows(vals, order_by=["_x"], partition_by=groups, name="_r")
     sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m"))
-    sizes = F.broadcast(sizes) if few_groups else sizes
     joined = ranked.join(sizes, groups)
     m = F.col("_m")
     needed = None
@@ -134,7 +134,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
 
 def draw_quantiles(long: DataFrame) -> DataFrame:
     """Five exact quantiles in points per unit-cycle."""
-    return exact_quantiles(long, ["state", "year"], "pts", few_groups=True)
+    return exact_quantiles(long, ["state", "year"], "pts")
 
 
 def approx_draw_quantiles(long: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -158,7 +158,7 @@ def draw_scalar_summary(fit_draws: DataFrame, id_columns: list[str]) -> DataFram
     long = unpivot_draws(fit_draws, id_columns, keep=lambda c: name_indices(c)[0] is None)
     moments = long.groupBy("variable").agg(
         F.mean("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-    q = exact_quantiles(long, ["variable"], "value", few_groups=True)
+    q = exact_quantiles(long, ["variable"], "value")
     out = moments.join(q, "variable", "left")
     return out.select("variable", F.coalesce("n_draws", F.lit(0)).cast("bigint").alias("n_draws"),
                       "mean", "sd", "q10", "q25", "q50", "q75", "q90")
@@ -206,15 +206,10 @@ def exceedance_by_cycle(comparison: DataFrame, skip_nulls: bool = False) -> Data
     return _exceedance(comparison, ["state", "year"], skip_nulls)
 
 
-def exceedance_by_state(comparison: DataFrame, vote_order: DataFrame, skip_nulls: bool = False,
-                        small_dims: bool = False) -> DataFrame:
-    """The exceedance share pooled over cycles, with the vote-order position.
-
-    ``small_dims`` says the caller checked the vote table is dimension-sized,
-    so the order is broadcast; otherwise AQE picks the join.
-    """
+def exceedance_by_state(comparison: DataFrame, vote_order: DataFrame, skip_nulls: bool = False) -> DataFrame:
+    """The exceedance share pooled over cycles, with the vote-order position."""
     ex = _exceedance(comparison, ["state"], skip_nulls)
-    order = hint_broadcast(vote_order.select("state", "position"), small_dims)
+    order = vote_order.select("state", "position")
     return ex.join(order, "state", "left").select(
         "state", "n_pairs", "p_bigger", F.col("position").cast("int").alias("position"))
 
@@ -256,9 +251,9 @@ def exceedance_density(per_cycle: DataFrame, points: int = 512) -> DataFrame:
     grid map-side and summed with partial aggregation.
     """
     vals = per_cycle.where(F.col("p_bigger").isNotNull()).select("year", "state", F.col("p_bigger").alias("x"))
-    q = exact_quantiles(vals, ["year"], "x", probs={"q25": 0.25, "q75": 0.75}, few_groups=True,
+    q = exact_quantiles(vals, ["year"], "x", probs={"q25": 0.25, "q75": 0.75},
                         count_name="m")
-    first = number_rows(vals, order_by=["state"], partition_by=["year"], name="_o", few_groups=True) \
+    first = number_rows(vals, order_by=["state"], partition_by=["year"], name="_o") \
         .where(F.col("_o") == 1).select("year", F.col("x").alias("_first"))
     mom = vals.groupBy("year").agg(F.stddev_samp("x").alias("_sd"), F.min("x").alias("_lo"),
                                    F.max("x").alias("_hi"))

@@ -30,7 +30,6 @@ from pyspark.sql.functions import pandas_udf
 
 from pollwise.functions.columns import (NORMAL_QUANTILES, inv_logit, log1p_exp, logit,
                                         to_points)
-from pollwise.operators.keys import hint_broadcast
 
 # Ship this module's Python helpers with the UDFs by value, so executors
 # need not have the package installed.
@@ -62,18 +61,16 @@ def state_cycle_errors(cells: DataFrame, grid: DataFrame, s: float = S_PRIOR,
 
 
 def house_effects(cells: DataFrame, state_errors: DataFrame,
-                  sigma_zeta: float = SIGMA_ZETA, small_dims: bool = False) -> DataFrame:
+                  sigma_zeta: float = SIGMA_ZETA) -> DataFrame:
     """Each cell's shrunken deviation from its unit-cycle average error.
 
     With the unit-cycle mean ``m`` and variance ``c``: ``k = sigma_zeta^2 *
-    u``, mean ``k*(z - m)``, variance ``k*v + k^2*c``.  The unit-cycle table
-    has one row per unit and cycle; when the caller has checked the unit
-    map is small (``small_dims``) it is broadcast to the cells.
+    u``, mean ``k*(z - m)``, variance ``k*v + k^2*c``.
     """
     se = state_errors.select("state", "year", F.col("mean").alias("_m"), F.col("variance").alias("_c"))
     u = F.lit(1.0) / (F.col("v") + F.lit(sigma_zeta ** 2))
     k = F.lit(sigma_zeta ** 2) * u
-    joined = cells.join(hint_broadcast(se, small_dims), ["state", "year"])
+    joined = cells.join(se, ["state", "year"])
     return joined.select("pollster", "year", "state",
                          (k * (F.col("z") - F.col("_m"))).alias("mean"),
                          (k * F.col("v") + k * k * F.col("_c")).alias("variance"))
@@ -99,36 +96,33 @@ def house_effect_history(intervals: DataFrame, effects: DataFrame, min_cycles: i
 
 
 def house_effect_by_state(intervals: DataFrame, effects: DataFrame, vote_order: DataFrame,
-                          min_states: int = 40, small_dims: bool = False) -> DataFrame:
+                          min_states: int = 40) -> DataFrame:
     """Interval rows of pollster-cycles covering >= min_states units, in vote order."""
     cycles = (effects.groupBy("pollster", "year").agg(F.count_distinct("state").alias("_states"))
               .where(F.col("_states") >= min_states).select("pollster", "year"))
     kept = intervals.join(cycles, ["pollster", "year"], "left_semi")
-    order = hint_broadcast(vote_order.select("state", "position"), small_dims)
+    order = vote_order.select("state", "position")
     return kept.join(order, "state", "left").select(
         "pollster", "year", "state",
         F.concat_ws("-", "pollster", F.col("year").cast("string")).alias("label"),
         F.col("position").cast("int").alias("position"), "q10", "q25", "q50", "q75", "q90")
 
 
-def state_error_intervals(state_errors: DataFrame, vote_order: DataFrame,
-                          small_dims: bool = False) -> DataFrame:
+def state_error_intervals(state_errors: DataFrame, vote_order: DataFrame) -> DataFrame:
     """Unit-cycle errors as five quantiles in points, with the vote-order position."""
     q = normal_intervals(state_errors, ["state", "year"])
-    order = hint_broadcast(vote_order.select("state", "position"), small_dims)
+    order = vote_order.select("state", "position")
     return q.join(order, "state", "left").select(
         "state", "year", F.col("position").cast("int").alias("position"),
         "q10", "q25", "q50", "q75", "q90")
 
 
-def score_polls(counts: DataFrame, state_errors: DataFrame, effects: DataFrame,
-                small_dims: bool = False) -> DataFrame:
+def score_polls(counts: DataFrame, state_errors: DataFrame, effects: DataFrame) -> DataFrame:
     """Linear predictor, fitted share and binomial log-likelihood kernel per poll.
 
-    ``eta = logit(outcome) + m + h``: the unit-cycle mean (broadcast when
-    ``small_dims``) plus the cell's house effect (0 if absent).
+    ``eta = logit(outcome) + m + h``: the unit-cycle mean plus the cell's house effect (0 if absent).
     """
-    se = hint_broadcast(state_errors.select("state", "year", F.col("mean").alias("_m")), small_dims)
+    se = state_errors.select("state", "year", F.col("mean").alias("_m"))
     he = effects.select("pollster", "year", "state", F.col("mean").alias("_h"))
     joined = counts.join(se, ["state", "year"], "left").join(he, ["pollster", "year", "state"], "left")
     eta = logit("outcome") + F.coalesce("_m", F.lit(0.0)) + F.coalesce("_h", F.lit(0.0))

@@ -15,8 +15,8 @@ Willsky and Benveniste, 1994):
         its own component is the difference from its parent's path.
 
 The parameters are estimated by expectation-maximisation (Dempster, Laird
-and Rubin, 1977): expected squared and lagged moments of every component
-are summed per level and the AR(1) update is closed-form.
+and Rubin, 1977) until they settle: expected squared and lagged moments of
+every component are summed per level and the AR(1) update is closed-form.
 
 Every table carries a ``fold`` key: fold ``f`` trains on cycles before
 ``f`` and appends ``f`` as an empty cycle, whose posterior is the
@@ -27,8 +27,8 @@ Scale: cells are reduced once to (fold, unit, cycle) sums, a table of
 units x cycles per fold.  The tree passes work on node tables of that
 size: Spark aggregates children into parents and joins parents back to
 children; the T x T algebra of each node runs in Arrow-batched pandas
-UDFs, vectorised per batch.  Each EM round is checkpointed to the shared
-checkpoint folder, so plans stay short and a lost executor re-reads it.
+UDFs.  A fold's parameters are fitted in one task from its units' sums,
+whose number doesn't grow with the polls.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pollwise.functions.columns import NORMAL_QUANTILES, normal_cdf, to_points
-from pollwise.operators.keys import MAX_DIMENSION_ROWS, has_at_most, hint_broadcast
 from pollwise.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -179,15 +178,13 @@ def fold_units(state_map: DataFrame, folds: list[int]) -> DataFrame:
 
 
 def unit_information(fcells: DataFrame, units: DataFrame, zeta: DataFrame, first_year: int,
-                     step: int, small_units: bool = False) -> DataFrame:
+                     step: int) -> DataFrame:
     """Per fold and unit: information J (flattened T x T, diagonal) and h.
 
     ``u = 1/(v + sigma_zeta^2)`` per cell; J's diagonal holds the summed
     ``u`` and h the summed ``u*z`` of each cycle, zero where unpolled and in
     the fold's own cycle.  Cells are summed per (fold, unit, cycle) first;
-    a unit's cycles (at most T) are then laid out as dense arrays.  The
-    per-unit table is broadcast back to the units when ``small_units``
-    (the caller checked the unit map's size).
+    a unit's cycles (at most T) are then laid out as dense arrays.
     """
     u = F.lit(1.0) / (F.col("v") + F.col("sigma_zeta") * F.col("sigma_zeta"))
     per = (fcells.join(F.broadcast(zeta), "fold")
@@ -195,7 +192,7 @@ def unit_information(fcells: DataFrame, units: DataFrame, zeta: DataFrame, first
     packed = per.groupBy("fold", F.col("state").alias("node")).agg(
         F.collect_list(F.struct(((F.col("year") - first_year) / step).cast("int").alias("t"), "su", "suz"))
         .alias("_c"))
-    full = units.join(hint_broadcast(packed, small_units), ["fold", "node"], "left")
+    full = units.join(packed, ["fold", "node"], "left")
     n = ((F.col("fold") - first_year) / step).cast("int") + 1
     empty = F.array().cast("array<struct<t:int,su:double,suz:double>>")
 
@@ -211,8 +208,7 @@ def unit_information(fcells: DataFrame, units: DataFrame, zeta: DataFrame, first
 
 # ------------------------------------------------------------ one pass
 
-def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: DataFrame,
-           small_units: bool = False) -> DataFrame:
+def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: DataFrame) -> DataFrame:
     """Exact posterior of every node's cumulative and own path, per fold.
 
     ``params`` has (fold, level, rho, sigma); ``n_train`` has (fold,
@@ -222,8 +218,7 @@ def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: D
     is persisted while the pass runs (the computation is deterministic: a
     lost block is recomputed) and the result is checkpointed, after which
     the level tables are released.  ``params`` and ``n_train`` hold a few
-    rows per fold and are broadcast; parent posteriors are broadcast to
-    their children when ``small_units`` (the unit map's size was checked).
+    rows per fold and are broadcast.
     """
     p = F.broadcast(params)
     held = []
@@ -254,7 +249,7 @@ def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: D
     for level in ["region", "division", "state"]:
         pp = parent_post.select("fold", F.col("node").alias("parent"), F.col("mean").alias("_pm"),
                                 F.col("cov").alias("_pc"))
-        joined = (info[level].join(hint_broadcast(pp, small_units), ["fold", "parent"])
+        joined = (info[level].join(pp, ["fold", "parent"])
                   .join(F.broadcast(n_train), "fold"))
         parent_post = joined.select(
             "fold", F.lit(level).alias("level"), "node", "parent",
@@ -361,12 +356,12 @@ def _map_variance(q, n, prior_sd: float):
 
 
 def _update_sigma_zeta(fitted: DataFrame, fcells: DataFrame, zeta: DataFrame, first_year: int,
-                       step: int, small_units: bool = False) -> DataFrame:
+                       step: int) -> DataFrame:
     """M-step for the house-effect spread from each cell's expected effect."""
     states = fitted.select("fold", "state", F.posexplode(F.arrays_zip("mean", "variance")).alias("_t", "_mv")).select(
         "fold", "state", "_t", F.col("_mv.mean").alias("_m"), F.col("_mv.variance").alias("_c"))
     cells = (fcells.withColumn("_t", ((F.col("year") - first_year) / step).cast("int"))
-             .join(hint_broadcast(states, small_units), ["fold", "state", "_t"]).join(F.broadcast(zeta), "fold"))
+             .join(states, ["fold", "state", "_t"]).join(F.broadcast(zeta), "fold"))
     sz2 = F.col("sigma_zeta") * F.col("sigma_zeta")
     k = sz2 / (F.col("v") + sz2)
     e2 = (k * (F.col("z") - F.col("_m"))) ** 2 + k * F.col("v") + k * k * F.col("_c")
@@ -399,8 +394,7 @@ def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_ye
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
     start = {**DEFAULT_START, **(start or {})}
-    small = has_at_most(state_map, MAX_DIMENSION_ROWS)
-    edges = hint_broadcast(tree_edges(state_map), small)
+    edges = tree_edges(state_map)
     fc = fold_cells(cells, folds).checkpoint(eager=True)
     units = fold_units(state_map, folds)
     fold_df = spark.createDataFrame([(int(f), (int(f) - first_year) // step) for f in folds],
@@ -420,9 +414,9 @@ def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_ye
         rnd += 1
         _, zeta = as_frames(cur, cur_z)
         starts = {f: tuple([cur[f, lvl][i] for lvl in LEVELS] for i in (0, 1)) for f in cur_z}
-        fitted = (unit_information(fc, units, zeta, first_year, step, small).join(regions, "node")
+        fitted = (unit_information(fc, units, zeta, first_year, step).join(regions, "node")
                   .groupBy("fold").applyInPandas(level_estimator(starts), LEVEL_FIT).persist())
-        new_zeta = _update_sigma_zeta(fitted, fc, zeta, first_year, step, small)
+        new_zeta = _update_sigma_zeta(fitted, fc, zeta, first_year, step)
         rows = (fitted.groupBy("fold").agg(*[F.first(c).alias(c) for c in ("rho", "sigma", "settled")])
                 .join(new_zeta, "fold").collect())
         fitted.unpersist()
@@ -436,7 +430,7 @@ def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_ye
             spreads = [new_z]
         cur_z = new_z
     params, zeta = as_frames(cur, cur_z)
-    post = smooth(unit_information(fc, units, zeta, first_year, step, small), edges, params, fold_df, small)
+    post = smooth(unit_information(fc, units, zeta, first_year, step), edges, params, fold_df)
     schema = "round int, fold int, level string, rho double, sigma double, sigma_zeta double"
     hist = spark.createDataFrame(history, schema) if history else spark.createDataFrame([], schema)
     params, zeta = as_frames(cur, cur_z)

@@ -30,52 +30,6 @@ from pollwise.session import ensure_checkpoint_dir
 LOCAL_BITS = 33
 LOCAL_MASK = (1 << LOCAL_BITS) - 1
 
-# Largest dimension table numbered with a single in-memory window.
-MAX_DIMENSION_ROWS = 200_000
-
-
-_SIZE_CHECKS: dict = {}
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Checked with a ``limit(max_rows + 1).count()`` and remembered for the
-    session by the plan's semantic hash, so a dimension read by several
-    tables is checked once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    Above the bound the plain DataFrame is returned and Spark (with AQE)
-    picks a shuffle join instead.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def dimension_broadcast(df: DataFrame, dimension: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``df`` when the dimension table that bounds its size is small.
-
-    ``df`` must be derived from ``dimension`` with at most a fixed multiple
-    of its rows (unit positions, region or division ids, the unit-cycle
-    panel).  The check runs on the input dimension itself, which is cheap,
-    instead of on ``df``, whose plan may be expensive; above the bound no
-    hint is given and Spark (with AQE) chooses the join from runtime sizes.
-    """
-    return F.broadcast(df) if has_at_most(dimension, max_rows) else df
-
-
-def hint_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    """``F.broadcast(df)`` when the caller has checked that ``df`` is
-    dimension-sized (``small``); otherwise ``df`` unchanged, left to AQE."""
-    return F.broadcast(df) if small else df
-
 
 def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
     cond = None
@@ -86,14 +40,11 @@ def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
 
 
 def number_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | None = None,
-                name: str = "k", num_partitions: int | None = None,
-                few_groups: bool = False) -> DataFrame:
+                name: str = "k", num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number within ``partition_by`` in ``order_by`` order.
 
     Exact and skew-safe (see the module docstring).  Ties in the ordering
-    are numbered in an arbitrary order, as ``row_number`` would.  Set
-    ``few_groups`` when the number of groups is known to be small (a
-    dimension-sized domain); the offsets table is then broadcast.
+    are numbered in an arbitrary order, as ``row_number`` would.
     """
     groups = list(partition_by or [])
     keys = groups + list(order_by)
@@ -114,7 +65,7 @@ def number_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | No
         "_before",
         F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0))).drop("_cnt")
-    if not groups or few_groups:
+    if not groups:  # one row per partition
         offsets = F.broadcast(offsets)
     joined = tagged.alias("l").join(
         offsets.alias("r"),
@@ -126,30 +77,17 @@ def number_rows(df: DataFrame, order_by: list[str], partition_by: list[str] | No
     return joined.select(*out_cols, number.alias(name))
 
 
-def number_small(df: DataFrame, order_by: list[str], partition_by: list[str] | None = None,
-                 name: str = "k", max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Row numbers for a table of checked, bounded size; else :func:`number_rows`.
-
-    The size check is a ``limit(max_rows + 1).count()``.  Under the bound a
-    single window does the numbering.
-    """
-    if has_at_most(df, max_rows):
-        w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by else Window.orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    return number_rows(df, order_by, partition_by, name)
-
-
 def dense_ids(df: DataFrame, keys: list[str], name: str, few_keys: bool = False) -> DataFrame:
     """Distinct ``keys`` with a 1-based id in sorted key order (dense rank).
 
     Text sorts by bytes, as Spark compares strings.  Join the result back
     on ``keys`` to attach the id to facts; ids are then independent of
-    which rows are later filtered out.  ``few_keys`` marks a key domain of
-    dimension size (checked before a single window is used).
+    which rows are later filtered out.  ``few_keys`` says that the keys are
+    units, their groups or unit-cycles, which one window can number.
     """
     distinct = df.select(*keys).distinct()
     if few_keys:
-        return number_small(distinct, order_by=keys, name=name)
+        return distinct.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("int"))
     return number_rows(distinct, order_by=keys, name=name)
 
 
@@ -190,8 +128,8 @@ def unit_hierarchy(state_map: DataFrame, clean: DataFrame) -> DataFrame:
     r = dense_ids(state_map, ["region"], "r", few_keys=True)
     d = dense_ids(state_map, ["division"], "d", few_keys=True)
     seen = clean.groupBy("state").agg(F.min("year").alias("first_year"))
-    out = (state_map.join(s, "state").join(dimension_broadcast(r, state_map), "region")
-           .join(dimension_broadcast(d, state_map), "division").join(seen, "state", "left"))
+    out = (state_map.join(s, "state").join(r, "region")
+           .join(d, "division").join(seen, "state", "left"))
     return out.select(
         "state", "state_name", "division", "region", "s", "d", "r",
         F.col("first_year").isNotNull().alias("polled"),

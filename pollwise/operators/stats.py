@@ -37,7 +37,7 @@ def ols_summary(df: DataFrame, y: str, x: str) -> DataFrame:
     dof = n - 2
     slope = F.when(sxx > 0, sxy / sxx)
     intercept = F.col("my") - slope * F.col("mx")
-    rss = F.greatest(syy - F.when(sxx > 0, sxy * sxy / sxx), F.lit(0.0))
+    rss = F.when(sxx > 0, F.greatest(syy - sxy * sxy / sxx, F.lit(0.0)))
     s2 = F.when(dof > 0, rss / dof)
     resid_se = F.sqrt(s2)
     slope_se = F.when(sxx > 0, F.sqrt(s2 / sxx))
@@ -147,9 +147,14 @@ def cycle_pair_correlation(values: DataFrame, group: str, unit: str, time: str,
     Each (group, unit) series has at most one value per cycle, a
     parameter-sized vector; it is gathered into an array and its cycle
     pairs generated with ``explode``, then the pairs are aggregated per
-    (group, cycle pair) with partial aggregation.  Correlation is null
+    (group, cycle pair) with partial aggregation.  Every two cycles of a group
+    have a row, with ``n_pairs`` 0 if no unit has both.  Correlation is null
     when fewer than two units pair up or a side has zero variance.
     """
+    cycles = values.groupBy(group).agg(F.sort_array(F.collect_set(time)).alias("_t"))
+    every = cycles.select(group, F.explode(F.flatten(F.transform("_t", lambda a: F.transform(
+        F.filter("_t", lambda b: b > a), lambda b: F.struct(a.alias("ta"), b.alias("tb")))))).alias("_c")).select(
+        group, "_c.ta", "_c.tb")
     series = values.groupBy(group, unit).agg(
         F.sort_array(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).alias("v")))).alias("_s"))
     pairs = F.flatten(F.transform("_s", lambda a: F.transform(
@@ -160,6 +165,7 @@ def cycle_pair_correlation(values: DataFrame, group: str, unit: str, time: str,
     agg = exploded.groupBy(group, "ta", "tb").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.covar_pop("va", "vb").alias("_cab"),
         F.var_pop("va").alias("_sa"), F.var_pop("vb").alias("_sb"))
+    agg = every.join(agg, [group, "ta", "tb"], "left").fillna(0, ["n_pairs"])
     ok = (F.col("n_pairs") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0)
     r = F.col("_cab") / F.sqrt(F.col("_sa") * F.col("_sb"))
     return agg.select(group, F.col("ta").cast("int").alias(f"{time}_a"), F.col("tb").cast("int").alias(f"{time}_b"),
@@ -184,15 +190,3 @@ def pivot_cycles(df: DataFrame, rows: list[str], time: str, value: str, years: l
     piv = df.groupBy(*rows).pivot(time, years).agg(F.first(value))
     return piv.select(*rows, *[F.col(f"`{y}`").cast("double").alias(f"{prefix}{y}") for y in years])
 
-
-OLS_SQL_TEMPLATE = """
-WITH d AS (SELECT {x} AS x, {y} AS y FROM ({src}) WHERE {x} IS NOT NULL AND {y} IS NOT NULL),
-m AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my FROM d),
-s AS (SELECT sum((x - mx) * (x - mx)) AS sxx, sum((y - my) * (y - my)) AS syy,
-             sum((x - mx) * (y - my)) AS sxy FROM d, m)
-SELECT n, sxy / sxx AS slope, my - sxy / sxx * mx AS intercept,
-       sqrt((syy - sxy * sxy / sxx) / (n - 2)) AS residual_se,
-       sqrt((syy - sxy * sxy / sxx) / (n - 2) / sxx) AS slope_se,
-       1 - (syy - sxy * sxy / sxx) / syy AS r2
-FROM m, s
-"""

@@ -58,10 +58,9 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
     saved = read_marker(spark, done_marker)
     if not (saved and json.loads(saved) == params and path_exists(spark, store_path)):
         n_units = state_map.count()
-        small_dims = n_units <= keys.MAX_DIMENSION_ROWS
         grid = keys.panel_grid(state_map, n_units, FIRST_YEAR, LAST_YEAR, STEP)
         state_errors = effects.state_cycle_errors(cells, grid, s, sigma_zeta)
-        house = effects.house_effects(cells, state_errors, sigma_zeta, small_dims)
+        house = effects.house_effects(cells, state_errors, sigma_zeta)
         store.save_estimates(spark, {
             "mu_matrix": state_errors.select(F.lit(None).cast("string").alias("pollster"),
                                              "year", "state", "mean", "variance"),
@@ -70,8 +69,7 @@ def house_effects_job(spark: SparkSession, root: str, out: str | None = None,
     house = store.load_estimates(spark, store_path, "zeta").drop("parameter")
     intervals = effects.normal_intervals(house, ["pollster", "year", "state"])
     order = counts.state_vote_order(vote_returns, VOTE_ORDER_YEAR)
-    small_order = keys.has_at_most(vote_returns, keys.MAX_DIMENSION_ROWS)
-    tables.write_table(effects.house_effect_by_state(intervals, house, order, min_states, small_order),
+    tables.write_table(effects.house_effect_by_state(intervals, house, order, min_states),
                        base + "/house_effect_by_state")
     history = effects.house_effect_history(intervals, house, min_cycles)
     tables.write_table(history, base + "/house_effect_history")
@@ -117,8 +115,7 @@ def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None
     order = counts.state_vote_order(vote_returns, VOTE_ORDER_YEAR)
     by_state = compared.groupBy("state").agg(F.avg("p_bigger").alias("p_bigger"),
                                              F.count(F.lit(1)).alias("n_cycles"))
-    positions = keys.hint_broadcast(order.select("state", "position"),
-                                    keys.has_at_most(vote_returns, keys.MAX_DIMENSION_ROWS))
+    positions = order.select("state", "position")
     tables.write_table(by_state.join(positions, "state", "left"), base + "/calibration_by_state")
     calib = compared.join(positions, "state", "left").select(
         "state", "year", "position", "p_bigger", "residual_pts", "residual_sd_pts")
@@ -130,14 +127,15 @@ def pollster_bias_by_election_job(spark: SparkSession, root: str, out: str | Non
                                   min_cycles: int = runs.MIN_CYCLES_CONSISTENCY) -> DataFrame:
     """Multi-state pollster-cycle bias and spread, consistency, trends, persistence.
 
-    Writes the clean polls, the pollster-cycle effects, the cells' total
+    Writes the clean and the quarantined polls, the pollster-cycle effects, the cells' total
     errors, the cross-cycle consistency and the persistence regression;
     returns the profile of every pollster-cycle beside the fitted trends.
     """
     base = _job_dir(spark, root, "pollster_bias_by_election", out)
     polls = tables.load_polls(spark, tables.table_path(root, "polls"))
     state_map = tables.read_state_map(spark, root)
-    clean = tables.write_and_reload(spark, cleaning.clean_polls(polls, state_map), base + "/clean_polls")
+    tables.write_validated(cleaning.classify_polls(polls, state_map), base + "/validated_polls")
+    clean = tables.read_validated(spark, base + "/validated_polls", "clean")
     cells = cells_ops.cell_errors(counts.poll_counts(clean))
     pce = tables.write_and_reload(spark, effects.pollster_cycle_effects(cells), base + "/pollster_cycle_effects")
     cte = tables.write_and_reload(spark, effects.cell_total_errors(cells), base + "/cell_total_errors")

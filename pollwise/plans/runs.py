@@ -27,6 +27,11 @@ MIN_STATES_REPORT = 40
 MIN_CYCLES_CONSISTENCY = 4
 
 
+def new_dir(spark: SparkSession, *parts: str) -> str:
+    """An output folder of this run alone, so results of others stay readable."""
+    return work_path(spark, "runs", *parts, unique=True)
+
+
 def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
     """Stable output folder for results derived from input folder ``root``."""
     digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
@@ -50,21 +55,21 @@ def input_state(spark: SparkSession, root: str) -> str:
 def load_polls(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Typed poll rows as stored, written partitioned by year and read back."""
     typed = tables.load_polls(spark, tables.table_path(root, "polls") if fmt == "parquet" else root, fmt)
-    path = output_dir(spark, root, "polls_by_year")
+    path = new_dir(spark, "polls_by_year")
     tables.write_table(typed, path, partition_by=["year"])
     return spark.read.schema(schemas.POLLS).parquet(path).select(*schemas.POLL_COLUMNS)
 
 
 def clean_polls(spark: SparkSession, root: str) -> DataFrame:
     """Current valid version of every poll; rejects go to the quarantine partition."""
-    path = output_dir(spark, root, "validated")
+    path = new_dir(spark, "validated")
     tables.write_validated(Inputs(spark, root).classified, path)
     return tables.read_validated(spark, path, "clean")
 
 
 def poll_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Polls whose current version fails validation, written beside the clean polls."""
-    path = output_dir(spark, root, "validated")
+    path = new_dir(spark, "validated")
     tables.write_validated(Inputs(spark, root).classified, path)
     return tables.read_validated(spark, path, "quarantine")
 
@@ -128,7 +133,7 @@ def prepare_polls(spark: SparkSession, root: str) -> DataFrame:
     """The model-ready poll table, written for the model jobs and read back."""
     inp = Inputs(spark, root)
     prepared = counts.prepare_polls(inp.clean, inp.state_map, inp.n_units)
-    return tables.write_and_reload(spark, prepared, output_dir(spark, root, "prepared_polls"))
+    return tables.write_and_reload(spark, prepared, new_dir(spark, "prepared_polls"))
 
 
 def dimension_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +156,7 @@ def backtest_training_cells(spark: SparkSession, root: str, cutoffs: list[int] |
 def state_cycle_errors(spark: SparkSession, root: str) -> DataFrame:
     """Unit-cycle errors, saved to the estimates store under ``mu_matrix``."""
     inp = Inputs(spark, root)
-    path = output_dir(spark, root, "estimates")
+    path = new_dir(spark, "estimates")
     store.save_family(spark, inp.state_errors.select(
         F.lit(None).cast("string").alias("pollster"), "year", "state", "mean", "variance"),
         path, "mu_matrix", {"s": inp.s, "sigma_zeta": inp.sigma_zeta})
@@ -161,7 +166,7 @@ def state_cycle_errors(spark: SparkSession, root: str) -> DataFrame:
 def house_effects(spark: SparkSession, root: str) -> DataFrame:
     """House effects, saved to the estimates store under ``zeta``."""
     inp = Inputs(spark, root)
-    path = output_dir(spark, root, "estimates")
+    path = new_dir(spark, "estimates")
     store.save_family(spark, inp.house_effects, path, "zeta", {"s": inp.s, "sigma_zeta": inp.sigma_zeta})
     return inp.house_effects
 
@@ -169,7 +174,7 @@ def house_effects(spark: SparkSession, root: str) -> DataFrame:
 def estimates_store(spark: SparkSession, root: str) -> DataFrame:
     """Save both estimate families to the store and read them back."""
     inp = Inputs(spark, root)
-    path = output_dir(spark, root, "estimates_store")
+    path = new_dir(spark, "estimates_store")
     store.save_estimates(spark, {
         "mu_matrix": inp.state_errors.select(F.lit(None).cast("string").alias("pollster"),
                                              "year", "state", "mean", "variance"),
@@ -184,24 +189,23 @@ def estimate_intervals(spark: SparkSession, root: str) -> DataFrame:
 def house_effect_history(spark: SparkSession, root: str, min_cycles: int = MIN_CYCLES_HISTORY) -> DataFrame:
     inp = Inputs(spark, root)
     report = effects.house_effect_history(inp.intervals, inp.house_effects, min_cycles)
-    return tables.write_and_reload(spark, report, output_dir(spark, root, "reports", "house_effect_history"))
+    return tables.write_and_reload(spark, report, new_dir(spark, "house_effect_history"))
 
 
 def house_effect_by_state(spark: SparkSession, root: str, min_states: int = MIN_STATES_REPORT) -> DataFrame:
     inp = Inputs(spark, root)
-    report = effects.house_effect_by_state(inp.intervals, inp.house_effects, inp.vote_order, min_states,
-                                           inp.small_dims)
-    return tables.write_and_reload(spark, report, output_dir(spark, root, "reports", "house_effect_by_state"))
+    report = effects.house_effect_by_state(inp.intervals, inp.house_effects, inp.vote_order, min_states)
+    return tables.write_and_reload(spark, report, new_dir(spark, "house_effect_by_state"))
 
 
 def state_error_intervals(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return effects.state_error_intervals(inp.state_errors, inp.vote_order, inp.small_dims)
+    return effects.state_error_intervals(inp.state_errors, inp.vote_order)
 
 
 def score_polls(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return effects.score_polls(inp.counts, inp.state_errors, inp.house_effects, inp.small_dims)
+    return effects.score_polls(inp.counts, inp.state_errors, inp.house_effects)
 
 
 def ar1_paths(spark: SparkSession, root: str, rho: float = 0.5) -> DataFrame:
@@ -328,7 +332,7 @@ def first_draws(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
 def forecast_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Paired draws in points, written as the comparison table and read back."""
     comp = Inputs(spark, root).comparison
-    return tables.write_and_reload(spark, comp, output_dir(spark, root, "forecast_comparison"))
+    return tables.write_and_reload(spark, comp, new_dir(spark, "forecast_comparison"))
 
 
 def exceedance_by_cycle(spark: SparkSession, root: str, skip_nulls: bool = False) -> DataFrame:
@@ -337,7 +341,7 @@ def exceedance_by_cycle(spark: SparkSession, root: str, skip_nulls: bool = False
 
 def exceedance_by_state(spark: SparkSession, root: str, skip_nulls: bool = False) -> DataFrame:
     inp = Inputs(spark, root)
-    return draws.exceedance_by_state(inp.comparison, inp.vote_order, skip_nulls, inp.small_dims)
+    return draws.exceedance_by_state(inp.comparison, inp.vote_order, skip_nulls)
 
 
 def residual_histogram(spark: SparkSession, root: str, bins: int = 100) -> DataFrame:
@@ -392,7 +396,7 @@ def variance_components(spark: SparkSession, root: str) -> DataFrame:
     fit = model_fit(spark, root)
     return fit["params"].select(
         "fold", "level", "rho", "sigma", "sigma_zeta",
-        F.lit(int(fit["rounds"])).alias("em_rounds"),
+        F.lit(int(fit["rounds"])).alias("em_rounds"), F.lit(bool(fit["converged"])).alias("converged"),
         (F.col("fold") == ALL_DATA_FOLD).alias("all_data"))
 
 

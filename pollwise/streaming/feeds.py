@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pollwise.functions.columns import trimmed
 from pollwise.operators import cells as cells_ops
 from pollwise.operators import cleaning, counts
+from pollwise.session import is_folder
 from pollwise.sources import tables, versions
 from pollwise.sources.schemas import POLLS
 
@@ -27,12 +28,12 @@ from pollwise.sources.schemas import POLLS
 def poll_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Poll rows as a stream, with the declared schema.
 
-    ``path`` is a folder that receives poll files, optionally followed by a
+    ``path`` is a folder that receives poll files (or one file), optionally followed by a
     file-name pattern (``folder/polls*.parquet``); files are picked up in
     arrival order.
     """
     folder, _, pattern = path.rstrip("/").rpartition("/")
-    if "*" in pattern or pattern.endswith(".parquet"):
+    if "*" in pattern or (pattern.endswith(".parquet") and not is_folder(spark, path)):
         reader = spark.readStream.schema(POLLS).option("pathGlobFilter", pattern)
     else:
         folder, reader = path, spark.readStream.schema(POLLS)

@@ -130,3 +130,46 @@ def test_residual_bin_masses_match_brute_force(spark):
             assert r.mass == pytest.approx(want, abs=2 * 7.5e-8 * len(units))
     assert len(got) == 2 * bins
     assert sum(r.mass for (y, _), r in got.items() if y == 2008) == pytest.approx(3.0, abs=1e-3)
+
+
+def _planted_cells(spark, late_shift=0.0):
+    """Made-up cells of 48 units over six cycles with known components."""
+    rng, rows = np.random.default_rng(7), []
+    path = lambda sigma: [0.3 * sigma * rng.standard_normal() + sigma * rng.standard_normal() for _ in range(6)]
+    nation, regions = path(0.1), [path(0.02) for _ in range(4)]
+    divisions = [path(0.03) for _ in range(8)]
+    for unit in range(48):
+        own = path(0.06)
+        for t in range(6):
+            error = nation[t] + regions[unit % 8 // 2][t] + divisions[unit % 8][t] + own[t]
+            for pollster in range(4):
+                z = error + 0.04 * rng.standard_normal() + 0.02 * rng.standard_normal() + late_shift * (t == 5)
+                rows.append((f"P{pollster}", 2000 + 4 * t, f"S{unit:02}", float(z), 0.02 ** 2))
+    units = [(f"S{u:02}", f"R{u % 8 // 2}", f"D{u % 8}") for u in range(48)]
+    return (spark.createDataFrame(rows, "pollster string, year int, state string, z double, v double"),
+            spark.createDataFrame(units, "state string, region string, division string"))
+
+
+def test_fit_settles_near_planted_parameters(spark):
+    cells, units = _planted_cells(spark)
+    fit = H.fit_folds(cells, units, [2020, 2024])
+    found = {(r.fold, r.level): r for r in fit["params"].collect()}
+    assert fit["converged"]
+    assert found[2024, "state"].sigma == pytest.approx(0.06, rel=0.2)
+    assert found[2024, "state"].sigma_zeta == pytest.approx(0.04, rel=0.15)
+    shifted = H.fit_folds(_planted_cells(spark, late_shift=1.0)[0], units, [2020])
+    for r in shifted["params"].collect():
+        assert (r.rho, r.sigma) == pytest.approx((found[2020, r.level].rho, found[2020, r.level].sigma), abs=1e-3)
+
+
+def test_all_components_at_once_match_the_tree_pass(spark):
+    cells, units = _planted_cells(spark)
+    post = H.fit_folds(cells, units, [2024], estimate=False)["posterior"]
+    want = {r.node: r.mean for r in post.where("level = 'state'").collect()}
+    zeta = spark.createDataFrame([(2024, H.DEFAULT_START["sigma_zeta"])], "fold int, sigma_zeta double")
+    info = H.unit_information(H.fold_cells(cells, [2024]), H.fold_units(units, [2024]), zeta, 2000, 4)
+    rows = info.join(units.selectExpr("state AS node", "region"), "node").toPandas()
+    start = {2024: ([0.5] * 4, [0.05] * 4)}
+    got = H.level_estimator(start, most_steps=0)(rows)
+    for state, mean in zip(got["state"], got["mean"]):
+        assert mean == pytest.approx(want[state][:6], abs=1e-8)

@@ -153,16 +153,20 @@ def test_backtest_folds_exclude_later_cycles(spark):
                    (2020, 2000), (2020, 2008), (2020, 2016)]
 
 
-def test_broadcast_hint_only_under_the_checked_bound(spark):
-    from pollwise.operators import keys
+def test_every_cycle_pair_has_a_row(spark):
+    df = spark.createDataFrame([("P", "A", 2000, 1.0), ("P", "B", 2004, 2.0), ("P", "A", 2008, 3.0)],
+                               "pollster string, state string, year int, mean double")
+    got = stats.cycle_pair_correlation(df, "pollster", "state", "year", "mean").collect()
+    assert sorted((r.year_a, r.year_b, r.n_pairs, r.correlation) for r in got) == [
+        (2000, 2004, 0, None), (2000, 2008, 1, None), (2004, 2008, 0, None)]
 
-    dim = spark.createDataFrame([("A",), ("B",), ("C",)], "state string")
-    derived = dim.selectExpr("state", "1 AS one")
 
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+def test_regression_on_a_constant_is_undefined(spark):
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (4.0, 5.0)], "y double, x double")
+    row = stats.ols_summary(df, "y", "x").first()
+    assert row.n == 3 and all(row[c] is None for c in ("slope", "r2", "adj_r2", "residual_se", "f_stat"))
 
-    assert hinted(keys.dimension_broadcast(derived, dim, max_rows=3))
-    assert not hinted(keys.dimension_broadcast(derived, dim, max_rows=2))
-    assert hinted(keys.hint_broadcast(derived, True))
-    assert not hinted(keys.hint_broadcast(derived, False))
+
+def test_draw_families_take_exact_names(spark):
+    df = spark.createDataFrame([(1, 0.1, 0.2, 0.3)], "draw long, pred_7 double, pred_7_2 double, pred_x double")
+    assert [r.variable for r in draws.family_draws(df, ["draw"], "pred_", 1).collect()] == ["pred_7"]
