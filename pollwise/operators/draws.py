@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import QUANTILE_PROBS, normal_pdf, to_points
@@ -399,3 +399,28 @@ SELECT chain, iteration, CAST(draw AS BIGINT) AS draw, variable,
        value
 FROM u
 """
+
+
+def draw_convergence(fit_draws: DataFrame) -> DataFrame:
+    """Split potential scale reduction of every parameter: do its chains agree?
+
+    Each chain's non-null draws are cut in iteration order into two halves of
+    equal length, without the middle draw of an odd number.  ``rhat`` compares
+    the halves' means with their variances and is near 1 when all agree; null
+    when a half has fewer than two draws or nothing varies.
+    """
+    long = unpivot_draws(fit_draws, ["chain", "iteration", "draw"]).where(F.col("value").isNotNull())
+    sizes = long.groupBy("variable", "chain").agg(F.count("*").alias("_n"))
+    order = Window.partitionBy("variable", "chain").orderBy("iteration", "draw")
+    placed = long.withColumn("_i", F.row_number().over(order)).join(sizes, ["variable", "chain"])
+    half = F.floor(F.col("_n") / 2)
+    side = F.when(F.col("_i") <= half, 0).when(F.col("_i") > F.col("_n") - half, 1)
+    halves = placed.withColumn("_side", side).where("_side IS NOT NULL").groupBy("variable", "chain", "_side").agg(
+        F.count("*").alias("_l"), F.avg("value").alias("_m"), F.var_samp("value").alias("_v"))
+    spread = halves.groupBy("variable").agg(
+        F.avg("_v").alias("_w"), F.var_samp("_m").alias("_b"), F.avg("_l").alias("_len"))
+    chains = sizes.groupBy("variable").agg(F.sum("_n").alias("n_draws"), F.count("*").alias("n_chains"),
+                                           F.min("_n").alias("_shortest"))
+    ok = (F.col("_shortest") >= 4) & (F.col("_w") > 0)
+    rhat = F.sqrt((F.col("_len") - 1) / F.col("_len") + F.try_divide("_b", "_w"))
+    return chains.join(spread, "variable", "left").select("variable", "n_draws", "n_chains", F.when(ok, rhat).alias("rhat"))

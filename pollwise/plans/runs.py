@@ -348,6 +348,11 @@ def residual_histogram(spark: SparkSession, root: str, bins: int = 100) -> DataF
     return draws.residual_histogram(Inputs(spark, root).comparison, bins)
 
 
+def draw_convergence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the chains of the all-data fit agree, per parameter."""
+    return draws.draw_convergence(tables.read_state_fit_draws(spark, root))
+
+
 def exceedance_density(spark: SparkSession, root: str) -> DataFrame:
     return draws.exceedance_density(draws.exceedance_by_cycle(Inputs(spark, root).comparison))
 

@@ -170,3 +170,12 @@ def test_regression_on_a_constant_is_undefined(spark):
 def test_draw_families_take_exact_names(spark):
     df = spark.createDataFrame([(1, 0.1, 0.2, 0.3)], "draw long, pred_7 double, pred_7_2 double, pred_x double")
     assert [r.variable for r in draws.family_draws(df, ["draw"], "pred_", 1).collect()] == ["pred_7"]
+
+
+def test_convergence_of_two_chains(spark):
+    rows = [(c, i, 10 * c + i, v, None) for c, values in ((1, (1.0, 3.0, 2.0, 4.0)), (2, (1.0, 3.0, 5.0, 7.0)))
+            for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "chain int, iteration int, draw long, sigma double, empty double")
+    row = draws.draw_convergence(df).first()
+    assert (row.variable, row.n_draws, row.n_chains) == ("sigma", 8, 2)
+    assert row.rhat == pytest.approx(1.513825, abs=1e-6)
