@@ -19,6 +19,10 @@ NORMAL_QUANTILES = {
     "q90": 1.2815516,
 }
 
+# Polynomial coefficients b1..b5 of the normal tail approximation 26.2.17 in
+# Abramowitz and Stegun.
+NORMAL_TAIL = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+
 QUANTILE_PROBS = {"q10": 0.1, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9}
 
 
@@ -57,9 +61,9 @@ def normal_cdf(x: Column | str) -> Column:
     x = col(x)
     ax = F.abs(x)
     t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.2316419) * ax)
-    # Polynomial coefficients b1..b5 of the approximation.
-    poly = t * (F.lit(0.319381530) + t * (F.lit(-0.356563782) + t * (
-        F.lit(1.781477937) + t * (F.lit(-1.821255978) + t * F.lit(1.330274429)))))
+    poly = F.lit(0.0)
+    for b in reversed(NORMAL_TAIL):
+        poly = t * (F.lit(b) + poly)
     upper = normal_pdf(ax) * poly
     return F.when(x >= 0, F.lit(1.0) - upper).otherwise(upper)
 

@@ -1,6 +1,6 @@
-"""Student t probabilities for regression summaries.
+"""Normal and Student t probabilities as NumPy functions.
 
-Spark SQL has no t distribution, so these run as Arrow-batched pandas
+Spark SQL has no t distribution, so the t probabilities run as Arrow-batched pandas
 UDFs over the (few) rows of a regression summary.  The regularized
 incomplete beta function is evaluated by its continued fraction
 (modified Lentz method), in NumPy, without SciPy.
@@ -20,11 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from pollwise.functions.columns import NORMAL_TAIL
+
 # Ship this module's Python helpers with the UDFs by value, so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def normal_cdf_array(x: np.ndarray) -> np.ndarray:
+    """Standard normal CDF of every element (error < 7.5e-8)."""
+    t, poly = 1.0 / (1.0 + 0.2316419 * np.abs(x)), 0.0
+    for b in reversed(NORMAL_TAIL):
+        poly = t * (b + poly)
+    upper = np.exp(-x * x / 2.0) / 2.5066282746310002 * poly
+    return np.where(x >= 0, 1.0 - upper, upper)
+
+
 def _betacf(a: float, b: float, x: float, max_iter: int = 300, eps: float = 1e-15) -> float:
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1.0, a - 1.0

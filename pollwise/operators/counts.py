@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import cycle_number, safe_divide
-from pollwise.operators.keys import dense_ids, panel_grid, unit_positions
+from pollwise.operators.keys import dense_ids, unit_positions
 
 
-def poll_counts(clean: DataFrame) -> DataFrame:
-    """Binomial counts of each clean poll.
+def poll_counts(clean: DataFrame, *others: str) -> DataFrame:
+    """Binomial counts of each clean poll, and its columns named in ``others``.
 
     ``n = floor((rep + dem) / 100 * respondents)`` and
     ``y = floor(dem / 100 * respondents)`` in double arithmetic in exactly
@@ -29,7 +29,7 @@ def poll_counts(clean: DataFrame) -> DataFrame:
     return clean.select(
         "poll_id", "pollster", "state", "year",
         (F.col("final_dem_pct") / F.lit(100.0)).alias("outcome"),
-        n.cast("bigint").alias("n"), y.cast("bigint").alias("y"))
+        n.cast("bigint").alias("n"), y.cast("bigint").alias("y"), *others)
 
 
 def two_party_share(vote_returns: DataFrame, state_map: DataFrame) -> DataFrame:
@@ -152,14 +152,12 @@ def prepare_polls(clean: DataFrame, state_map: DataFrame, n_units: int, n_cycles
     region-major numbering ``(r-1)*n_cycles + t``; models join on natural
     keys instead.
     """
-    counts = poll_counts(clean)
-    extra = clean.select("poll_id", "election_date")
+    counts = poll_counts(clean, "election_date")
     geo = geography_ids(state_map)
     i = dense_ids(clean, ["state", "election_date"], "i", few_keys=True)
     p = dense_ids(clean, ["pollster", "year", "state"], "p")
     t = cycle_number("year", first_year, step)
-    joined = (counts.join(extra, "poll_id")
-              .join(geo, "state")
+    joined = (counts.join(geo, "state")
               .join(i, ["state", "election_date"])
               .join(p, ["pollster", "year", "state"]))
     return joined.select(
@@ -182,10 +180,6 @@ def dimension_sizes(prepared: DataFrame) -> DataFrame:
         F.count_distinct("pollster", "year").alias("n_pollster_cycles"))
 
 
-def grid_for(state_map: DataFrame, n_units: int) -> DataFrame:
-    return panel_grid(state_map, n_units)
-
-
 # Reference SQL (DuckDB).  ``{clean}`` is replaced by the clean-poll query.
 POLL_COUNTS_SQL = """
 SELECT poll_id, pollster, state, year, final_dem_pct / 100 AS outcome,

@@ -71,19 +71,23 @@ def family_draws(wide: DataFrame, id_columns: list[str], prefix: str, n_indices:
     return long.where(F.col("value").isNotNull())
 
 
-def state_draws_long(fit_draws: DataFrame, state_map: DataFrame, first_year: int = 2000,
-                     step: int = 4) -> DataFrame:
-    """The unit-cycle error family as long, labelled draws in log-odds and points.
-
-    ``k`` numbers the draws of each unit-cycle in draw order.
-    """
+def labelled_state_draws(fit_draws: DataFrame, state_map: DataFrame, first_year: int = 2000,
+                         step: int = 4) -> DataFrame:
+    """The unit-cycle error family as long draws with unit, cycle and points."""
     fam = family_draws(fit_draws, ["chain", "iteration", "draw"], "mu_matrix_", 2)
     units = unit_positions(state_map)
-    labelled = fam.join(units, fam["idx1"] == units["s"]).select(
+    return fam.join(units, fam["idx1"] == units["s"]).select(
         "state", (F.lit(first_year) + (F.col("idx2") - 1) * F.lit(step)).cast("int").alias("year"),
-        F.col("draw").cast("bigint").alias("draw"), "chain", "value")
-    numbered = number_rows(labelled, order_by=["draw"], partition_by=["state", "year"])
-    return numbered.select("state", "year", "draw", "chain", "k", "value", to_points("value").alias("pts"))
+        F.col("draw").cast("bigint").alias("draw"), "chain", "value", to_points("value").alias("pts"))
+
+
+def state_draws_long(fit_draws: DataFrame, state_map: DataFrame, first_year: int = 2000,
+                     step: int = 4) -> DataFrame:
+    """:func:`labelled_state_draws` with ``k``, which numbers the draws of each
+    unit-cycle in draw order."""
+    labelled = labelled_state_draws(fit_draws, state_map, first_year, step)
+    return number_rows(labelled, order_by=["draw"], partition_by=["state", "year"]).select(
+        "state", "year", "draw", "chain", "k", "value", "pts")
 
 
 def forecast_draws_long(forecast_draws: DataFrame, state_map: DataFrame) -> DataFrame:
@@ -97,6 +101,22 @@ def forecast_draws_long(forecast_draws: DataFrame, state_map: DataFrame) -> Data
     return numbered.select("state", "year", "draw", "k", "value", to_points("value").alias("pts"))
 
 
+def flat_draws_long(flat: DataFrame, state_map: DataFrame, first_year: int = 2000, step: int = 4) -> DataFrame:
+    """Labelled rows from draws whose errors lie in one vector, ``mu_1``, ``mu_2``, ...
+
+    The vector runs over all units of the first cycle, then those of the next.
+    ``draw_no`` counts draws across chains, as if all were as long as the
+    longest; null errors make no rows, and other columns are ignored.
+    """
+    units = unit_positions(state_map)
+    n_units, longest = state_map.count(), flat.agg(F.max("iteration")).first()[0] or 0
+    place = F.col("idx1") - 1
+    rows = family_draws(flat, ["chain", "iteration"], "mu_", 1).withColumn("s", place % n_units + 1)
+    return rows.join(units, "s").select(
+        "chain", "iteration", ((F.col("chain").cast("bigint") - 1) * longest + F.col("iteration")).alias("draw_no"),
+        "state", (first_year + F.floor(place / n_units) * step).cast("int").alias("year"), "value")
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str,
                     probs: dict[str, float] = QUANTILE_PROBS,
                     count_name: str = "n_draws") -> DataFrame:
@@ -164,6 +184,24 @@ def draw_scalar_summary(fit_draws: DataFrame, id_columns: list[str]) -> DataFram
                       "mean", "sd", "q10", "q25", "q50", "q75", "q90")
 
 
+def pollster_draw_quantiles(pollster_draws: DataFrame, index: DataFrame) -> DataFrame:
+    """Five quantiles each of bias (points) and spread (log-odds) per pollster-cycle.
+
+    Draws carry an index number ``p`` that ``index`` maps to a pollster and year.
+    Numbers with one label are pooled, unlisted ones left out.  Null values are
+    skipped; a label with nothing else gets null quantiles.
+    """
+    keys = ["pollster", "year"]
+    labelled = pollster_draws.join(index.select("p", *keys), "p").select(
+        *keys, to_points("mu_zeta").alias("bias"), F.col("sigma_zeta").alias("spread"))
+    report = labelled.groupBy(*keys).agg(F.count("*").alias("n_draws"))
+    for value in ("bias", "spread"):
+        found = exact_quantiles(labelled, keys, value).select(
+            *keys, *[F.col(q).alias(f"{value}_{q}") for q in QUANTILE_PROBS])
+        report = report.join(found, keys, "left")
+    return report
+
+
 def first_draws(long: DataFrame, k: int = 1000) -> DataFrame:
     """The first ``k`` draws of each unit-cycle (all of a smaller group)."""
     return long.where(F.col("k") <= k).select("state", "year", "draw", "k", "value")

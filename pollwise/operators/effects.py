@@ -23,13 +23,14 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from pollwise.functions.columns import (NORMAL_QUANTILES, inv_logit, log1p_exp, logit,
+from pollwise.functions.columns import (NORMAL_QUANTILES, QUANTILE_PROBS, inv_logit, log1p_exp, logit,
                                         to_points)
+from pollwise.functions.distributions import normal_cdf_array
 
 # Ship this module's Python helpers with the UDFs by value, so executors
 # need not have the package installed.
@@ -239,10 +240,12 @@ def state_error_scale(cells: DataFrame, grid: DataFrame, sigma_zeta: float = SIG
 # -------------------------------------------------- pollster-cycle model
 
 def multi_state_cells(cells: DataFrame) -> DataFrame:
-    """Cells of pollster-cycles with cells in at least two units."""
-    cycles = (cells.groupBy("pollster", "year").agg(F.count(F.lit(1)).alias("_c"))
-              .where(F.col("_c") >= 2).select("pollster", "year"))
-    return cells.join(cycles, ["pollster", "year"], "left_semi")
+    """Cells of pollster-cycles with cells in at least two units.
+
+    A pollster-cycle has one cell per unit at most, which bounds the window.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy("pollster", "year"))
+    return cells.withColumn("_c", size).where(F.col("_c") >= 2).drop("_c")
 
 
 def _sigma_grid(points: int = SIGMA_GRID_POINTS):
@@ -254,9 +257,9 @@ def sigma_posterior(cells: DataFrame, points: int = SIGMA_GRID_POINTS) -> DataFr
     """Normalised posterior weights of the spread on a fixed grid.
 
     One row per pollster-cycle and grid point ``g``: ``s``, weight ``w``
-    and the conditional bias moments ``A``, ``B``.  Each cell is expanded
-    over the grid map-side and summed with partial aggregation, so the
-    shuffle carries one row per (pollster-cycle, g) and partition.
+    and the conditional bias moments ``A``, ``B``.  Cells are shuffled once, by
+    pollster-cycle, and only then expanded over the grid, so its sums and
+    weights are taken where the cells already are.
     """
     multi = multi_state_cells(cells)
     ex = multi.select("pollster", "year", "z", "v", _sigma_grid(points))
@@ -278,6 +281,11 @@ def sigma_posterior(cells: DataFrame, points: int = SIGMA_GRID_POINTS) -> DataFr
     return grid.withColumn("w", F.col("_e") / F.sum("_e").over(grp)).drop("_e", "_lw")
 
 
+def _cumulative_weight() -> Column:
+    return F.sum("w").over(Window.partitionBy("pollster", "year").orderBy("g")
+                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def pollster_cycle_effects(cells: DataFrame, points: int = SIGMA_GRID_POINTS) -> DataFrame:
     """Mean bias and between-state spread of each multi-state pollster-cycle.
 
@@ -285,9 +293,7 @@ def pollster_cycle_effects(cells: DataFrame, points: int = SIGMA_GRID_POINTS) ->
     a size fixed by the parameter.
     """
     post = sigma_posterior(cells, points)
-    cum = F.sum("w").over(Window.partitionBy("pollster", "year").orderBy("g")
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    post = post.withColumn("_cum", cum)
+    post = post.withColumn("_cum", _cumulative_weight())
     ba = F.col("B") / F.col("A")
     agg = post.groupBy("pollster", "year").agg(
         F.max("n_states").cast("bigint").alias("n_states"),
@@ -300,6 +306,45 @@ def pollster_cycle_effects(cells: DataFrame, points: int = SIGMA_GRID_POINTS) ->
                       to_points("mu_mean").alias("mu_pts50"), "sigma_mean", "sigma_q50")
 
 
+@pandas_udf(T.ArrayType(T.DoubleType()))
+def _mixture_quantiles(weights: pd.Series, means: pd.Series, deviations: pd.Series) -> pd.Series:
+    """Quantiles of mixtures of normals at the five reported probabilities.
+
+    Each lies between the smallest and the largest quantile of the mixture's
+    parts; the interval is halved until it is far below what is reported.
+    """
+    if not len(weights):
+        return pd.Series([], dtype=object)
+    w, m, sd = [np.stack(x.to_numpy()) for x in (weights, means, deviations)]
+    found = []
+    for name, p in QUANTILE_PROBS.items():
+        parts = m + NORMAL_QUANTILES[name] * sd
+        low, high = parts.min(axis=1) - 1e-6, parts.max(axis=1) + 1e-6
+        for _ in range(40):
+            middle = (low + high) / 2
+            below = (w * normal_cdf_array((middle[:, None] - m) / sd)).sum(axis=1) < p
+            low, high = np.where(below, middle, low), np.where(below, high, middle)
+        found.append((low + high) / 2)
+    return pd.Series(list(np.stack(found, axis=1)))
+
+
+def pollster_cycle_quantiles(cells: DataFrame, points: int = SIGMA_GRID_POINTS) -> DataFrame:
+    """Five quantiles each of a pollster-cycle's bias (points) and spread (log-odds).
+
+    The bias is a mixture over the spread grid of normals, so its tails are
+    heavier than those of one normal when few units were polled.
+    """
+    post = sigma_posterior(cells, points).withColumn("_cum", _cumulative_weight())
+    spread = [F.min(F.when(F.col("_cum") >= p, F.col("s"))).alias(f"spread_{q}") for q, p in QUANTILE_PROBS.items()]
+    part = F.struct("w", (F.col("B") / F.col("A")).alias("m"), F.sqrt(F.lit(1.0) / F.col("A")).alias("sd"))
+    mixed = post.groupBy("pollster", "year").agg(
+        F.max("n_states").cast("bigint").alias("n_states"), F.collect_list(part).alias("_p"), *spread)
+    bias = mixed.withColumn("_b", _mixture_quantiles("_p.w", "_p.m", "_p.sd"))
+    return bias.select("pollster", "year", "n_states",
+                       *[to_points(F.col("_b")[k]).alias(f"bias_{q}") for k, q in enumerate(QUANTILE_PROBS)],
+                       *[f"spread_{q}" for q in QUANTILE_PROBS])
+
+
 def cell_total_errors(cells: DataFrame, points: int = SIGMA_GRID_POINTS) -> DataFrame:
     """Partially pooled total error of each multi-state pollster-cycle cell.
 

@@ -557,34 +557,3 @@ def residual_bin_masses(compared: DataFrame, bins: int = 100) -> DataFrame:
     return ex.groupBy("year", "bin").agg(F.sum(mass).alias("mass")).select(
         "year", F.col("bin").cast("int").alias("bin"), (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
         (F.lit(lo) + F.col("bin") * F.lit(w)).alias("upper"), "mass")
-
-
-def error_correlation_factors(state_errors: DataFrame, scales: DataFrame, shrink: float = 0.1) -> DataFrame:
-    """Per-unit scale and standardised error loadings across cycles.
-
-    ``loading[i, t] = (x_it - mean_i) / sqrt(sum_t (x_it - mean_i)^2)`` of
-    the unit-cycle mean errors, so the Pearson correlation of units i and j
-    is ``sum_t loading[i,t]*loading[j,t]``; it is shrunk toward the identity
-    by ``shrink`` (six cycles cannot identify every pairwise correlation).
-    The unit-by-unit matrix has rank at most the number of cycles, so it
-    is kept in this factor form rather than as all pairs of units.
-    """
-    x = state_errors.select("state", "year", F.col("mean").alias("_x"))
-    mom = x.groupBy("state").agg(F.avg("_x").alias("_mu"))
-    dev = x.join(mom, "state").withColumn("_d", F.col("_x") - F.col("_mu"))
-    ss = dev.groupBy("state").agg(F.sum(F.col("_d") * F.col("_d")).alias("_ss"))
-    out = dev.join(ss, "state").join(scales, "state", "left")
-    return out.select("state", "year", "scale",
-                      F.when(F.col("_ss") > 0, F.col("_d") / F.sqrt("_ss")).alias("loading"),
-                      F.lit(float(shrink)).alias("shrink"))
-
-
-def unit_pair_correlation(factors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Correlation of the requested (state_a, state_b) pairs from the loadings."""
-    a = factors.select(F.col("state").alias("state_a"), "year", F.col("loading").alias("_la"), "shrink")
-    b = factors.select(F.col("state").alias("state_b"), "year", F.col("loading").alias("_lb"))
-    j = pairs.join(a, "state_a").join(b, ["state_b", "year"])
-    agg = j.groupBy("state_a", "state_b").agg(F.sum(F.col("_la") * F.col("_lb")).alias("_r"),
-                                              F.max("shrink").alias("_s"))
-    r = F.when(F.col("state_a") == F.col("state_b"), F.lit(1.0)).otherwise((F.lit(1.0) - F.col("_s")) * F.col("_r"))
-    return agg.select("state_a", "state_b", r.alias("correlation"))

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pollwise.operators import cells as cells_ops
-from pollwise.operators import cleaning, counts, draws, effects, keys
+from pollwise.operators import cleaning, correlation, counts, draws, effects, keys
 from pollwise.sources import tables
 
 # Election cycles covered by the panel.
@@ -113,7 +113,16 @@ class Inputs:
     def cell_total_errors(self) -> DataFrame:
         return effects.cell_total_errors(self.cells)
 
+    @cached_property
+    def loadings(self) -> DataFrame:
+        scales = effects.state_error_scale(self.cells, self.grid, self.sigma_zeta)
+        return correlation.error_loadings(self.state_errors, scales)
+
     # draws --------------------------------------------------------------
+    @cached_property
+    def labelled_draws(self) -> DataFrame:
+        return draws.labelled_state_draws(self.fit_draws, self.state_map, FIRST_YEAR, STEP)
+
     @cached_property
     def state_draws(self) -> DataFrame:
         return draws.state_draws_long(self.fit_draws, self.state_map, FIRST_YEAR, STEP)

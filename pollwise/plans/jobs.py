@@ -15,8 +15,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwise.functions.columns import inv_logit
 from pollwise.operators import cells as cells_ops
-from pollwise.operators import cleaning, counts, effects, hierarchy, keys, stats
+from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys, stats
 from pollwise.plans import runs
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, STEP, VOTE_ORDER_YEAR
 from pollwise.session import path_exists, read_marker, write_marker
@@ -162,3 +163,40 @@ def pollster_bias_by_election_job(spark: SparkSession, root: str, out: str | Non
         "pollster", "year", "label", "n_states", "bias", "spread", "bias_fit", "spread_fit")
 
 
+def corrected_poll_averages_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Poll averages corrected by the error forecast from earlier elections.
+
+    Writes the validated polls, the forecasts and the report: per backtest
+    cutoff and polled unit, the pooled two-party share before and after the
+    correction beside the result, in percentage points.
+    """
+    base = out.rstrip("/") if out else runs.new_dir(spark, "corrected_poll_averages")
+    state_map = tables.read_state_map(spark, root)
+    polls = tables.load_polls(spark, tables.table_path(root, "polls"))
+    tables.write_validated(cleaning.classify_polls(polls, state_map), base + "/validated_polls")
+    clean = tables.read_validated(spark, base + "/validated_polls", "clean")
+    forecasts = tables.write_and_reload(spark, runs.rolling_backtest(spark, root), base + "/forecasts")
+
+    by = ["cutoff", "state"]
+    pooled = (counts.poll_counts(clean).where(F.col("year").isin(BACKTEST_CUTOFFS))
+              .groupBy(F.col("year").alias("cutoff"), "state")
+              .agg(F.count("*").alias("n_polls"), F.sum("y").alias("_y"), F.sum("n").alias("_n")).where("_n > 0"))
+    results = counts.two_party_share(tables.read_vote_returns(spark, root), state_map).select(
+        F.col("year").alias("cutoff"), "state", F.col("dem_pct_2p").alias("result_pct"))
+    observed = F.log((F.col("_y") + 0.5) / (F.col("_n") - F.col("_y") + 0.5))
+    raw, corrected = 100 * inv_logit(observed), 100 * inv_logit(observed - F.col("forecast"))
+    report = (pooled.join(forecasts.select(*by, F.col("mean").alias("forecast")), by)
+              .join(results, by, "left")
+              .select(*by, "n_polls", "forecast", raw.alias("raw_pct"), corrected.alias("corrected_pct"), "result_pct")
+              .select("*", (F.col("raw_pct") - F.col("result_pct")).alias("raw_error"),
+                      (F.col("corrected_pct") - F.col("result_pct")).alias("corrected_error")))
+    return tables.write_and_reload(spark, report, base + "/corrected_averages")
+
+
+def pollster_draw_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Labelled quantiles of bias and spread from the pollster model's draws, written
+    as a report table."""
+    base = out.rstrip("/") if out else runs.new_dir(spark, "pollster_draw_report")
+    sampled, index = [spark.read.parquet(tables.table_path(root, name))
+                     for name in ("pollster_fit_draws", "pollster_fit_index")]
+    return tables.write_and_reload(spark, draws.pollster_draw_quantiles(sampled, index), base)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from pollwise.operators import cells as cells_ops
 from pollwise.functions.columns import to_points
-from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys, stats
-from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, STEP, Inputs
+from pollwise.operators import cleaning, correlation, counts, draws, effects, hierarchy, keys, stats
+from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, N_CYCLES, STEP, Inputs
 from pollwise.session import work_path
 from pollwise.sources import schemas, store, tables
 from pollwise.streaming import feeds
@@ -222,6 +222,11 @@ def pollster_cycle_effects(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).pollster_cycle_effects
 
 
+def pollster_cycle_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Five quantiles of each multi-state pollster-cycle's bias and spread."""
+    return effects.pollster_cycle_quantiles(Inputs(spark, root).cells)
+
+
 def cell_total_errors(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).cell_total_errors
 
@@ -314,11 +319,11 @@ def forecast_draws_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def draw_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return draws.draw_quantiles(Inputs(spark, root).state_draws)
+    return draws.draw_quantiles(Inputs(spark, root).labelled_draws)
 
 
 def approx_draw_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return draws.approx_draw_quantiles(Inputs(spark, root).state_draws)
+    return draws.approx_draw_quantiles(Inputs(spark, root).labelled_draws)
 
 
 def draw_scalar_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -435,10 +440,20 @@ def residual_bin_masses(spark: SparkSession, root: str, bins: int = 100) -> Data
 
 
 def state_error_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Per-unit error scale and standardised loadings giving unit-by-unit correlations."""
+    """Per-unit error scale and loadings, whose products are the units' correlations."""
+    return Inputs(spark, root).loadings
+
+
+def error_correlation_pairs(spark: SparkSession, root: str, states: list[str] | None = None) -> DataFrame:
+    """The correlation of poll errors for every pair of units, or of ``states``."""
+    inp = Inputs(spark, root)
+    return correlation.pair_correlations(inp.loadings, inp.state_map, states)
+
+
+def correlated_state_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-cycle errors where units with correlated errors inform each other."""
     inp = Inputs(spark, root)
-    scales = effects.state_error_scale(inp.cells, inp.grid, inp.sigma_zeta)
-    return hierarchy.error_correlation_factors(inp.state_errors, scales)
+    return correlation.correlated_state_errors(inp.cells, inp.grid, inp.loadings, inp.sigma_zeta, N_CYCLES)
 
 
 # ------------------------------------------------------------- the feed

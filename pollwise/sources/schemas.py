@@ -47,6 +47,8 @@ STATE_MAP = T.StructType([
     T.StructField("division", T.StringType()),
 ])
 
+STATE_MAP_COLUMNS = [f.name for f in STATE_MAP.fields]
+
 # Header names of the census region file, mapped to ours.
 STATE_MAP_HEADER_ALIASES = {
     "State Code": "state",
@@ -63,6 +65,8 @@ VOTE_RETURNS = T.StructType([
     T.StructField("total_votes", T.LongType()),
 ])
 
+VOTE_RETURNS_COLUMNS = [f.name for f in VOTE_RETURNS.fields]
+
 # Header names of the results file, mapped to ours.
 VOTE_RETURNS_HEADER_ALIASES = {
     "state_po": "state",

@@ -59,8 +59,7 @@ def rename_headers(df: DataFrame, aliases: dict[str, str]) -> DataFrame:
     Renaming is case-sensitive: ``State`` and ``state`` are different
     columns in raw files.
     """
-    present = {old: new for old, new in aliases.items() if old in df.columns}
-    return df.withColumnsRenamed(present) if present else df
+    return df.toDF(*[aliases.get(c, c) for c in df.columns])
 
 
 def conform(df: DataFrame, schema: T.StructType, required: list[str]) -> DataFrame:
@@ -81,32 +80,65 @@ def conform(df: DataFrame, schema: T.StructType, required: list[str]) -> DataFra
     return df.select(*cols)
 
 
-def read_poll_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw poll CSV files with a declared, all-text schema.
+def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header row, every field as the text it holds.
 
-    The header row is honoured, empty fields and ``NA`` read as null, and
-    raw-file header names are mapped to ours before the typed cast.
-    Nothing is inferred from the data.
+    Blanks and ``NA`` stay, quotes are doubled inside quoted fields.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = (spark.read.schema(text_schema)
-           .option("header", True)
-           .option("nullValue", "NA")
-           .option("emptyValue", None)
-           .option("enforceSchema", False)
-           .csv(path))
-    renamed = rename_headers(raw, schemas.POLL_HEADER_ALIASES)
-    return conform(renamed, schemas.POLLS, schemas.POLLS_REQUIRED)
+    reader = spark.read.option("header", True).option("escape", '"')
+    text = T.StructType([T.StructField(c, T.StringType()) for c in reader.csv(path).columns])
+    return reader.schema(text).option("enforceSchema", False).csv(path)
+
+
+def _typed_csv(spark: SparkSession, path: str, aliases: dict[str, str], schema: T.StructType,
+               required: list[str], text_can_be_na: bool) -> DataFrame:
+    """Typed rows of a CSV file with raw-file headers; empty fields are null, and
+    ``NA`` is null except in text columns where it can be a value."""
+    raw = rename_headers(_read_text_csv(spark, path), aliases)
+    text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)} if text_can_be_na else set()
+    cleaned = raw.select(*[F.col(f"`{c}`") if c in text else F.nullif(F.col(f"`{c}`"), F.lit("NA")).alias(c)
+                           for c in raw.columns])
+    return conform(cleaned, schema, required)
+
+
+def read_poll_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw poll CSV files as typed rows; empty fields and ``NA`` are null."""
+    return _typed_csv(spark, path, schemas.POLL_HEADER_ALIASES, schemas.POLLS, schemas.POLLS_REQUIRED, False)
+
+
+def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An election-results CSV file as typed rows; a unit's code may be ``NA``."""
+    return _typed_csv(spark, path, schemas.VOTE_RETURNS_HEADER_ALIASES, schemas.VOTE_RETURNS,
+                      schemas.VOTE_RETURNS_COLUMNS, True)
+
+
+def read_regions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A regions CSV file as typed rows; a unit's code may be ``NA``."""
+    return _typed_csv(spark, path, schemas.STATE_MAP_HEADER_ALIASES, schemas.STATE_MAP,
+                      schemas.STATE_MAP_COLUMNS, True)
+
+
+def load_results_and_regions(spark: SparkSession, results: str, regions: str, out: str) -> DataFrame:
+    """Read both CSV files, write them under ``out`` as the typed tables
+    ``vote_returns`` and ``state_map``, and return the results with their regions."""
+    returns = write_and_reload(spark, read_results_csv(spark, results), table_path(out, "vote_returns"))
+    units = write_and_reload(spark, read_regions_csv(spark, regions), table_path(out, "state_map"))
+    return returns.join(units, "state", "left").select(
+        "year", "state", "state_name", "region", "division", "dem_votes", "rep_votes", "total_votes")
 
 
 def load_polls(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
-    """Typed poll rows from raw files: every row kept, nothing filtered."""
+    """Typed poll rows from raw files: every row kept, nothing filtered.
+
+    Parquet files are read with the declared type of each column they name.
+    """
     if fmt == "csv":
         return read_poll_csv(spark, source)
-    raw = spark.read.parquet(source)
-    renamed = rename_headers(raw, schemas.POLL_HEADER_ALIASES)
-    return conform(renamed, schemas.POLLS, schemas.POLLS_REQUIRED)
+    declared = {f.name: f.dataType for f in schemas.POLLS.fields}
+    names = {c: schemas.POLL_HEADER_ALIASES.get(c, c) for c in spark.read.parquet(source).columns}
+    schema = T.StructType([T.StructField(c, declared[name]) for c, name in names.items() if name in declared])
+    return conform(rename_headers(_read_declared(spark, source, schema), schemas.POLL_HEADER_ALIASES),
+                   schemas.POLLS, schemas.POLLS_REQUIRED)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -179,3 +179,37 @@ def test_convergence_of_two_chains(spark):
     row = draws.draw_convergence(df).first()
     assert (row.variable, row.n_draws, row.n_chains) == ("sigma", 8, 2)
     assert row.rhat == pytest.approx(1.513825, abs=1e-6)
+
+
+def test_flat_draws_split_into_unit_and_cycle(spark):
+    units = spark.createDataFrame([("B",), ("A",)], "state string")
+    flat = spark.createDataFrame([(1, 3, 0.1, 0.2, None, 9.0), (2, 1, 0.4, 0.5, 0.6, 9.0)],
+                                 "chain int, iteration int, mu_1 double, mu_2 double, mu_3 double, mu_scale double")
+    got = sorted(tuple(r) for r in draws.flat_draws_long(flat, units).collect())
+    assert got == [(1, 3, 3, "A", 2000, 0.1), (1, 3, 3, "B", 2000, 0.2),
+                   (2, 1, 4, "A", 2000, 0.4), (2, 1, 4, "A", 2004, 0.6), (2, 1, 4, "B", 2000, 0.5)]
+
+
+def test_pollster_draws_pool_equal_labels(spark):
+    index = spark.createDataFrame([(1, "P", 2020), (2, "P", 2020), (3, "Q", 2016)], "p long, pollster string, year int")
+    sampled = spark.createDataFrame(
+        [(1, 0.0, 8.0), (1, None, 1.0), (2, 2.0, 4.0), (2, None, 2.0), (3, None, None), (9, 1.0, 1.0)],
+        "p long, mu_zeta double, sigma_zeta double")
+    got = {r.pollster: r for r in draws.pollster_draw_quantiles(sampled, index).collect()}
+    assert set(got) == {"P", "Q"} and got["P"].n_draws == 4 and got["Q"].n_draws == 1
+    assert got["P"].bias_q50 == pytest.approx(19.039854, abs=1e-6)
+    assert [got["P"][f"spread_{q}"] for q in ("q10", "q25", "q50", "q75", "q90")] == pytest.approx([1.3, 1.75, 3, 5, 6.8])
+    assert got["Q"].bias_q50 is None and got["Q"].spread_q90 is None
+
+
+def test_pollster_cycle_quantiles_invert_the_mixture(spark):
+    rows = [("P", 2020, s, z, 0.002) for s, z in zip("ABC", (0.3, -0.2, 0.05))] + [("Q", 2020, "A", 0.1, 0.002)]
+    df = spark.createDataFrame(rows, "pollster string, year int, state string, z double, v double")
+    post = effects.sigma_posterior(df).toPandas().sort_values("g")
+    got = effects.pollster_cycle_quantiles(df).collect()
+    assert [(r.pollster, r.n_states) for r in got] == [("P", 3)]
+    for q, p in (("q10", 0.1), ("q25", 0.25), ("q50", 0.5), ("q75", 0.75), ("q90", 0.9)):
+        x = math.log(1 / (1 / (got[0][f"bias_{q}"] / 100 + 0.5) - 1))
+        below = [0.5 * (1 + math.erf((x - b / a) * math.sqrt(a / 2))) for a, b in zip(post.A, post.B)]
+        assert float(np.dot(post.w, below)) == pytest.approx(p, abs=1e-6)
+        assert got[0][f"spread_{q}"] == post.s[post.w.cumsum() >= p].min()

@@ -1,5 +1,6 @@
 """Raw poll files: CSV with raw-file headers reads back to the typed table."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root
@@ -30,3 +31,17 @@ def test_parquet_with_raw_headers_is_renamed(spark, tmp_path):
     loaded = tables.load_polls(spark, path)
     assert loaded.columns == schemas.POLL_COLUMNS
     assert loaded.exceptAll(polls).count() == 0 and polls.exceptAll(loaded).count() == 0
+
+
+def test_results_and_regions_from_csv(spark, tmp_path):
+    """Made-up files: a unit coded NA, quoted names, shuffled columns, missing counts."""
+    results, regions = tmp_path / "results.csv", tmp_path / "regions.csv"
+    results.write_text("rep,year,state_po,total_votes,dem\n5,2020,NA,12,7\nNA,2016,B,,3\n1,2016,C,2,1\n")
+    regions.write_text('Region,State,State Code,Division\nWest," Élan, ""Old"" ",NA,One\nEast,Bee,B,Two\n')
+    got = tables.load_results_and_regions(spark, str(results), str(regions), str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (2016, "B", "Bee", "East", "Two", 3, None, None), (2016, "C", None, None, None, 1, 1, 2),
+        (2020, "NA", ' Élan, "Old" ', "West", "One", 7, 5, 12)]
+    regions.write_text("Region,State,Division\nWest,Bee,One\n")
+    with pytest.raises(ValueError, match="state"):
+        tables.read_regions_csv(spark, str(regions))
