@@ -78,21 +78,6 @@ def cycle_number(year: Column | str, first_year: int = 2000, step: int = 4) -> C
     return ((col(year) - F.lit(first_year)) / F.lit(step)).cast("int") + F.lit(1)
 
 
-def cycle_year(t: Column | str, first_year: int = 2000, step: int = 4) -> Column:
-    return (F.lit(first_year) + (col(t) - F.lit(1)) * F.lit(step)).cast("int")
-
-
 def trimmed(c: Column | str) -> Column:
     """Text with leading and trailing white space removed; inner text kept."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
-
-
-def digits_part(name: Column | str, n: int) -> Column:
-    """The n-th (1-based) underscore-separated part of a name that is all digits.
-
-    ``mu_matrix_12_3`` gives 12 for n=1 and 3 for n=2; ``log_density``
-    gives null.
-    """
-    parts = F.split(col(name), "_")
-    numeric = F.filter(parts, lambda p: p.rlike("^[0-9]+$"))
-    return F.try_element_at(numeric, F.lit(n)).try_cast("int")

@@ -119,13 +119,6 @@ def _t_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf(T.DoubleType())
-def _t_q_udf(prob: pd.Series, dof: pd.Series) -> pd.Series:
-    out = [t_quantile(float(a), float(b)) if pd.notna(a) and pd.notna(b) else np.nan
-           for a, b in zip(prob, dof)]
-    return pd.Series(out, dtype="float64")
-
-
 def _nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
@@ -133,7 +126,3 @@ def _nan_to_null(c: Column) -> Column:
 def t_two_sided_p_col(t: Column, dof: Column) -> Column:
     """Two-sided Student t p-value as a column; null where undefined."""
     return _nan_to_null(_t_p_udf(t.cast("double"), dof.cast("double")))
-
-
-def t_quantile_col(prob: float, dof: Column) -> Column:
-    return _nan_to_null(_t_q_udf(F.lit(float(prob)), dof.cast("double")))

@@ -90,15 +90,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a commit marker) through Hadoop's API."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hadoop_path, True)
+    """Write a small text file (a commit marker) through Hadoop's API.
+
+    The file is renamed into place, so readers see the old text or the new.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    target, staged = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    files = target.getFileSystem(conf)
+    out = files.create(staged, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(files.getUri(), conf).rename(staged, target, options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -1,66 +1,100 @@
-"""A keyed table of poll versions, merged batch by batch.
-
-Arriving poll rows are appended to a log partitioned by batch id; the
-current table is, per ``poll_id``, the logged row with the greatest
-``loaded_at`` (merge on read).  Writing a batch replaces exactly its own
-``batch=<id>`` folder, so delivering a batch twice leaves the table
-unchanged, and a job restarted after a stop simply rewrites the batch it
-was in.  Because the current row is chosen by ``loaded_at`` and not by
-arrival, batch boundaries and batch order do not change the result.
-
-``compact`` folds the log into one snapshot (the current rows) so reads
-stay cheap when many small batches have arrived.
+"""Keyed tables that are merged batch by batch.
+
+A table is a folder of parts and a small state file that lists the parts in
+use and the batches they hold.  A batch is written as a part of its own and
+counts from the moment the state file is replaced, so a job that dies before
+leaves the table as it was, and a batch that arrives again is skipped.  The
+current row of a key is the newest one over all parts: batch boundaries and
+batch order do not change the result.
+
+When many parts have gathered, they are folded into one that holds the
+current rows only.  Folders of folded parts stay, since frames that read them
+may still be in use; whatever the state file does not list can be deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollwise.operators.cleaning import latest_versions
-from pollwise.session import path_exists
-from pollwise.sources.schemas import POLL_COLUMNS, POLLS
-
-BATCH_COLUMN = "batch"
-
-
-def merge_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
-    """Merge one batch of poll rows into the table at ``table_path``.
-
-    Within the batch only the latest version of each poll is kept; the
-    batch's folder is then replaced as a whole.
-    """
-    rows = latest_versions(batch.select(*POLL_COLUMNS))
-    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
-
-
-def read_log(spark: SparkSession, table_path: str) -> DataFrame:
-    """Every logged row with its batch id."""
-    schema = T.StructType(list(POLLS.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(schema).parquet(table_path)
-
-
-def current_polls(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per ``poll_id``: its version with the greatest ``loaded_at``."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], POLLS)
-    return latest_versions(read_log(spark, table_path).select(*POLL_COLUMNS)).select(*POLL_COLUMNS)
-
-
-def compact(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Write the current rows to ``snapshot_path`` and return them read back."""
-    current_polls(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.schema(POLLS).parquet(snapshot_path).select(*POLL_COLUMNS)
-
-
-def logged_batches(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids already merged (a small list of folder names)."""
-    if not path_exists(spark, table_path):
-        return []
-    return sorted(r[0] for r in read_log(spark, table_path).select(BATCH_COLUMN).distinct().collect())
-
-
-def row_fingerprint(df: DataFrame) -> DataFrame:
-    """A hash of every column, for comparing whole tables cheaply."""
-    return df.select(F.xxhash64(*[F.col(c) for c in POLL_COLUMNS]).alias("_h"))
+from pollwise.session import read_marker, write_marker
+from pollwise.sources.schemas import POLLS
+
+#: Parts that readers merge before the next batch folds them into one.
+MOST_PARTS = 16
+
+
+class KeyedTable:
+    """The table in folder ``path``: per ``keys`` the row with the greatest ``newest``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], newest: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.keys, self.newest = keys, newest
+
+    def _state(self) -> dict:
+        """``parts`` in use; batches 0 to ``through`` and those in ``others`` are merged."""
+        saved = read_marker(self.spark, f"{self.path}/state.json")
+        return json.loads(saved) if saved else {"parts": [], "through": -1, "others": []}
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch was merged, so that a restarted job can go on after it."""
+        state = self._state()
+        return 0 <= batch_id <= state["through"] or batch_id in state["others"]
+
+    def merge(self, rows: DataFrame, batch_id: int) -> bool:
+        """Merge a batch of rows; False if it was merged before."""
+        if self.has(batch_id):
+            return False
+        state = self._state()
+        parts = [*state["parts"], self._write(self._newest(rows.select(*self.schema.names)))]
+        if len(parts) > MOST_PARTS:
+            parts = [self._write(self._newest(self._read(parts)))]
+        through, others = state["through"], {*state["others"], batch_id}
+        while through + 1 in others:
+            through += 1
+            others.remove(through)
+        write_marker(self.spark, f"{self.path}/state.json",
+                     json.dumps({"parts": parts, "through": through, "others": sorted(others)}))
+        return True
+
+    def versions(self) -> DataFrame:
+        """Every row in use: the current ones and some that newer ones replace."""
+        return self._read(self._state()["parts"])
+
+    def current(self) -> DataFrame:
+        """One row per key."""
+        return self._newest(self.versions())
+
+    def current_among(self, wanted: DataFrame, columns: list[str]) -> DataFrame:
+        """The current rows whose ``columns`` are in ``wanted``.
+
+        Only keys with a row there, current or not, are merged, so a few of
+        them do not shuffle the whole table.
+        """
+        rows = self.versions()
+        keys = rows.join(wanted, columns, "left_semi").select(*self.keys).distinct()
+        return self._newest(rows.join(keys, self.keys, "left_semi")).join(
+            wanted, columns, "left_semi").select(*self.schema.names)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*self.keys).orderBy(F.col(self.newest).desc())
+        return rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+    def _write(self, rows: DataFrame) -> str:
+        part = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path}/parts/{part}")
+        return part
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/parts/{p}" for p in parts])
+
+
+def poll_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The latest version of every poll, as it arrived."""
+    return KeyedTable(spark, path, POLLS, ["poll_id"], "loaded_at")

@@ -1,11 +1,10 @@
 """The poll feed as Structured Streaming queries.
 
 Polls are read as a stream of files in arrival order.  Each query uses
-``foreachBatch`` with writes that are idempotent per batch id: a batch's
-output replaces its own ``batch=<id>`` folder, so the at-least-once replay
-of the last batch after a restart (from the query's checkpoint) never
-double counts.  No watermark is set, so no row is dropped for lateness;
-state that spans batches is kept in the written tables and merged on read
+``foreachBatch`` with writes that are idempotent per batch id, so the
+at-least-once replay of the last batch after a restart (from the query's
+checkpoint) never double counts.  No watermark is set, so no row is dropped for lateness;
+state that spans batches is kept in written tables and merged by key
 (exact distinct counts need every key, which a sketch would not give).
 
 The ``run_*`` functions drive a query to completion over everything that
@@ -16,12 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pollwise.functions.columns import trimmed
 from pollwise.operators import cells as cells_ops
 from pollwise.operators import cleaning, counts
 from pollwise.session import is_folder
-from pollwise.sources import tables, versions
+from pollwise.sources import versions
 from pollwise.sources.schemas import POLLS
 
 
@@ -58,41 +58,58 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 # ------------------------------------------------------- clean and cells
 
-def run_poll_versions(spark: SparkSession, source: str, base: str,
-                      files_per_trigger: int | None = None) -> str:
-    """Merge every arriving poll version into the keyed version log."""
-    log = f"{base}/versions"
-    _drain(poll_stream(spark, source, files_per_trigger),
-           lambda df, bid: versions.merge_batch(df, log, bid), f"{base}/_checkpoint_versions")
-    return log
+CHECKED = T.StructType([*POLLS.fields, T.StructField("reason", T.StringType())])
+CELLS = T.StructType().add("pollster", "string").add("year", "integer").add("state", "string").add(
+    "n_polls", "long").add("y", "long").add("n", "long").add("outcome", "double").add("z", "double").add(
+    "v", "double").add("batch", "long")
+
+
+def checked_polls(spark: SparkSession, base: str) -> versions.KeyedTable:
+    """The latest version of every poll with the rule it breaks, if any."""
+    return versions.KeyedTable(spark, f"{base}/polls", CHECKED, ["poll_id"], "loaded_at")
 
 
 def run_clean_polls(spark: SparkSession, source: str, state_map: DataFrame, base: str,
                     files_per_trigger: int | None = None) -> DataFrame:
-    """Current clean polls and quarantine, kept as versions arrive.
+    """Current clean polls, kept as versions arrive.
 
-    A later version replaces an earlier one even if the earlier was
-    emitted or quarantined: both tables are views of the latest version
-    of each poll, materialised as snapshots beside the log.
+    Each batch is validated as it arrives and merged by ``poll_id``.  A later
+    version replaces an earlier one whether either is clean or not, so the
+    clean polls and the quarantine are the two parts of one table.
     """
-    log = run_poll_versions(spark, source, base, files_per_trigger)
-    classified = cleaning.classify_polls(versions.read_log(spark, log).drop("batch"), state_map)
-    tables.write_validated(classified, f"{base}/validated")
-    return tables.read_validated(spark, f"{base}/validated", "clean")
+    polls = checked_polls(spark, base)
+    _drain(poll_stream(spark, source, files_per_trigger),
+           lambda df, bid: polls.merge(cleaning.classify_polls(df, state_map), bid), f"{base}/_checkpoint")
+    return cleaning.clean_from_classified(polls.current())
 
 
 def run_cell_errors(spark: SparkSession, source: str, state_map: DataFrame, base: str,
                     files_per_trigger: int | None = None) -> DataFrame:
     """Cell counts and errors from the current clean versions.
 
-    A correction replaces its poll's earlier version in the version log,
-    so its counts leave the old cell and join the new one when the cells
-    are recomputed from current versions.
+    A batch touches the cells of its polls and those that the polls were in
+    before; only these are computed again.  The list of touched cells is
+    written before the polls are merged, so a restart in between misses none.
     """
-    clean = run_clean_polls(spark, source, state_map, base, files_per_trigger)
-    cells = cells_ops.cell_errors(counts.poll_counts(clean))
-    cells.write.mode("overwrite").parquet(f"{base}/cell_errors")
-    return spark.read.parquet(f"{base}/cell_errors")
+    keys = cells_ops.CELL_KEYS
+    polls = checked_polls(spark, base)
+    table = versions.KeyedTable(spark, f"{base}/cells", CELLS, keys, "batch")
+
+    def handle(df: DataFrame, bid: int) -> None:
+        listed = f"{base}/touched/{int(bid)}"
+        if not polls.has(bid):
+            arrived = cleaning.classify_polls(df, state_map)
+            before = polls.current_among(arrived.select("poll_id"), ["poll_id"])
+            arrived.select(*keys).union(before.select(*keys)).dropna().distinct().write.mode("overwrite").parquet(listed)
+            polls.merge(arrived, bid)
+        touched = spark.read.parquet(listed)
+        clean = cleaning.clean_from_classified(polls.current_among(touched, keys))
+        cells = cells_ops.cell_errors(counts.poll_counts(clean))
+        # A touched cell that has no polls any more stays as a row without counts.
+        table.merge(touched.join(cells, keys, "left").withColumn("batch", F.lit(int(bid)).cast("long")), bid)
+
+    _drain(poll_stream(spark, source, files_per_trigger), handle, f"{base}/_checkpoint")
+    return table.current().where("n_polls IS NOT NULL").drop("batch")
 
 
 # ------------------------------------------------------------ monitoring

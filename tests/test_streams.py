@@ -7,7 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from compare import data_root
-from pollwise.operators import cleaning
+from pollwise.operators import cells, cleaning, counts
 from pollwise.sources import tables
 from pollwise.streaming import feeds
 
@@ -46,6 +46,31 @@ def test_clean_stream_matches_batch_after_each_arrival(spark, tmp_path):
     assert _same(second, cleaning.clean_polls(polls, state_map))
 
 
+def test_cell_stream_matches_batch_after_each_arrival(spark, tmp_path):
+    """Made-up polls: one moves to another state and back out, one is withdrawn by a bad version."""
+    state_map = spark.createDataFrame([("A", "a", "r", "d"), ("B", "b", "r", "d")],
+                                      "state string, state_name string, region string, division string")
+    day = "date'2020-11-03'"
+
+    def rows(*given):
+        return spark.createDataFrame(given, "poll_id long, state string, dem_pct double, hour int").selectExpr(
+            "poll_id", "'P' pollster", "state", "2020 year", f"{day} election_date", f"{day} start_date", f"{day} end_date",
+            "dem_pct", "45D rep_pct", "800L respondents", "50D final_dem_pct",
+            "timestamp'2020-10-01 00:00:00' + make_interval(0, 0, 0, 0, hour) loaded_at")
+
+    arrivals = [rows((1, "A", 50.0, 1), (2, "A", 48.0, 1), (3, "B", 47.0, 5)),
+                rows((1, "B", 50.0, 2), (3, "B", 30.0, 4)),
+                rows((2, "A", 99.0, 3), (1, "B", 51.0, 3))]
+    source, base, seen = tmp_path / "feed", str(tmp_path / "out"), None
+    source.mkdir()
+    for number, polls in enumerate(arrivals):
+        _deliver(polls, str(source), f"b{number}", str(tmp_path))
+        seen = polls if seen is None else seen.unionByName(polls)
+        got = feeds.run_cell_errors(spark, str(source), state_map, base)
+        expected = cells.cell_errors(counts.poll_counts(cleaning.clean_polls(seen, state_map)))
+        assert _same(got, expected) and got.count() == (2, 2, 1)[number]
+
+
 def test_daily_arrivals_restart_does_not_double_count(spark, tmp_path):
     root = data_root("sf0.001")
     polls = tables.read_polls(spark, root)
