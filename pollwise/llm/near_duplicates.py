@@ -30,6 +30,8 @@ SKETCH_BITS = 1024
 SKETCH_MARGIN = 0.1
 #: Documents of a group that one task compares with as many others.
 BLOCK = 512
+#: Sets that more than one in so many documents share are joined by broadcast.
+HOT_SETS = 1000
 
 _SAMPLE = np.random.default_rng(85).integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -171,9 +173,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     signed = spark.read.parquet(f"{folder}/signatures")
 
     # Equal sets count once from here on, by their smallest document.
-    first = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    signed.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left").select(
-        "doc_id", "n_shingles", "first_id").write.parquet(f"{folder}/copies")
+    rows = signed.select("doc_id", "n_shingles", "set_key")
+    filled = rows.where("n_shingles > 0")
+    filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    # Fewer than HOT_SETS sets can have more than that part of all documents
+    # each, so they are sent to the documents instead of gathering them.
+    hot = F.broadcast(first.where(F.col("n") > rows.count() / HOT_SETS).select("set_key", "first_id"))
+    others = filled.join(hot.select("set_key"), "set_key", "left_anti").join(first.drop("n"), "set_key")
+    (filled.join(hot, "set_key").unionByName(others)
+     .unionByName(rows.where("n_shingles = 0").withColumn("first_id", F.lit(None).cast("long")))
+     .select("doc_id", "n_shingles", "first_id").write.parquet(f"{folder}/copies"))
     copies = spark.read.parquet(f"{folder}/copies")
 
     unique = signed.join(copies.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
