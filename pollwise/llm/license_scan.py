@@ -1,8 +1,8 @@
 """License notices in documents: MinHash retrieval, exact containment.
 
 Overlapping windows a little longer than a notice are hashed in bands, and a
-window that shares a band with a notice is compared with it exactly.  All of
-it is built-in column functions.
+window that shares a band with a notice is compared with it exactly, together
+with the words around it.  All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -61,8 +61,8 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, thresho
     """The notices in each text: ``doc_id``, ``license``, ``containment`` and ``word``.
 
     ``containment`` is the largest share of a notice's distinct 5-word shingles
-    in one window, at least ``threshold``, and ``word`` the first such window's
-    first word, from 0.  Texts without notices, empty and null texts give no
+    in one window and the half notice before and after it, at least
+    ``threshold``, and ``word`` the first such window's first word, from 0.  Texts without notices, empty and null texts give no
     row.  ``notices`` are a bounded list of texts of five words or more.
     """
     spark = docs.sparkSession
@@ -84,9 +84,13 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, thresho
     around = lambda i: F.sequence(F.greatest(F.lit(0), F.ceil((i - length + 1) / F.col("step")).cast("int")),
                                   F.floor(i / F.col("step")).cast("int"))
     windows = (sized.select("*", F.explode(F.array_distinct(F.flatten(F.transform("hits", around)))).alias("number"))
-               .select("doc_id", "size", (F.col("number") * F.col("step")).alias("word"),
-                       F.slice("hashes", F.col("number") * F.col("step") + 1, length).alias("window")))
-    keyed = windows.select("*", F.explode(band_keys(F.col("window"))).alias("band"))
+               .select("hashes", "size", "doc_id", "step", (F.col("number") * F.col("step")).alias("word")))
+    # A window's edge can cut a notice with inserted words, so one more step on
+    # both sides is compared.
+    before = F.least("word", "step")
+    keyed = windows.select(
+        "doc_id", "size", "word", F.slice("hashes", F.col("word") - before + 1, before + length + F.col("step")).alias("window"),
+        F.explode(band_keys(F.slice("hashes", F.col("word") + 1, length))).alias("band"))
     bands = known.select("license", "notice", F.size("notice").alias("size"), F.explode(band_keys(F.col("notice"))).alias("band"))
     wanted = F.array_distinct("notice")
     share = F.size(F.array_intersect(wanted, "window")) / F.size(wanted)

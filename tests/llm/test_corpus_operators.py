@@ -188,6 +188,14 @@ def test_license_notices_are_found(docs, rows, spark, empty):
     assert license_scan.find_notices(empty).count() == 0
 
 
+def test_edited_notice_is_found_at_every_place(spark):
+    grant = license_scan.NOTICES["MIT-text"].replace("documentation files,", 'documentation files (the "Software"),')
+    texts = [(n, " ".join([f"w{i}" for i in range(n)] + [grant] + [f"v{i}" for i in range(40)])) for n in range(30)]
+    found = license_scan.find_notices(spark.createDataFrame(texts, "doc_id long, text string"),
+                                      {"MIT-text": license_scan.NOTICES["MIT-text"]}).collect()
+    assert {r["doc_id"]: r["containment"] for r in found} == {n: 19 / 23 for n, _ in texts}
+
+
 def test_checksum_column_is_unsigned(spark):
     value = spark.sql("select crc32(binary('abc')) as c").first()["c"]
     assert value == zlib.crc32(b"abc")
