@@ -12,19 +12,41 @@ from pyspark.sql import functions as F
 
 from pollwise.sources.tables import table_path
 
-#: Common license notices, by identifier.
+#: Common license notices, by identifier.  Those of the GNU licenses differ in a
+#: few words only, so of these the part that names license and version stands
+#: here: less than 4/5 of it is in the notice of any other.
 NOTICES = {
+    "AGPL-3.0": "terms of the GNU Affero General Public License as published by the Free Software Foundation, either "
+                "version 3 of the License, or",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "GPL-2.0": "terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of "
+               "the License, or",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0-text": "terms of the GNU General Public License as published by the Free Software Foundation, either version 3 "
+                    "of the License, or",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.0": "terms of the GNU Library General Public License as published by the Free Software Foundation; either "
+                "version 2 of the License, or",
+    "LGPL-2.1": "terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+                "version 2.1 of the License, or",
+    "LGPL-3.0": "terms of the GNU Lesser General Public License as published by the Free Software Foundation, either "
+                "version 3 of the License, or",
     "MIT": "Released under the MIT License.",
+    "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                 "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+                 "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+                 "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+                 "following conditions:",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files, to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 SHINGLE = 5
 #: A window holds 3/2 of a notice's shingles.  With 4/5 of the notice in it the
@@ -71,15 +93,18 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, thresho
     known = spark.createDataFrame(rows, "license string, notice array<long>")
     if any(not r["notice"] for r in rows):
         raise ValueError(f"a notice needs {SHINGLE} words")
-    every = F.array(*[F.lit(h) for h in sorted({h for r in rows for h in r["notice"]})])
-    sizes = F.array(*[F.lit(n) for n in sorted({len(r["notice"]) for r in rows})])
+    listing = lambda hashes: F.array(*[F.lit(h) for h in sorted(hashes)])
+    every = listing({h for r in rows for h in r["notice"]})
+    sizes = F.array(*[F.struct(F.lit(n).alias("size"), listing({h for r in rows if len(r["notice"]) == n for h in r["notice"]})
+                               .alias("known")) for n in sorted({len(r["notice"]) for r in rows})])
 
-    # A window without any notice's shingle can't share a band with one, so
-    # only windows around such shingles are hashed.
+    # A window without a shingle of any notice of its size can't share a band
+    # with one, so only windows around such shingles are hashed.
     hashes = F.filter(F.array(shingle_hashes(word_hashes(F.col("text")))), lambda h: F.arrays_overlap(h, every))
-    hits = docs.select(F.col("doc_id").cast("long"), F.explode(hashes).alias("hashes")).select("*", F.filter(
-        F.transform("hashes", lambda h, i: F.when(F.array_contains(every, h), i)), lambda i: i.isNotNull()).alias("hits"))
-    sized = hits.select("*", F.explode(sizes).alias("size")).withColumn("step", F.ceil(F.col("size") / 2).cast("int"))
+    sized = (docs.select(F.col("doc_id").cast("long"), F.explode(hashes).alias("hashes")).select("*", F.inline(sizes))
+             .where(F.arrays_overlap("hashes", "known")).withColumn("step", F.ceil(F.col("size") / 2).cast("int"))
+             .withColumn("hits", F.filter(F.transform("hashes", lambda h, i: F.when(F.array_contains("known", h), i)),
+                                          lambda i: i.isNotNull())))
     length = F.col("size") + F.col("step")
     around = lambda i: F.sequence(F.greatest(F.lit(0), F.ceil((i - length + 1) / F.col("step")).cast("int")),
                                   F.floor(i / F.col("step")).cast("int"))

@@ -196,6 +196,26 @@ def test_edited_notice_is_found_at_every_place(spark):
     assert {r["doc_id"]: r["containment"] for r in found} == {n: 19 / 23 for n, _ in texts}
 
 
+def test_published_notices_name_their_license(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as published "
+           "by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n"
+           "# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY")
+    texts = {
+        "GPL-2.0": gnu.format("program", ";", "General Public License", ";", "2"),
+        "GPL-3.0-text": gnu.format("program", ":", "General Public License", ",", "3"),
+        "LGPL-2.0": gnu.format("library", ";", "Library General Public\n# License", ";", "2"),
+        "LGPL-2.1": gnu.format("library", ";", "Lesser General Public\n# License", ";", "2.1"),
+        "LGPL-3.0": gnu.format("program", ":", "Lesser General Public License", ",", "3"),
+        "AGPL-3.0": gnu.format("program", ":", "Affero General Public License", ",", "3"),
+        "ISC": "Copyright (c) A B\n\n" + license_scan.NOTICES["ISC"] + "\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify",
+        "MIT-grant MIT-text": "MIT License\n\n" + license_scan.NOTICES["MIT-grant"] + "\n\nThe above copyright notice",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in license_scan.find_notices(docs).collect()}
+    assert found == {(n, name) for n, names in enumerate(texts) for name in names.split()}
+
+
 def test_checksum_column_is_unsigned(spark):
     value = spark.sql("select crc32(binary('abc')) as c").first()["c"]
     assert value == zlib.crc32(b"abc")
