@@ -27,8 +27,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one of smallest id."""
-    first = near_duplicate_groups(docs).where("kept").select("doc_id")
+    """One document of each near-duplicate group, the one of smallest id.
+
+    Documents with 80% of their shingles in common are near duplicates.
+    """
+    first = near_duplicate_groups(docs, percent=80).where("kept").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
 
 

@@ -21,13 +21,11 @@ from pollwise.session import work_path
 from pollwise.sources.tables import table_path
 
 SHINGLE = 5
-#: Documents of similarity 0.85 share a band with probability
-#: 1 - (1 - 0.85 ** 8) ** 48, so one pair in four million is missed.
-BANDS, BAND_ROWS = 48, 8
-SAMPLES = BANDS * BAND_ROWS
+#: MinHash samples of a document, divided into bands.
+SAMPLES = 384
+#: The largest part of the pairs at the threshold that may share no band.
+MISSED = 1e-6
 SKETCH_BITS = 1024
-#: Five standard deviations of the sketch's estimate at 0.85.
-SKETCH_MARGIN = 0.1
 #: Documents of a group that one task compares with as many others.
 BLOCK = 512
 #: Sets that more than one in so many documents share are joined by broadcast.
@@ -59,11 +57,21 @@ def text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return hashes[first], np.searchsorted(text[first], np.arange(len(offsets)))
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    """One key per band of each row of MinHash samples."""
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(samples), 1))
-    for row in range(BAND_ROWS):
-        keys = mix(keys * np.uint64(31) + samples[:, row::BAND_ROWS])
+def band_rows(threshold: float) -> int:
+    """Samples per band: the most with which pairs at ``threshold`` are found.
+
+    At 0.85 these are 8, which miss one pair in four million, and at 0.8 they
+    are 6, which miss four in a billion.
+    """
+    return max((rows for rows in range(1, SAMPLES + 1)
+                if SAMPLES % rows == 0 and (1 - threshold ** rows) ** (SAMPLES // rows) <= MISSED), default=1)
+
+
+def band_keys(samples: np.ndarray, rows: int) -> np.ndarray:
+    """One key per band of ``rows`` samples, for each row of MinHash samples."""
+    keys = np.tile(np.arange(SAMPLES // rows, dtype=np.uint64), (len(samples), 1))
+    for row in range(rows):
+        keys = mix(keys * np.uint64(31) + samples[:, row::rows])
     return keys
 
 
@@ -77,13 +85,16 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 def most_flips(threshold: float) -> int:
     """The largest XOR population count that may still mean ``threshold``."""
-    similarity = threshold - SKETCH_MARGIN
+    # Five standard deviations of the sketch's estimate: 0.1 at 0.85.
+    similarity = threshold - 0.28 * np.sqrt(threshold * (1 - threshold))
     return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS)))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, threshold: float) -> DataFrame:
     """Per document: ``n_shingles``, ``set_key`` (equal for equal sets), ``bands``
-    and ``sketch``."""
+    for pairs at ``threshold``, and ``sketch``."""
+    band = band_rows(threshold)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in byte_slices(batch.column(1)):
@@ -98,8 +109,8 @@ def signatures(docs: DataFrame) -> DataFrame:
                         samples[full, k] = np.minimum.reduceat(hashes * _SAMPLE[k], at)
                     keys[full, 0] = np.add.reduceat(mix(hashes), at)
                     keys[full, 1] = np.add.reduceat(mix(~hashes), at)
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()),
-                                                 pa.array(band_keys(samples).view(np.int64).ravel()))
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * (SAMPLES // band), pa.int32()),
+                                                 pa.array(band_keys(samples, band).view(np.int64).ravel()))
                 yield pa.record_batch(
                     [batch.column(0).slice(first, len(counts)), pa.array(counts, pa.int64()),
                      pa.array([k.tobytes() for k in keys], pa.binary()), bands,
@@ -169,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     spark, folder = docs.sparkSession, work_path(docs.sparkSession, "near_duplicates", unique=True)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signatures(docs).write.parquet(f"{folder}/signatures")
+    signatures(docs, percent / 100).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
     # Equal sets count once from here on, by their smallest document.
