@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline on small, partly odd rows."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -26,3 +27,38 @@ def test_near_copies_from_four_fifths_are_dropped(spark):
         rows += [(2 * n, text), (2 * n + 1, " ".join(edited))]
     kept = corpus_pipeline.keep_one_of_each(spark, _docs(spark, rows), "").collect()
     assert sorted(r["doc_id"] for r in kept) == [2 * n for n in range(30)]
+
+
+def _ids_and_texts(found):
+    return Counter((r["doc_id"], r["text"]) for r in found.collect())
+
+
+def test_quality_judges_rows_without_own_ids(spark):
+    good = _texts(4)
+    rows = [(None, good[0]), (None, good[1]), (None, "too short"), (5, good[2]), (5, "short too"), (6, good[3]), (6, good[3])]
+    found = corpus_pipeline.keep_good(spark, _docs(spark, rows), "")
+    assert _ids_and_texts(found) == Counter((i, t) for i, t in rows if t in good)
+
+
+def test_one_of_repeated_rows_stays(spark):
+    a, b, c, d = _texts(4)
+    rows = [(None, a), (None, a), (None, b), (3, b), (5, c), (5, c), (5, d), (7, d)]
+    found = corpus_pipeline.keep_one_of_each(spark, _docs(spark, rows), "")
+    assert _ids_and_texts(found) == Counter([(None, a), (None, b), (5, c), (5, d)])
+
+
+def test_passages_are_cut_from_rows_without_own_ids(spark):
+    a, b, c, d = _texts(4)
+    rows = [(None, a), (None, a), (4, b), (4, b), (5, b + c), (9, d)]
+    found = corpus_pipeline.cut_repeats(spark, _docs(spark, rows), "")
+    assert _ids_and_texts(found) == Counter([(None, a), (4, b), (5, c), (9, d)])
+
+
+def test_mix_and_packing_take_every_row(spark):
+    rows = [(None, t) for t in _texts(10)] + [(3, t) for t in _texts(10, seed=2)] + [(4, "one two")] * 2
+    docs = _docs(spark, rows)
+    mixed = _ids_and_texts(corpus_pipeline.mix_sources(spark, docs, ""))
+    # One source takes 1.5 times its words: each row once or twice.
+    assert set(mixed) == set(rows) and {mixed[r] for r in rows[:10]} == {1, 2}
+    starts = corpus_pipeline.pack(spark, docs, "").where("start = 0").collect()
+    assert Counter(r["doc_id"] for r in starts) == Counter(i for i, _ in rows)
