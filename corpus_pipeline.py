@@ -66,8 +66,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     which nothing is left.  A null id is the earliest, and rows that repeat an
     id are compared like any others.
     """
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return with_given_ids(remove_repeats(with_own_ids(docs)).withColumn("text", text).where("text != ''")
+    left = remove_repeats(with_own_ids(docs), characters=True)
+    return with_given_ids(left.withColumn("text", F.col("kept").cast("string")).where("text != ''")
                           .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 

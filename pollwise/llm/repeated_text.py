@@ -179,14 +179,30 @@ CONTEXTS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("runs", pa
 MASKS = pa.schema([("chunk", pa.int64()), ("runs", pa.binary()), ("masks", pa.binary())])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def whole_characters(removed: np.ndarray, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``removed`` with all bytes of each UTF-8 character that has one there.
+
+    ``starts`` are the places where texts start.
+    """
+    removed, inside = removed.copy(), data & 0xC0 == 0x80
+    inside[starts] = False
+    # A character has three bytes at most after its first.
+    for _ in range(3):
+        removed[:-1] |= removed[1:] & inside[1:]
+    for _ in range(3):
+        removed[1:] |= removed[:-1] & inside[1:]
+    return removed
+
+
+def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, its text's bytes without the repeated ones, and
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes).
 
     A byte goes if it lies in a string of 50 bytes that also starts in a
     document of smaller ``doc_id``; strings are judged on the input texts.  A
     null text is empty, a null ``doc_id`` is the smallest, and rows of one
-    ``doc_id`` don't repeat each other.  Columns of ``docs`` (``doc_id`` long, ``text``)
+    ``doc_id`` don't repeat each other.  With ``characters``, a character of
+    which a byte goes is removed whole.  Columns of ``docs`` (``doc_id`` long, ``text``)
     that have the name of an added one, or ``chunk``, are replaced.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "chunk")
@@ -262,9 +278,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         edge[gone] += 1
         edge[gone + LENGTH] -= 1
         removed = np.cumsum(edge[:-1]) > 0
+        inner = runs.offsets[1:-1][runs.offsets[1:-1] < len(removed)]
+        if characters:
+            removed = whole_characters(removed, runs.data, inner)
         opens = removed.copy()
         opens[1:] &= ~removed[:-1]
-        inner = runs.offsets[1:-1][runs.offsets[1:-1] < len(removed)]
         opens[inner] = removed[inner]
         per_text = lambda flags: np.diff(np.searchsorted(np.flatnonzero(flags), runs.offsets))
         kept = [runs.data[a:b][~removed[a:b]].tobytes() for a, b in zip(runs.offsets[:-1], runs.offsets[1:])]

@@ -54,6 +54,16 @@ def test_passages_are_cut_from_rows_without_own_ids(spark):
     assert _ids_and_texts(found) == Counter([(None, a), (4, b), (5, c), (9, d)])
 
 
+def test_cuts_leave_whole_characters_only(spark):
+    # Made-up texts with replacement characters of their own.  The first bytes
+    # of "é" and "è" are equal, and so are the last ones of "é" and "\u0129".
+    a, b = _texts(2)
+    rows = [(1, "\u0129" + a + "é"), (2, "x\ufffdy é" + a + "è z\ufffd"), (3, b + "\ufffd")]
+    found = corpus_pipeline.cut_repeats(spark, _docs(spark, rows), "").collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "x\ufffdy  z\ufffd", 3: rows[2][1]}
+    assert all(r["n_chars"] == len(r["text"]) for r in found)
+
+
 def test_mix_and_packing_take_every_row(spark):
     rows = [(None, t) for t in _texts(10)] + [(3, t) for t in _texts(10, seed=2)] + [(4, "one two")] * 2
     docs = _docs(spark, rows)
