@@ -1,8 +1,8 @@
 """Collocations: phrases whose words stand together more often than chance has it.
 
 Counting every phrase of up to five words would multiply the text.  Instead each
-place in a text gives one run of words, cut where a pair of words is too rare to
-be part of a frequent phrase.  Tasks count their runs and sort them; a range of
+place in a text gives one run of words, the longest frequent phrase that begins
+there.  Tasks count their runs and sort them; a range of
 the sorted runs of all tasks makes one weighted acyclic automaton, whose states
 are the phrases that begin its runs and whose weights are their counts.  Looking
 the parts of a phrase up in the automata of other ranges is a join.
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +24,9 @@ from pollwise.session import work_path
 from pollwise.sources.tables import table_path
 
 MOST_WORDS = 5
-#: Words and pairs of words are counted by slot to leave out rare ones.  This
-#: bounds the bitmap that every task gets (16 MB); slots that several pairs share
-#: can only keep too much, which later counts put right.
+#: Phrases are first counted by slot to leave out rare ones.  This bounds the two
+#: bitmaps that every task gets (16 MB each); slots that several phrases share can
+#: only keep too much, which later counts put right.
 SLOT_BITS, BUCKET_BITS = 27, 16
 #: Slots or runs that a task gathers before it sends them on.
 HELD = 1 << 22
@@ -69,10 +70,11 @@ class Text:
         self.data, self.starts, self.ends = _PLAIN[data[kept]], place[starts], place[last] + 1
         self.sums = byte_sums(self.data)
 
-    def hashes(self, salt: np.ndarray, more: int | np.ndarray = 0) -> np.ndarray:
-        """A hash of each word and ``more`` after it, and of its text's ``salt``."""
-        upto = np.minimum(np.arange(len(self.starts)) + more, len(self.starts) - 1)
-        return mix(span_hashes(self.sums, self.starts, self.ends[upto]) ^ salt[self.text])
+    def hashes(self, salt: np.ndarray, more: int | np.ndarray = 0, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A hash of each ``chosen`` word and ``more`` after it, and of its text's ``salt``."""
+        last = (np.arange(len(self.starts)) + more if isinstance(chosen, slice) else np.flatnonzero(chosen) + more)
+        ends = self.ends[np.minimum(last, len(self.ends) - 1)]
+        return mix(span_hashes(self.sums, self.starts[chosen], ends) ^ salt[self.text[chosen]])
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[Text, np.ndarray, np.ndarray, list[str]]]:
@@ -92,12 +94,34 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.uint32)
 
 
-def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the slots whose words or pairs occur ``least`` times or more."""
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = _slots(hashes)
+    return bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
+
+
+def reach(text: Text, salt: np.ndarray, short: np.ndarray, long: np.ndarray | None = None) -> np.ndarray:
+    """How many words may follow each word in one frequent phrase.
+
+    ``short`` marks the slots of frequent words and pairs and ``long`` those of
+    longer phrases; without it every pair of a phrase has to be frequent.
+    """
+    goes_on, more = text.joined.copy(), np.zeros(len(text.joined), np.int64)
+    goes_on[text.joined] = _marked(short, text.hashes(salt, 1, text.joined))
+    still = goes_on
+    for k in range(1, MOST_WORDS):
+        more += still
+        still = still & np.append(goes_on[k:], np.zeros(min(k, len(goes_on)), bool))
+        if long is not None and k + 1 < MOST_WORDS:
+            still[still] = _marked(long, text.hashes(salt, k + 1, still))
+    return more
+
+
+def frequent_slots(docs: DataFrame, least: int, short: Broadcast | None = None) -> np.ndarray:
+    """A bitmap of the slots whose phrases occur ``least`` times or more: words and
+    pairs, or, given their bitmap, the longer phrases."""
     def rows(slots: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(slots), return_counts=True)
-        bucket = found >> BUCKET_BITS
-        names, at = np.unique(bucket, return_index=True)
+        names, at = np.unique(found >> BUCKET_BITS, return_index=True)
         # More than ``least`` in one task need not be told apart.
         places, counts = found.astype(np.uint16), np.minimum(counts, least).astype(np.uint32)
         parts = list(zip(at, [*at[1:], len(found)]))
@@ -105,13 +129,19 @@ def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
                                 pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())],
                                names=["bucket", "places", "counts"])
 
+    def phrases(text: Text, salt: np.ndarray) -> list[np.ndarray]:
+        if short is None:
+            return [text.hashes(salt), text.hashes(salt, 1, text.joined)]
+        more = reach(text, salt, short.value)
+        return [text.hashes(salt, k, more >= k) for k in range(2, MOST_WORDS)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for text, salt, _, _ in _texts(batch):
-                held += [_slots(text.hashes(salt)), _slots(text.hashes(salt, 1)[text.joined])]
-                size += len(held[-1]) + len(held[-2])
-                if size >= HELD:
+                held += [_slots(x) for x in phrases(text, salt)]
+                size += len(text.starts)
+                if size >= HELD // 2:
                     yield rows(held)
                     held, size = [], 0
         if held:
@@ -139,27 +169,18 @@ def frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
     return bitmap.ravel()
 
 
-def counted_runs(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
+def counted_runs(docs: DataFrame, short: Broadcast, long: Broadcast) -> DataFrame:
     """``lang``, ``phrase`` and ``n``: how often a task met each run of words.
 
-    A run goes on for ``MOST_WORDS`` words, or to the first pair that ``bitmap``
-    leaves out.  Rows without a phrase count all words of a language.
+    Rows without a phrase count all words of a language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
     def merged(tables: list[pa.Table]) -> pa.Table:
         table = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
         return table.rename_columns(["lang", "phrase", "n"]).cast(_RUNS)
 
     def runs(text: Text, salt: np.ndarray, lang: np.ndarray, names: list[str]) -> pa.Table:
-        frequent = lambda hashes: shared.value[(s := _slots(hashes)) >> 3] >> (s & 7).astype(np.uint8) & 1 == 1
-        goes_on = text.joined.copy()
-        goes_on[text.joined] = frequent(text.hashes(salt, 1)[text.joined])
-        more, still = np.zeros(len(goes_on), np.int64), goes_on
-        for k in range(1, MOST_WORDS):
-            more += still
-            still = still & np.append(goes_on[k:], np.zeros(min(k, len(goes_on)), bool))
-        begins = np.flatnonzero(frequent(text.hashes(salt)))
+        more = reach(text, salt, short.value, long.value)
+        begins = np.flatnonzero(_marked(short.value, text.hashes(salt)))
         _, first, counts = np.unique(text.hashes(salt, more)[begins], return_index=True, return_counts=True)
         chosen = begins[first]
         start, size = text.starts[chosen], text.ends[chosen + more[chosen]] - text.starts[chosen]
@@ -265,7 +286,9 @@ def find_collocations(docs: DataFrame, least: int = 100, covered: int = 100, top
     """
     spark, path = docs.sparkSession, work_path(docs.sparkSession, "collocations", unique=True)
     docs = docs.select(F.col("lang").cast("string"), "text")
-    counted_runs(docs, frequent_slots(docs, least)).write.parquet(f"{path}/runs")
+    short = spark.sparkContext.broadcast(frequent_slots(docs, least))
+    long = spark.sparkContext.broadcast(frequent_slots(docs, least, short))
+    counted_runs(docs, short, long).write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
     phrase_counts(runs, least).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
