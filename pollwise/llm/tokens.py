@@ -2,6 +2,7 @@
 
 Byte-level vocabularies never merge bytes across the cuts of their
 pre-tokenizer, so a text's ids are those of its units one after the other.
+Vocabularies that mark where words end drop white space, so there its runs cut.
 Each worker remembers the ids of units it has met, and only new units reach
 the tokenizer.
 """
@@ -27,11 +28,12 @@ BATCH_CHARS = 1 << 20
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _LETTER = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u017f"
 _UNIT = re.compile(f" ?[{_LETTER}]+(?=[{_WHITE}.,;:!?]|$)| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_APART = re.compile(r"[^ \t\n\r]+")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level vocabulary in ``folder``, by default ``$TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in ``folder``, by default the byte-level one in ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 @lru_cache(maxsize=4)
@@ -50,7 +52,8 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.by_unit = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
+        self.word_ends = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
+        self.by_unit = self.word_ends or type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel"
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -60,11 +63,12 @@ class Encoder:
     def _learn(self, units: set[str]) -> None:
         """Remember the ids of ``units``.  Words of letters after a space stay
         words of their own in one long string, which is faster to encode."""
-        words = [u for u in units if u[0] == " " and u[1:].isalpha()]
+        space = " " if self.word_ends else ""
+        words = [u for u in units if (space + u)[0] == " " and (space + u)[1:].isalpha()]
         others = list(units.difference(words))
         for first in range(0, len(words), JOINED_UNITS):
             part = words[first:first + JOINED_UNITS]
-            encoded = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            encoded = self.tokenizer.encode(space.join(part), add_special_tokens=False)
             starts = np.flatnonzero(np.diff(encoded.word_ids, prepend=-1)) * ID_BYTES
             ids = array("I", encoded.ids).tobytes()
             if len(starts) == len(part):
@@ -77,7 +81,7 @@ class Encoder:
         """The ids of each text, as bytes; empty for an empty text."""
         if not self.by_unit:
             return self._encode(texts)
-        units = [_UNIT.findall(text) for text in texts]
+        units = [(_APART if self.word_ends else _UNIT).findall(text) for text in texts]
         if len(self.known) > MOST_UNITS:
             self.known.clear()
         self._learn(set().union(*units).difference(self.known))
