@@ -14,9 +14,8 @@ Willsky and Benveniste, 1994):
         has mean ``G m_parent + V h`` and covariance ``V + G C_parent G'``;
         its own component is the difference from its parent's path.
 
-The parameters are estimated by expectation-maximisation (Dempster, Laird
-and Rubin, 1977) until they settle: expected squared and lagged moments of
-every component are summed per level and the AR(1) update is closed-form.
+The parameters are estimated in ``tree_model`` by expectation-maximisation
+(Dempster, Laird and Rubin, 1977) until they settle.
 
 Every table carries a ``fold`` key: fold ``f`` trains on cycles before
 ``f`` and appends ``f`` as an empty cycle, whose posterior is the
@@ -27,8 +26,7 @@ Scale: cells are reduced once to (fold, unit, cycle) sums, a table of
 units x cycles per fold.  The tree passes work on node tables of that
 size: Spark aggregates children into parents and joins parents back to
 children; the T x T algebra of each node runs in Arrow-batched pandas
-UDFs.  A fold's parameters are fitted in one task from its units' sums,
-whose number doesn't grow with the polls.
+UDFs.
 """
 
 from __future__ import annotations
@@ -38,28 +36,19 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pollwise.functions.columns import NORMAL_QUANTILES, normal_cdf, to_points
+from pollwise.operators.tree_model import LEVELS, fit_parameters, spread_curves
 from pollwise.session import ensure_checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEVELS = ["nation", "region", "division", "state"]
 PARENT_LEVEL = {"state": "division", "division": "region", "region": "nation"}
 
-# Priors and bounds of the model: rho ~ N(0.5, 1) on [-1, 1];
-# sigma ~ half-N(0, 0.1) with a floor of 0.01; sigma_zeta ~ half-N(0, 0.2).
-RHO_PRIOR_MEAN = 0.5
-RHO_PRIOR_SD = 1.0
-SIGMA_PRIOR_SD = 0.1
-SIGMA_FLOOR = 0.01
-SIGMA_ZETA_PRIOR_SD = 0.2
-RHO_BOUND = 0.999
-
 DEFAULT_START = {"rho": 0.5, "sigma": 0.05, "sigma_zeta": 0.05}
 
 ARR = T.ArrayType(T.DoubleType())
@@ -95,16 +84,14 @@ def _up_message(j: pd.Series, h: pd.Series, rho: pd.Series, sigma: pd.Series) ->
 
 _DOWN = T.StructType([
     T.StructField("mean", ARR), T.StructField("cov", ARR),
-    T.StructField("comp_mean", ARR), T.StructField("comp_cov", ARR),
-    T.StructField("s_first", T.DoubleType()), T.StructField("s00", T.DoubleType()),
-    T.StructField("s01", T.DoubleType()), T.StructField("s11", T.DoubleType())])
+    T.StructField("comp_mean", ARR), T.StructField("comp_cov", ARR), T.StructField("gain", ARR)])
 
 
 @pandas_udf(_DOWN)
 def _down_pass(j: pd.Series, h: pd.Series, rho: pd.Series, sigma: pd.Series,
-               pm: pd.Series, pc: pd.Series, n_train: pd.Series) -> pd.DataFrame:
-    out = {k: [] for k in ("mean", "cov", "comp_mean", "comp_cov", "s_first", "s00", "s01", "s11")}
-    for jj, hh, r, s, mp, cp, nt in zip(j, h, rho, sigma, pm, pc, n_train):
+               pm: pd.Series, pc: pd.Series) -> pd.DataFrame:
+    out = {k: [] for k in ("mean", "cov", "comp_mean", "comp_cov", "gain")}
+    for jj, hh, r, s, mp, cp in zip(j, h, rho, sigma, pm, pc):
         hv = np.asarray(hh, dtype=float)
         n = len(hv)
         J = np.asarray(jj, dtype=float).reshape(n, n)
@@ -114,20 +101,12 @@ def _down_pass(j: pd.Series, h: pd.Series, rho: pd.Series, sigma: pd.Series,
         V = _sym(np.linalg.inv(K_inv + J))
         G = V @ K_inv
         mean = G @ m_parent + V @ hv
-        cov = _sym(V + G @ c_parent @ G.T)
         D = G - np.eye(n)
-        comp_mean = mean - m_parent
-        comp_cov = _sym(V + D @ c_parent @ D.T)
-        second = comp_cov + np.outer(comp_mean, comp_mean)
-        k = int(nt)
         out["mean"].append(mean)
-        out["cov"].append(cov.ravel())
-        out["comp_mean"].append(comp_mean)
-        out["comp_cov"].append(comp_cov.ravel())
-        out["s_first"].append(float(second[0, 0]) if k >= 1 else 0.0)
-        out["s00"].append(float(sum(second[t - 1, t - 1] for t in range(1, k))))
-        out["s01"].append(float(sum(second[t, t - 1] for t in range(1, k))))
-        out["s11"].append(float(sum(second[t, t] for t in range(1, k))))
+        out["cov"].append(_sym(V + G @ c_parent @ G.T).ravel())
+        out["comp_mean"].append(mean - m_parent)
+        out["comp_cov"].append(_sym(V + D @ c_parent @ D.T).ravel())
+        out["gain"].append(G.ravel())
     return pd.DataFrame(out)
 
 
@@ -208,17 +187,17 @@ def unit_information(fcells: DataFrame, units: DataFrame, zeta: DataFrame, first
 
 # ------------------------------------------------------------ one pass
 
-def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: DataFrame) -> DataFrame:
+def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame) -> DataFrame:
     """Exact posterior of every node's cumulative and own path, per fold.
 
-    ``params`` has (fold, level, rho, sigma); ``n_train`` has (fold,
-    n_train), the number of training cycles.  Returns (fold, level, node,
-    parent, mean, cov, comp_mean, comp_cov, s_first, s00, s01, s11).
+    ``params`` has (fold, level, rho, sigma).  Returns (fold, level, node,
+    parent, mean, cov, comp_mean, comp_cov, gain); ``gain`` is the matrix that
+    leads from the parent's path to the node's.
     Each level's table feeds the next level and the downward pass, so it
     is persisted while the pass runs (the computation is deterministic: a
     lost block is recomputed) and the result is checkpointed, after which
-    the level tables are released.  ``params`` and ``n_train`` hold a few
-    rows per fold and are broadcast.
+    the level tables are released.  ``params`` holds a few rows per fold and
+    is broadcast.
     """
     p = F.broadcast(params)
     held = []
@@ -238,22 +217,19 @@ def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: D
         msg = msg.select("fold", F.col("parent").alias("node"), F.col("_m.jm").alias("j"), F.col("_m.hm").alias("h"))
         info[PARENT_LEVEL[level]] = _sum_messages(msg)
         info[level] = nodes
-    root = (info["nation"].join(p.where(F.col("level") == "nation").drop("level"), "fold")
-            .join(F.broadcast(n_train), "fold"))
+    root = (info["nation"].join(p.where(F.col("level") == "nation").drop("level"), "fold"))
     parent_post = root.select(
         "fold", F.lit("nation").alias("level"), "node", F.lit(None).cast("string").alias("parent"),
-        _down_pass("j", "h", "rho", "sigma", F.lit(None).cast(ARR), F.lit(None).cast(ARR),
-                   "n_train").alias("_d")).select("fold", "level", "node", "parent", "_d.*")
+        _down_pass("j", "h", "rho", "sigma", F.lit(None).cast(ARR), F.lit(None).cast(ARR)).alias("_d")).select("fold", "level", "node", "parent", "_d.*")
     parent_post = hold(parent_post)
     posts = [parent_post]
     for level in ["region", "division", "state"]:
         pp = parent_post.select("fold", F.col("node").alias("parent"), F.col("mean").alias("_pm"),
                                 F.col("cov").alias("_pc"))
-        joined = (info[level].join(pp, ["fold", "parent"])
-                  .join(F.broadcast(n_train), "fold"))
+        joined = info[level].join(pp, ["fold", "parent"])
         parent_post = joined.select(
             "fold", F.lit(level).alias("level"), "node", "parent",
-            _down_pass("j", "h", "rho", "sigma", "_pm", "_pc", "n_train").alias("_d")).select(
+            _down_pass("j", "h", "rho", "sigma", "_pm", "_pc").alias("_d")).select(
             "fold", "level", "node", "parent", "_d.*")
         parent_post = hold(parent_post)
         posts.append(parent_post)
@@ -266,176 +242,39 @@ def smooth(unit_info: DataFrame, edges: DataFrame, params: DataFrame, n_train: D
     return out
 
 
-# ----------------------------------------------------------------- EM
-
-def level_moments(rho: np.ndarray, sigma: np.ndarray, member: np.ndarray, level: np.ndarray,
-                  j: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Posterior of all components of one fold at once, given the parameters.
-
-    ``member`` tells which components (columns) add up to a unit (rows),
-    ``level`` the components' levels; ``j`` and ``h`` hold each unit's
-    information per cycle.  Returns the components' expected second
-    moments (component x cycle x cycle) and the units' means and variances.
-    """
-    n_comp, n = member.shape[1], j.shape[1]
-    precision = np.zeros((n_comp, n, n_comp, n))
-    own = np.arange(n_comp)
-    precision[own, :, own, :] = np.stack([np.linalg.inv(ar1_covariance(n, r, s)) for r, s in zip(rho, sigma)])[level]
-    for t in range(n):
-        precision[:, t, :, t] += member.T @ (j[:, t, None] * member)
-    cov = np.linalg.inv(precision.reshape(n_comp * n, -1)).reshape(precision.shape)
-    mean = np.tensordot(cov, member.T @ h, 2)
-    variance = np.stack([((member @ cov[:, t, :, t]) * member).sum(axis=1) for t in range(n)], axis=1)
-    return cov[own, :, own, :] + mean[:, :, None] * mean[:, None, :], member @ mean, variance
-
-
-def level_update(rho: np.ndarray, sigma: np.ndarray, second: np.ndarray,
-                 level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """M-step for each level's (rho, sigma), under the priors."""
-    n = second.shape[1]
-    sums = np.stack([second[level == k].sum(axis=0) for k in range(len(rho))])
-    diagonal = np.diagonal(sums, axis1=1, axis2=2)
-    s00, s11 = diagonal[:, :-1].sum(axis=1), diagonal[:, 1:].sum(axis=1)
-    s01 = np.diagonal(sums, offset=1, axis1=1, axis2=2).sum(axis=1)
-    new = ((s01 / sigma ** 2 + RHO_PRIOR_MEAN / RHO_PRIOR_SD ** 2) / (s00 / sigma ** 2 + 1.0 / RHO_PRIOR_SD ** 2))
-    new = np.clip(new, -RHO_BOUND, RHO_BOUND)
-    q = diagonal[:, 0] + s11 - 2 * new * s01 + new * new * s00
-    a, terms = 1.0 / SIGMA_PRIOR_SD ** 2, np.bincount(level, minlength=len(rho)) * n
-    return new, np.maximum(SIGMA_FLOOR, np.sqrt((np.sqrt(terms ** 2 + 4 * a * q) - terms) / (2 * a)))
-
-
-LEVEL_FIT = ("fold int, state string, mean array<double>, variance array<double>, "
-             "rho array<double>, sigma array<double>, settled boolean")
-
-
-def level_estimator(start: dict[int, tuple[list[float], list[float]]], tol: float = 1e-6, most_steps: int = 3000):
-    """A function that fits one fold's (rho, sigma) per level to its units.
-
-    The expectation-maximisation steps are extrapolated (Varadhan and
-    Roland, 2008) and repeated until one changes no parameter by ``tol``.  A
-    fold has one row per unit of the unit map, whatever the number of polls.
-    """
-    def estimate(units: pd.DataFrame) -> pd.DataFrame:
-        fold, n = int(units["fold"].iloc[0]), len(units["h"].iloc[0]) - 1
-        h = np.stack(units["h"])[:, :n]
-        j = np.stack([np.diag(np.reshape(x, (n + 1, n + 1)))[:n] for x in units["j"]])
-        parts = [np.ones((len(units), 1))] + [
-            (units[c].to_numpy()[:, None] == np.unique(units[c])).astype(float) for c in ("region", "parent", "node")]
-        member, level = np.hstack(parts), np.repeat(np.arange(len(parts)), [p.shape[1] for p in parts])
-        k = len(parts)
-
-        def step(theta: np.ndarray) -> np.ndarray:
-            rho, sigma = np.clip(theta[:k], -RHO_BOUND, RHO_BOUND), np.maximum(np.exp(theta[k:]), SIGMA_FLOOR)
-            new = level_update(rho, sigma, level_moments(rho, sigma, member, level, j, h)[0], level)
-            return np.concatenate([new[0], np.log(new[1])])
-
-        rho, sigma = start[fold]
-        theta, settled, steps = np.concatenate([rho, np.log(sigma)]), False, 0
-        while not settled and steps < most_steps:
-            one = step(theta)
-            two = step(one)
-            first, bend = one - theta, two - 2 * one + theta
-            settled = np.abs(two - one).max() < tol
-            length = max(1.0, np.linalg.norm(first) / max(np.linalg.norm(bend), 1e-300))
-            ahead = theta + 2 * length * first + length ** 2 * bend
-            sane = not settled and np.abs(ahead - two).max() < 2
-            theta, steps = step(ahead) if sane else two, steps + 3
-        rho, sigma = theta[:k], np.exp(theta[k:])
-        _, mean, variance = level_moments(rho, sigma, member, level, j, h)
-        return pd.DataFrame({"fold": fold, "state": units["node"], "mean": list(mean), "variance": list(variance),
-                             "rho": [rho] * len(units), "sigma": [sigma] * len(units), "settled": bool(settled)})
-
-    return estimate
-
-
-def _map_variance(q, n, prior_sd: float):
-    """Posterior mode of a variance s from n normal terms with sum of squares q
-    and a half-normal prior of scale ``prior_sd`` on its square root."""
-    a = F.lit(1.0 / prior_sd ** 2)
-    return (F.sqrt(n * n + 4 * a * q) - n) / (2 * a)
-
-
-def _update_sigma_zeta(fitted: DataFrame, fcells: DataFrame, zeta: DataFrame, first_year: int,
-                       step: int) -> DataFrame:
-    """M-step for the house-effect spread from each cell's expected effect."""
-    states = fitted.select("fold", "state", F.posexplode(F.arrays_zip("mean", "variance")).alias("_t", "_mv")).select(
-        "fold", "state", "_t", F.col("_mv.mean").alias("_m"), F.col("_mv.variance").alias("_c"))
-    cells = (fcells.withColumn("_t", ((F.col("year") - first_year) / step).cast("int"))
-             .join(states, ["fold", "state", "_t"]).join(F.broadcast(zeta), "fold"))
-    sz2 = F.col("sigma_zeta") * F.col("sigma_zeta")
-    k = sz2 / (F.col("v") + sz2)
-    e2 = (k * (F.col("z") - F.col("_m"))) ** 2 + k * F.col("v") + k * k * F.col("_c")
-    agg = cells.groupBy("fold").agg(F.sum(e2).alias("_q"), F.count(F.lit(1)).alias("_n"))
-    new = agg.select("fold", F.sqrt(_map_variance(F.col("_q"), F.col("_n").cast("double"),
-                                                  SIGMA_ZETA_PRIOR_SD)).alias("sigma_zeta"))
-    return zeta.select("fold").join(new, "fold", "left").select(
-        "fold", F.coalesce("sigma_zeta", F.lit(DEFAULT_START["sigma_zeta"])).alias("sigma_zeta"))
-
-
-def _extrapolate(a: float, b: float, c: float) -> float:
-    """The limit of a nearly geometric sequence, at most twice or half its last value."""
-    bend = c - 2 * b + a
-    return c if abs(bend) < 1e-12 else min(max(a - (b - a) ** 2 / bend, c / 2), 2 * c)
-
+# ------------------------------------------------------------- fitting
 
 def fit_folds(cells: DataFrame, state_map: DataFrame, folds: list[int], first_year: int = 2000,
-              step: int = 4, tol: float = 1e-4, most_rounds: int = 200, estimate: bool = True,
-              start: dict | None = None) -> dict:
+              step: int = 4, tol: float = 1e-6, estimate: bool = True, start: dict | None = None) -> dict:
     """Fit the model on every fold in one plan; return its tables.
 
-    Each round fits the levels' parameters to the units' information, then
-    updates the house-effect spread from the cells, until the spread of no
-    fold changes by the share ``tol``.  ``estimate=False`` keeps the starting
-    parameters.  Returns a dict with ``posterior`` (per fold, level, node),
-    ``params`` (fold, level, rho, sigma, sigma_zeta), ``history`` (the same
-    after each round), ``rounds`` and ``converged``.  Only the parameters, a
-    few numbers per fold and level, reach the driver.
+    ``estimate=False`` keeps the starting parameters.  Returns a dict with
+    ``posterior`` (per fold, level, node), ``params`` (fold, level, rho, sigma,
+    sigma_zeta), ``curves`` (what the cells say about the parameters), ``rounds``
+    and ``converged``.  Only the parameters, a few numbers per fold and level,
+    reach the driver.
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
     start = {**DEFAULT_START, **(start or {})}
-    edges = tree_edges(state_map)
     fc = fold_cells(cells, folds).checkpoint(eager=True)
-    units = fold_units(state_map, folds)
-    fold_df = spark.createDataFrame([(int(f), (int(f) - first_year) // step) for f in folds],
-                                    "fold int, n_train int")
-    cur = {(int(f), lvl): (float(start["rho"]), float(start["sigma"])) for f in folds for lvl in LEVELS}
-    cur_z = {int(f): float(start["sigma_zeta"]) for f in folds}
-
-    def as_frames(pp, zz):
-        params = spark.createDataFrame([(f, lvl, r, s_) for (f, lvl), (r, s_) in sorted(pp.items())],
-                                       "fold int, level string, rho double, sigma double")
-        zeta = spark.createDataFrame(sorted(zz.items()), "fold int, sigma_zeta double")
-        return params, zeta
-
-    history, spreads, rnd, converged = [], [cur_z], 0, not estimate
-    regions = state_map.select(F.col("state").alias("node"), "region")
-    while not converged and rnd < most_rounds:
-        rnd += 1
-        _, zeta = as_frames(cur, cur_z)
-        starts = {f: tuple([cur[f, lvl][i] for lvl in LEVELS] for i in (0, 1)) for f in cur_z}
-        fitted = (unit_information(fc, units, zeta, first_year, step).join(regions, "node")
-                  .groupBy("fold").applyInPandas(level_estimator(starts), LEVEL_FIT).persist())
-        new_zeta = _update_sigma_zeta(fitted, fc, zeta, first_year, step)
-        rows = (fitted.groupBy("fold").agg(*[F.first(c).alias(c) for c in ("rho", "sigma", "settled")])
-                .join(new_zeta, "fold").collect())
-        fitted.unpersist()
-        cur = {(r.fold, lvl): (r.rho[i], r.sigma[i]) for r in rows for i, lvl in enumerate(LEVELS)}
-        new_z = {r.fold: float(r.sigma_zeta) for r in rows}
-        converged = all(r.settled for r in rows) and all(abs(new_z[f] / cur_z[f] - 1) < tol for f in new_z)
-        history += [(rnd, f, lvl, r_, s_, new_z[f]) for (f, lvl), (r_, s_) in sorted(cur.items())]
-        spreads.append(new_z)
-        if len(spreads) == 3 and not converged:
-            new_z = {f: _extrapolate(*(z[f] for z in spreads)) for f in new_z}
-            spreads = [new_z]
-        cur_z = new_z
-    params, zeta = as_frames(cur, cur_z)
-    post = smooth(unit_information(fc, units, zeta, first_year, step), edges, params, fold_df)
-    schema = "round int, fold int, level string, rho double, sigma double, sigma_zeta double"
-    hist = spark.createDataFrame(history, schema) if history else spark.createDataFrame([], schema)
-    params, zeta = as_frames(cur, cur_z)
-    return {"posterior": post, "params": params.join(zeta, "fold"), "history": hist, "folds": fold_df,
-            "rounds": rnd, "converged": converged}
+    levels = {(int(f), lvl): (float(start["rho"]), float(start["sigma"])) for f in folds for lvl in LEVELS}
+    spreads = {int(f): float(start["sigma_zeta"]) for f in folds}
+    curves, rounds, converged = None, 0, True
+    if estimate:
+        # The last fold's cells are those of all folds.
+        latest = fc.where(F.col("fold") == max(folds))
+        curves = spread_curves(latest, first_year, step).checkpoint(eager=True)
+        for r in fit_parameters(curves, state_map, folds, first_year, step, start, tol).collect():
+            levels.update({(r.fold, lvl): (r.rho[i], r.sigma[i]) for i, lvl in enumerate(LEVELS)})
+            spreads[r.fold], rounds, converged = r.sigma_zeta, max(rounds, r.rounds), converged and r.settled
+    params = spark.createDataFrame([(f, lvl, r, s) for (f, lvl), (r, s) in sorted(levels.items())],
+                                   "fold int, level string, rho double, sigma double")
+    zeta = spark.createDataFrame(sorted(spreads.items()), "fold int, sigma_zeta double")
+    post = smooth(unit_information(fc, fold_units(state_map, folds), zeta, first_year, step), tree_edges(state_map),
+                  params)
+    return {"posterior": post, "params": params.join(zeta, "fold"), "curves": curves,
+            "rounds": rounds, "converged": converged}
 
 
 # ------------------------------------------------------------- outputs
@@ -485,6 +324,49 @@ def forecasts(fit: dict, first_year: int = 2000, step: int = 4) -> DataFrame:
                       "cumulative_variance")
 
 
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+
+def _times(row: Column, matrix: Column) -> Column:
+    """A row vector times a square matrix that is stored row by row."""
+    n = F.size(row)
+    column = lambda i: F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.element_at(matrix, k * n + i + 1))
+    return F.transform(F.sequence(F.lit(0), n - 1), lambda i: _dot(row, column(i)))
+
+
+def joint_forecasts(fit: dict) -> DataFrame:
+    """Covariance and correlation of every two units' forecast errors, per fold.
+
+    Given the path of their closest common ancestor in the tree, two units'
+    errors are independent, and each follows that path by the product of the
+    gains between them.  So their covariance is the ancestor's, seen through
+    both products.  One row per fold and pair, ``state_a`` before ``state_b`` or
+    equal to it in byte order.
+    """
+    post = fit["posterior"]
+    n = F.sqrt(F.size("gain")).cast("int")
+    units = post.where("level = 'state'").select(
+        "fold", F.col("node").alias("state"), F.col("parent").alias("division"), F.element_at("cov", -1).alias("variance"),
+        F.slice("gain", -n, n).alias("_row"))
+    for level, above in (("division", "region"), ("region", "nation"), ("nation", None)):
+        nodes = post.where(F.col("level") == level).select(
+            "fold", F.col("node").alias(level), F.col("parent").alias(above or "_none"), F.col("cov").alias("_cov"), F.col("gain").alias("_gain"))
+        units = (units.join(nodes, ["fold", level]).withColumn(f"_{level}", F.col("_row"))
+                 .withColumn(f"_{level}_cov", _times(F.col("_row"), F.col("_cov")))
+                 .withColumn("_row", _times(F.col("_row"), F.col("_gain"))).drop("_cov", "_gain", "_none"))
+    a, b = units.alias("a"), units.alias("b")
+    through = lambda level: _dot(F.col(f"a._{level}_cov"), F.col(f"b._{level}"))
+    covariance = (F.when(F.col("a.state") == F.col("b.state"), F.col("a.variance"))
+                  .when(F.col("a.division") == F.col("b.division"), through("division"))
+                  .when(F.col("a.region") == F.col("b.region"), through("region")).otherwise(through("nation")))
+    scale = F.sqrt(F.col("a.variance") * F.col("b.variance"))
+    same = F.col("a.state") == F.col("b.state")
+    return a.join(b, (F.col("a.fold") == F.col("b.fold")) & (F.col("a.state") <= F.col("b.state"))).select(
+        F.col("a.fold").alias("fold"), F.col("a.state").alias("state_a"), F.col("b.state").alias("state_b"),
+        covariance.alias("covariance"), F.when(same, F.lit(1.0)).otherwise(covariance / scale).alias("correlation"))
+
+
 def compare_estimates(full: DataFrame, forecast: DataFrame) -> DataFrame:
     """Exceedance probability and residual moments from two estimate tables.
 

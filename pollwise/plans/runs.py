@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pollwise.operators import cells as cells_ops
 from pollwise.functions.columns import to_points
-from pollwise.operators import cleaning, correlation, counts, draws, effects, hierarchy, keys, stats
+from pollwise.operators import cleaning, correlation, counts, draws, effects, hierarchy, keys, stats, tree_model
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, N_CYCLES, STEP, Inputs
 from pollwise.session import work_path
 from pollwise.sources import schemas, store, tables
@@ -419,6 +419,23 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
         to_points("cumulative_mean").alias("mean_pts"))
 
 
+def joint_state_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Covariance of every two units' forecast errors, per cutoff and for the next cycle."""
+    return hierarchy.joint_forecasts(model_fit(spark, root)).select(F.col("fold").alias("cutoff"), "state_a", "state_b",
+                                                                    "covariance", "correlation")
+
+
+def forecast_error_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error per cutoff and unit in points, as quantiles that include the
+    uncertainty of the model's parameters."""
+    inp = Inputs(spark, root)
+    curves = tree_model.spread_curves(inp.cells, FIRST_YEAR, STEP)
+    quantiles = {f"q{p}": p / 100 for p in (10, 25, 50, 75, 90)}
+    found = tree_model.forecast_intervals(curves, inp.state_map, BACKTEST_CUTOFFS + [ALL_DATA_FOLD], quantiles,
+                                          FIRST_YEAR, STEP, hierarchy.DEFAULT_START)
+    return found.select(F.col("fold").alias("cutoff"), "state", *[to_points(q).alias(q) for q in quantiles])
+
+
 def compare_estimates(spark: SparkSession, root: str) -> DataFrame:
     """Exceedance probability and residual in points, all-data vs backtest, no draws."""
     full = Inputs(spark, root).state_errors

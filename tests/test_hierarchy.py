@@ -1,10 +1,12 @@
 """The tree smoother against a dense solve of the same Gaussian model."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pollwise.operators import hierarchy as H
+from pollwise.operators import tree_model as M
 
 UNITS = [("S1", "D1", "R1"), ("S2", "D1", "R1"), ("S3", "D2", "R1"), ("S4", "D3", "R2"), ("S5", "D3", "R2")]
 PARAMS = {"nation": (0.6, 0.05), "region": (0.3, 0.03), "division": (-0.2, 0.02), "state": (0.5, 0.04)}
@@ -51,8 +53,7 @@ def test_tree_pass_matches_dense_solve(spark):
         "fold int, node string, parent string, j array<double>, h array<double>")
     params = spark.createDataFrame([(2016, lvl, rho, sig) for lvl, (rho, sig) in PARAMS.items()],
                                    "fold int, level string, rho double, sigma double")
-    n_train = spark.createDataFrame([(2016, N - 1)], "fold int, n_train int")
-    post = H.smooth(unit_info, F.broadcast(H.tree_edges(state_map)), params, n_train)
+    post = H.smooth(unit_info, F.broadcast(H.tree_edges(state_map)), params)
     got = {(r.level, r.node): r for r in post.collect()}
     index, mean, cov, paths = _dense_posterior(J, h)
     for (level, node), i in index.items():
@@ -65,6 +66,9 @@ def test_tree_pass_matches_dense_solve(spark):
         row = got[("state", s)]
         assert np.allclose(row.mean, A @ mean, rtol=1e-8, atol=1e-12)
         assert np.allclose(np.array(row.cov).reshape(N, N), A @ cov @ A.T, rtol=1e-7, atol=1e-14)
+    for r in H.joint_forecasts({"posterior": post}).collect():
+        want = (paths[r.state_a] @ cov @ paths[r.state_b].T)[-1, -1]
+        assert r.covariance == pytest.approx(want, rel=1e-7) and abs(r.correlation) <= 1
     # The never-polled unit forecasts its division's cumulative path.
     division = got[("division", "D2")]
     assert np.allclose(got[("state", "S3")].mean, division.mean, atol=1e-12)
@@ -162,14 +166,76 @@ def test_fit_settles_near_planted_parameters(spark):
         assert (r.rho, r.sigma) == pytest.approx((found[2020, r.level].rho, found[2020, r.level].sigma), abs=1e-3)
 
 
-def test_all_components_at_once_match_the_tree_pass(spark):
+def _curves(spark, cells, units, folds):
+    """Units and curves of each fold, as the estimators get them."""
+    schema = "state string, division string, region string, fold int, t int, " + ", ".join(f"{c} array<double>" for c in M.CURVES)
+    return M.per_fold(M.spread_curves(cells, 2000, 4), units, folds, 2000, 4, lambda fold, rows: rows, schema).toPandas()
+
+
+def test_likelihood_and_moments_match_a_dense_solve(spark):
+    cells, units = _planted_cells(spark)
+    tree = M.UnitTree(_curves(spark, cells, units, [2024]), 6)
+    rho, sigma, spread = np.array([0.6, 0.3, -0.2, 0.5]), np.array([0.05, 0.03, 0.02, 0.04]), 0.037
+    place = {s: i for i, s in enumerate(tree.states)}
+    u, n = len(tree.states), 6
+    member = [np.ones((u, 1)), np.eye(4)[tree.region[tree.division]], np.eye(8)[tree.division], np.eye(u)]
+    prior = sum(np.kron(m @ m.T, H.ar1_covariance(n, r, s)) for m, r, s in zip(member, rho, sigma))
+    rows = cells.toPandas()
+    at = rows["state"].map(place).to_numpy() * n + (rows["year"].to_numpy() - 2000) // 4
+    total = prior[np.ix_(at, at)] + np.diag(rows["v"] + spread ** 2)
+    want = -0.5 * np.linalg.slogdet(total)[1] - 0.5 * rows["z"] @ np.linalg.solve(total, rows["z"])
+    priors = (-0.5 * ((rho - 0.5) ** 2).sum() - 0.5 * ((sigma / 0.1) ** 2).sum() - 0.5 * (spread / 0.2) ** 2)
+    assert tree.log_posterior(rho[None], sigma[None], np.array([spread]))[0] == pytest.approx(want + priors, abs=1e-3)
+    weight, shift, _ = tree.information(np.array([spread]))
+    mean, cov, moments = tree.down(tree.up(rho[None], sigma[None], weight, shift)[1])
+    gain = np.linalg.solve(total, prior[at]).T
+    assert mean[0].ravel() == pytest.approx(gain @ rows["z"], abs=1e-6)
+    assert np.allclose(cov[0, 3], (prior - gain @ prior[at])[3 * n:4 * n, 3 * n:4 * n], atol=1e-7)
+    nation = np.kron(np.ones((1, u)), H.ar1_covariance(n, rho[0], sigma[0]))[:, at]
+    path = nation @ np.linalg.solve(total, np.column_stack([rows["z"], nation.T]))
+    second = np.outer(path[:, 0], path[:, 0]) + H.ar1_covariance(n, rho[0], sigma[0]) - path[:, 1:]
+    assert np.allclose(moments[0, 0], second, atol=1e-6)
+
+
+def test_intervals_match_a_random_walk(spark):
     cells, units = _planted_cells(spark)
-    post = H.fit_folds(cells, units, [2024], estimate=False)["posterior"]
-    want = {r.node: r.mean for r in post.where("level = 'state'").collect()}
-    zeta = spark.createDataFrame([(2024, H.DEFAULT_START["sigma_zeta"])], "fold int, sigma_zeta double")
-    info = H.unit_information(H.fold_cells(cells, [2024]), H.fold_units(units, [2024]), zeta, 2000, 4)
-    rows = info.join(units.selectExpr("state AS node", "region"), "node").toPandas()
-    start = {2024: ([0.5] * 4, [0.05] * 4)}
-    got = H.level_estimator(start, most_steps=0)(rows)
-    for state, mean in zip(got["state"], got["mean"]):
-        assert mean == pytest.approx(want[state][:6], abs=1e-8)
+    # Few units, so that the parameters stay uncertain.
+    rows = _curves(spark, cells.where("state < 'S12'"), units.where("state < 'S12'"), [2012])
+    tree, ahead = M.UnitTree(rows, 3), M.UnitTree(rows, 4)
+    found = []
+    for seed in (1, 2):
+        sample = M.posterior_sample(tree, np.full(4, 0.3), np.full(4, 0.05), 0.04, seed=seed)
+        found.append(100 / 4 * M.forecast_quantiles(ahead, [0.1, 0.5, 0.9], sample, seed))
+    assert np.abs(found[0] - found[1]).max() < 0.15
+    # A plain Metropolis walk over the same density, from the same priors.
+    rng, at = np.random.default_rng(5), np.array([0.3] * 4 + [0.05] * 4 + [0.04])
+    density = lambda x: (tree.log_posterior(x[None, :4], x[None, 4:8], x[None, 8])[0]
+                         if (np.abs(x[:4]) < 1).all() and (x[4:8] >= 0.01).all() and x[8] > 0.001 else -np.inf)
+    now, kept = density(at), []
+    for turn in range(24000):
+        new = at + rng.normal(size=9) * np.array([0.3] * 4 + [0.02] * 4 + [0.002]) * rng.choice([0.3, 1.0])
+        value = density(new)
+        if np.log(rng.random()) < value - now:
+            at, now = new, value
+        kept.append(at)
+    walk = np.array(kept[4000::5])
+    walked = M.forecast_quantiles(ahead, [0.1, 0.5, 0.9], (walk[:, :4], walk[:, 4:8], walk[:, 8], np.full(len(walk), 1 / len(walk))))
+    assert np.abs(25 * walked - found[0]).max() < 0.3
+
+
+def test_thousands_of_units_fit(spark):
+    # Made-up errors of 3,000 units, one cell for each cycle.
+    rng = np.random.default_rng(2)
+    units = pd.DataFrame({"state": [f"U{i:04}" for i in range(3000)]})
+    units["division"], units["region"] = [f"D{i % 60}" for i in range(3000)], [f"R{i % 6}" for i in range(3000)]
+    rows = []
+    nation, own = rng.normal(0, 0.1, 4), np.zeros(3000)
+    for t in range(4):
+        own = 0.5 * own + rng.normal(0, 0.08, 3000)
+        for k in range(2):
+            z = nation[t] + own + rng.normal(0, np.hypot(0.03, 0.02), 3000)
+            rows.append(pd.DataFrame({"pollster": f"P{k}", "year": 2000 + 4 * t, "state": units["state"], "z": z, "v": 0.02 ** 2}))
+    curves = M.spread_curves(spark.createDataFrame(pd.concat(rows)), 2000, 4)
+    found = M.fit_parameters(curves, spark.createDataFrame(units), [2016], 2000, 4, H.DEFAULT_START).first()
+    assert found.settled
+    assert (found.rho[3], found.sigma[3], found.sigma_zeta) == pytest.approx((0.5, 0.08, 0.03), rel=0.1)
