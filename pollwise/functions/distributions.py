@@ -126,3 +126,41 @@ def _nan_to_null(c: Column) -> Column:
 def t_two_sided_p_col(t: Column, dof: Column) -> Column:
     """Two-sided Student t p-value as a column; null where undefined."""
     return _nan_to_null(_t_p_udf(t.cast("double"), dof.cast("double")))
+
+
+def gamma_p(a: float, x: float) -> float:
+    """Regularized lower incomplete gamma function P(a, x)."""
+    if x <= 0.0:
+        return 0.0
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1.0:
+        term = total = 1.0 / a
+        k = a
+        while term > total * 1e-15:
+            k += 1.0
+            term *= x / k
+            total += term
+        return min(1.0, front * total)
+    # Continued fraction of the upper function (modified Lentz method).
+    b = x + 1.0 - a
+    c, d = 1e300, 1.0 / b
+    h, i = d, 0
+    while True:
+        i += 1
+        b += 2.0
+        step = i * (a - i)
+        d = 1.0 / (step * d + b)
+        c = b + step / c
+        h *= c * d
+        if abs(c * d - 1.0) < 1e-14:
+            return 1.0 - front * h
+
+
+@pandas_udf(T.DoubleType())
+def _chi_square_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
+    return pd.Series([gamma_p(k / 2.0, v / 2.0) if pd.notna(v) and k > 0 else np.nan for v, k in zip(x, dof)], dtype="float64")
+
+
+def chi_square_cdf_col(x: Column, dof: Column) -> Column:
+    """P(X <= x) for a chi-square variable as a column; null where undefined."""
+    return _nan_to_null(_chi_square_udf(x.cast("double"), dof.cast("double")))

@@ -11,12 +11,18 @@ by the number of cycles, not by the number of observations.
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.distributions import t_quantile, t_two_sided_p_col
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def ols_moments(df: DataFrame, y: str, x: str) -> DataFrame:
     """One-row sufficient statistics of a pooled line of ``y`` on ``x``."""
@@ -141,6 +147,50 @@ def local_quadratic(df: DataFrame, x: str, y: str, span: float = 0.75) -> DataFr
                          F.when(ok, F.col("_num") / F.col("_det")).alias("fit"))
 
 
+def local_quadratic_band(df: DataFrame, x: str, y: str, span: float = 0.75, level: float = 0.95) -> DataFrame:
+    """:func:`local_quadratic` with its standard error and confidence band.
+
+    The fit is a weighted sum of the observations (Cleveland and Devlin, 1988);
+    the sums of its squared coefficients give the effective degrees of freedom
+    ``df``, not rounded.  All but ``fit`` are null if a fit is, or if no variation is
+    left.  Observations of one x have equal coefficients, so three sums for each
+    distinct x are all that a task needs.
+    """
+    value = F.col(y).cast("double")
+    per_x = df.where(F.col(x).isNotNull() & value.isNotNull()).groupBy(F.col(x).cast("int").alias("x")).agg(
+        F.count("*").alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
+
+    def band(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("x", ignore_index=True)
+        at, n = rows["x"].to_numpy(float), rows["n"].to_numpy(float)
+        share = np.full((len(at), len(at)), np.nan)  # one observation's part in the fit at each x
+        q = int(np.floor(span * n.sum()))
+        for i, target in enumerate(at):
+            d = np.abs(at - target)
+            order = np.argsort(d, kind="stable")
+            reach = d[order][np.searchsorted(np.cumsum(n[order]), q)] if q else 0.0
+            w = np.where(d < reach, (1 - (d / reach) ** 3) ** 3, 0.0) if reach else (d == 0).astype(float)
+            if q >= 3 and (w > 0).sum() >= 3:
+                powers = (at - target)[:, None] ** np.arange(3)
+                share[i] = w * (powers @ np.linalg.solve(powers.T @ (powers * (w * n)[:, None]), [1.0, 0.0, 0.0]))
+        out = pd.DataFrame({x: rows["x"], "fit": share @ rows["sum"]})
+        both = share + share.T - (share * n) @ share.T
+        pairs = np.outer(n, n)
+        d1 = n.sum() - 2 * (n * np.diag(share)).sum() + (pairs * share ** 2).sum()
+        d2 = n.sum() - 2 * (n * np.diag(both)).sum() + (pairs * both ** 2).sum()
+        if np.isfinite(d1) and d1 > 1e-9 * n.sum():
+            left = (rows["squares"] - 2 * out["fit"] * rows["sum"] + n * out["fit"] ** 2).sum()
+            out["se"] = np.sqrt(max(left, 0.0) / d1 * (share ** 2 * n).sum(axis=1))
+            out["df"] = d1 ** 2 / d2
+            reach = t_quantile(0.5 + level / 2, d1 ** 2 / d2) * out["se"]
+            out["lower"], out["upper"] = out["fit"] - reach, out["fit"] + reach
+        return out.reindex(columns=[x, "fit", "se", "df", "lower", "upper"])
+
+    found = per_x.withColumn("all", F.lit(1)).groupBy("all").applyInPandas(
+        lambda rows: band(rows), f"{x} int, fit double, se double, df double, lower double, upper double")
+    return found.select(x, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("fit", "se", "df", "lower", "upper")])
+
+
 def cycle_pair_correlation(values: DataFrame, group: str, unit: str, time: str, value: str) -> DataFrame:
     """Per group, the Pearson correlation of unit values between each two cycles.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pollwise.functions.columns import inv_logit
 from pollwise.operators import cells as cells_ops
-from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys, stats
+from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys, races, stats
 from pollwise.plans import runs
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, STEP, VOTE_ORDER_YEAR
 from pollwise.session import path_exists, read_marker, write_marker
@@ -200,3 +200,49 @@ def pollster_draw_report(spark: SparkSession, root: str, out: str | None = None)
     sampled, index = [spark.read.parquet(tables.table_path(root, name))
                      for name in ("pollster_fit_draws", "pollster_fit_index")]
     return tables.write_and_reload(spark, draws.pollster_draw_quantiles(sampled, index), base)
+
+
+def daily_poll_averages_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every race's poll average as it stood on each day of the campaign, written as
+    a report table."""
+    base = out.rstrip("/") if out else runs.new_dir(spark, "daily_poll_averages")
+    polls = tables.load_polls(spark, tables.table_path(root, "polls"))
+    return tables.write_and_reload(spark, races.daily_averages(polls, tables.read_state_map(spark, root)), base)
+
+
+def pollster_ratings_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Pollsters rated over all elections against their rivals in the same races.
+
+    Writes the validated polls and the report table.
+    """
+    base = out.rstrip("/") if out else runs.new_dir(spark, "pollster_ratings")
+    polls, state_map = tables.load_polls(spark, tables.table_path(root, "polls")), tables.read_state_map(spark, root)
+    tables.write_validated(cleaning.classify_polls(polls, state_map), base + "/validated_polls")
+    clean = tables.read_validated(spark, base + "/validated_polls", "clean")
+    return tables.write_and_reload(spark, races.pollster_ratings(clean), base + "/ratings")
+
+
+def states_won_outlook_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How likely each number of states won was, from polls and the joint forecast
+    of their errors, beside the number that was won.
+
+    Writes the validated polls, the joint forecasts, each state's probability and
+    the report table.
+    """
+    base = out.rstrip("/") if out else runs.new_dir(spark, "states_won_outlook")
+    polls, state_map = tables.load_polls(spark, tables.table_path(root, "polls")), tables.read_state_map(spark, root)
+    tables.write_validated(cleaning.classify_polls(polls, state_map), base + "/validated_polls")
+    clean = tables.read_validated(spark, base + "/validated_polls", "clean")
+    joint = tables.write_and_reload(spark, runs.joint_state_forecasts(spark, root), base + "/joint_forecasts")
+    spreads = runs.variance_components(spark, root).where(F.col("fold").isin(BACKTEST_CUTOFFS)).select(
+        F.col("fold").alias("cutoff"), "sigma_zeta").distinct()
+    outlook = tables.write_and_reload(spark, races.race_outlook(
+        counts.poll_counts(clean), spreads, runs.rolling_backtest(spark, root).drop("mean_pts")), base + "/states")
+
+    results = counts.two_party_share(tables.read_vote_returns(spark, root), state_map).select(
+        F.col("year").alias("cutoff"), "state", (F.col("dem_share") > 0.5).cast("int").alias("won"))
+    # A sum over fewer results than races would pass for a real number.
+    actual = outlook.join(results, ["cutoff", "state"], "left").groupBy("cutoff").agg(
+        F.when(F.count("won") == F.count("*"), F.sum("won")).cast("int").alias("actual_wins"))
+    wins = races.wins_distribution(outlook, joint.where(F.col("cutoff").isin(BACKTEST_CUTOFFS)))
+    return tables.write_and_reload(spark, wins.join(actual, "cutoff"), base + "/report")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pollwise.operators import cells as cells_ops
 from pollwise.functions.columns import to_points
-from pollwise.operators import cleaning, correlation, counts, draws, effects, hierarchy, keys, stats, tree_model
+from pollwise.operators import cleaning, correlation, counts, draws, effects, hierarchy, keys, races, stats, tree_model
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, N_CYCLES, STEP, Inputs
 from pollwise.session import work_path
 from pollwise.sources import schemas, store, tables
@@ -82,6 +82,11 @@ def final_window_polls(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.final_window_polls(Inputs(spark, root).clean)
 
 
+def herding_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the last polls of each race agree more than chance allows."""
+    return races.herding_check(counts.poll_counts(cleaning.final_window_polls(Inputs(spark, root).clean)))
+
+
 def poll_counts(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).counts
 
@@ -290,6 +295,11 @@ def spread_trend(spark: SparkSession, root: str, span: float = 0.75) -> DataFram
     return stats.local_quadratic(pce, "year", "sigma_q50", span)
 
 
+def spread_trend_band(spark: SparkSession, root: str, span: float = 0.75) -> DataFrame:
+    """The smoothed between-state spread with its 95% confidence band."""
+    return stats.local_quadratic_band(Inputs(spark, root).pollster_cycle_effects, "year", "sigma_q50", span)
+
+
 def pollster_profile(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     pce = inp.pollster_cycle_effects
