@@ -4,6 +4,7 @@ Suffix arrays find every repeated string of ``LENGTH`` bytes.  They are sparse:
 suffixes are grouped by an anchor, the ``GRAM``-byte string of smallest hash in
 each window of ``LENGTH`` bytes.  Equal windows have equal anchors, so no match
 is lost, and only the surroundings of anchors that occur twice are compared.
+Windows around a very common anchor are dealt anew, by all of their bytes.
 
 Documents are dealt into chunks of bounded size, anchors into buckets.  In a
 bucket the windows arrive in document order, batch by batch: each batch gets
@@ -24,8 +25,10 @@ from pollwise.llm.words import byte_slices, byte_sums, mix, span_hashes
 from pollwise.sources.tables import table_path
 
 LENGTH, GRAM = 50, 25
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES, SLICE = 4 << 20, 1 << 18
 BATCH = 1 << 16
+#: Different surroundings, in all or in one chunk, that make an anchor common.
+COMMON, COMMON_IN_CHUNK = 2048, 16
 NEVER = np.iinfo(np.int64).max
 
 
@@ -79,7 +82,7 @@ def chunk_runs(table: pa.Table) -> tuple[pa.Table, np.ndarray, Runs]:
     """A chunk's rows in document order, their ids and the runs of their texts."""
     table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     parts, found, base, offsets = [], [], 0, [np.zeros(1, np.int64)]
-    for _, data, bounds in byte_slices(table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())):
+    for _, data, bounds in byte_slices(table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string()), SLICE):
         start, count, key, context = slice_runs(data, bounds)
         found.append((start + base, count, key, context))
         parts.append(data)
@@ -173,9 +176,11 @@ def _join(column: pa.ChunkedArray, kind: str) -> np.ndarray:
 
 
 ANCHORS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary())])
-TWICE = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("mixed", pa.binary())])
+TWICE = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("mixed", pa.binary()),
+                   ("common", pa.binary())])
 CONTEXTS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("runs", pa.binary()),
-                      ("contexts", pa.binary()), ("docs", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+                      ("contexts", pa.binary()), ("docs", pa.binary()), ("counts", pa.binary()), ("shifts", pa.binary()),
+                      ("texts", pa.binary())])
 MASKS = pa.schema([("chunk", pa.int64()), ("runs", pa.binary()), ("masks", pa.binary())])
 
 
@@ -194,7 +199,7 @@ def whole_characters(removed: np.ndarray, data: np.ndarray, starts: np.ndarray)
     return removed
 
 
-def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, characters: bool = False, common: int = COMMON) -> DataFrame:
     """``docs`` with ``kept``, its text's bytes without the repeated ones, and
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes).
 
@@ -202,7 +207,8 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     document of smaller ``doc_id``; strings are judged on the input texts.  A
     null text is empty, a null ``doc_id`` is the smallest, and rows of one
     ``doc_id`` don't repeat each other.  With ``characters``, a character of
-    which a byte goes is removed whole.  Columns of ``docs`` (``doc_id`` long, ``text``)
+    which a byte goes is removed whole.  ``common`` is the number of different
+    surroundings from which on an anchor's windows are dealt anew.  Columns of ``docs`` (``doc_id`` long, ``text``)
     that have the name of an added one, or ``chunk``, are replaced.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "chunk")
@@ -218,6 +224,11 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     def anchors(table: pa.Table) -> pa.Table:
         _, _, runs = chunk_runs(table)
         own = np.unique(runs.first)
+        own = own[np.argsort(runs.key[own], kind="stable")]
+        # A few surroundings are enough to tell that an anchor is common.
+        same = np.concatenate([np.zeros(min(COMMON_IN_CHUNK, len(own)), bool),
+                               runs.key[own[COMMON_IN_CHUNK:]] == runs.key[own[:-COMMON_IN_CHUNK]]])
+        own = own[~same]
         # Half a hash tells an anchor within its bucket, half one its surroundings.
         both = (runs.key[own] << np.uint64(32)) | (runs.context[own] & low)
         chunk = table["chunk"][0].as_py()
@@ -229,10 +240,11 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
         keys, first, kinds = np.unique(both >> np.uint64(32), return_index=True, return_counts=True)
         twice = keys[np.add.reduceat(counts, first) > 1] if len(keys) else keys
         mixed, bucket = keys[kinds > 1], table["bucket"][0].as_py()
+        known = [np.unique(k >> np.uint64(32), return_counts=True) for k in each]
+        often = np.unique(np.concatenate([keys[kinds >= common], *[k[n >= min(common, COMMON_IN_CHUNK)] for k, n in known]]))
         rows = []
-        for chunk, k in zip(table["chunk"], each):
-            k = np.unique(k >> np.uint64(32))
-            rows.append((bucket, chunk.as_py(), *[k[_among(k, x)].astype(np.uint32).tobytes() for x in (twice, mixed)]))
+        for chunk, (k, _) in zip(table["chunk"], known):
+            rows.append((bucket, chunk.as_py(), *[k[_among(k, x)].astype(np.uint32).tobytes() for x in (twice, mixed, often)]))
         return _table(rows, TWICE)
 
     def contexts(table: pa.Table, found: pa.Table) -> pa.Table:
@@ -241,21 +253,34 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
         bucket, chunk, rows = bucket_of(runs.key[chosen]), table["chunk"][0].as_py(), []
         short = (runs.key[chosen] & low).astype(np.uint32)
         order = np.argsort(bucket, kind="stable")
-        for b, twice, mixed in zip(*(found[c].to_pylist() for c in ("bucket", "keys", "mixed"))):
+        spread = []
+        for b, twice, mixed, often in zip(*(found[c].to_pylist() for c in ("bucket", "keys", "mixed", "common"))):
             here = order[slice(*np.searchsorted(bucket[order], [b, b + 1]))]
             here = here[np.isin(short[here], np.frombuffer(twice, np.uint32))]
+            dealt_anew = np.isin(short[here], np.frombuffer(often, np.uint32))
+            spread.append(chosen[here[dealt_anew]])
+            here = here[~dealt_anew]
             part, with_text = chosen[here], np.isin(short[here], np.frombuffer(mixed, np.uint32))
             text = runs.data[spans(runs.start[part[with_text]], runs.count[part[with_text]] + LENGTH - 1)]
             columns = [part.astype(np.uint32), runs.context[part], ids[runs.row[part]],
-                       (runs.count[part] + 128 * with_text).astype(np.uint8), text]
+                       (runs.count[part] + 128 * with_text).astype(np.uint8), np.zeros(len(part), np.uint8), text]
             if len(part):
                 rows.append((b, chunk, *[c.tobytes() for c in columns]))
+        part = np.concatenate(spread) if spread else chosen[:0]
+        if len(part):
+            # Each window is a run of its own, which equal bytes alone repeat.
+            shift, run = spans(np.zeros(len(part), np.int64), runs.count[part]), np.repeat(part, runs.count[part])
+            start = runs.start[run] + shift
+            whole = span_hashes(byte_sums(runs.data), start, start + LENGTH)
+            rows += [(b, chunk, *columns, b"") for b, *columns in _parts(bucket_of(whole), [
+                run.astype(np.uint32), whole, ids[runs.row[run]], np.ones(len(run), np.uint8), shift.astype(np.uint8)])]
         return _table(rows, CONTEXTS)
 
     def compare(table: pa.Table) -> pa.Table:
         counts = _join(table["counts"], "u1").astype(np.int64)
         masks = repeated_windows(_join(table["contexts"], "u8"), _join(table["docs"], "i8"), counts % 128,
                                  counts >= 128, _join(table["texts"], "u1"))
+        masks <<= _join(table["shifts"], "u1").astype(np.uint64)
         rows, at = [], 0
         for chunk, run in zip(table["chunk"], table["runs"]):
             run = np.frombuffer(run.as_py(), np.uint32)
@@ -267,7 +292,7 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         table, ids, runs = chunk_runs(table)
         masks = np.zeros(len(runs.start), np.uint64)
-        masks[_join(found["runs"], "u4")] = _join(found["masks"], "u4")
+        np.bitwise_or.at(masks, _join(found["runs"], "u4"), _join(found["masks"], "u4").astype(np.uint64))
         # Runs equal to an earlier document's in the chunk repeat it whole.
         masks = np.where(ids[runs.row[runs.first]] < ids[runs.row], np.uint64(0xFFFFFFFF), masks[runs.first])
         hit = np.flatnonzero(masks)
@@ -291,8 +316,9 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
 
     schema = docs.schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
     ddl = {"anchors": "bucket long, chunk long, keys binary",
-           "twice": "bucket long, chunk long, keys binary, mixed binary", "masks": "chunk long, runs binary, masks binary",
-           "contexts": "bucket long, chunk long, runs binary, contexts binary, docs binary, counts binary, texts binary"}
+           "twice": "bucket long, chunk long, keys binary, mixed binary, common binary", "masks": "chunk long, runs binary, masks binary",
+           "contexts": "bucket long, chunk long, runs binary, contexts binary, docs binary, counts binary, "
+                       "shifts binary, texts binary"}
     grouped = lambda: dealt.groupBy("chunk")
     twice = grouped().applyInArrow(anchors, ddl["anchors"]).groupBy("bucket").applyInArrow(repeated, ddl["twice"])
     around = grouped().cogroup(twice.groupBy("chunk")).applyInArrow(contexts, ddl["contexts"])

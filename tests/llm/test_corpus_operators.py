@@ -134,13 +134,29 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows, empty):
 
 def test_repeated_text_matches_all_strings(docs, rows, empty, monkeypatch):
     monkeypatch.setattr(repeated_text, "CHUNK_BYTES", 20_000)
-    found, first = repeated_text.remove_repeats(docs).toPandas().set_index("doc_id"), {}
+    _compare_repeats(repeated_text.remove_repeats(docs), rows)
+    _compare_repeats(repeated_text.remove_repeats(docs, common=2), rows)
+    assert repeated_text.remove_repeats(empty).count() == 0
+
+
+def test_a_phrase_in_every_document(spark, monkeypatch):
+    # Made-up texts that share 30 bytes, and in part more around them.
+    monkeypatch.setattr(repeated_text, "CHUNK_BYTES", 5_000)
+    rng, phrase = random.Random(2), "the phrase that all texts hold"
+    texts = [_text(rng, 3) + rng.choice(["", " a few more words", " and other ones"]) + phrase + rng.choice([" then this one ends", "!"]) +
+             _text(rng, 4) for _ in range(300)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    _compare_repeats(repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")), rows)
+
+
+def _compare_repeats(table, rows):
+    found, first = table.toPandas().set_index("doc_id"), {}
     for doc, text, *_ in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()
         gone = {k for i in range(len(data) - 49) if first.setdefault(data[i:i + 50], doc) < doc for k in range(i, i + 50)}
         assert bytes(found.loc[doc, "kept"]) == bytes(b for i, b in enumerate(data) if i not in gone)
         assert found.loc[doc, "n_spans"] == sum(i - 1 not in gone for i in gone)
-    assert found["n_removed"].sum() > 0 and repeated_text.remove_repeats(empty).count() == 0
+    assert found["n_removed"].sum() > 0
 
 
 def test_mix_meets_targets(docs, rows, empty):
