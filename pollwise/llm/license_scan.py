@@ -14,16 +14,27 @@ from pollwise.sources.tables import table_path
 
 #: Common license notices, by identifier.  Those of the GNU licenses differ in a
 #: few words only, so of these the part that names license and version stands
-#: here: less than 4/5 of it is in the notice of any other.
+#: here: less than 4/5 of it is in the notice of any other.  All BSD licenses begin
+#: alike (``BSD``); one with two clauses goes on after the second with the
+#: disclaimer, one with three with a clause on names.
 NOTICES = {
     "AGPL-3.0": "terms of the GNU Affero General Public License as published by the Free Software Foundation, either "
                 "version 3 of the License, or",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met",
+    "BSD-2-Clause": "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
+    "BSD-3-Clause": "may be used to endorse or promote products derived from this software without specific prior written permission",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC-4.0-text": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-NC-ND-4.0-text": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+                            "License.",
+    "CC-BY-NC-SA-4.0-text": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+                            "License.",
+    "CC-BY-ND-4.0-text": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA-4.0-text": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "GPL-2.0": "terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of "
                "the License, or",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",

@@ -197,6 +197,19 @@ def test_fingerprints_follow_terms(docs, rows):
     assert len(set.union(*marks.values())) == len(marks)
 
 
+def test_lexicon_is_the_frequency_band_of_long_texts(spark):
+    # Made-up texts of 2,000 distinct words, most of them rare.
+    rng = random.Random(3)
+    texts = [" ".join({f"r{rng.randrange(10 ** 7)}" for _ in range(1900)} | {f"c{rng.randrange(400)}" for _ in range(100)}) for _ in range(400)]
+    counts = Counter(w for t in texts for w in set(t.split()))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    terms = spark.createDataFrame([(w,) for w, n in counts.items() if 8 <= n <= 160], "w string").selectExpr("xxhash64(w) AS term")
+    found = {r["term"] for r in fingerprints.lexicon_terms(docs, 0.02, 0.4).collect()}
+    assert found == {r["term"] for r in terms.collect()} and len(found) > 300
+    bits = sum(x.bit_count() for x in fingerprints.choose_lexicon(docs, 0.02, 0.4))
+    assert len(found) * 0.99 <= bits <= len(found)
+
+
 def test_license_notices_are_found(docs, rows, spark, empty):
     found = license_scan.find_notices(docs).collect()
     assert [(r["doc_id"], r["license"], r["containment"]) for r in found] == [
@@ -216,6 +229,10 @@ def test_published_notices_name_their_license(spark):
     gnu = ("This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as published "
            "by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n"
            "# This program is distributed in the hope that it will be useful,\n# but WITHOUT ANY WARRANTY")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n\n2. Redistributions in binary ")
+    distribution = "form must reproduce this notice in the documentation\nand/or other materials provided with the distribution."
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License. To view a copy, visit"
     texts = {
         "GPL-2.0": gnu.format("program", ";", "General Public License", ";", "2"),
         "GPL-3.0-text": gnu.format("program", ":", "General Public License", ",", "3"),
@@ -225,6 +242,14 @@ def test_published_notices_name_their_license(spark):
         "AGPL-3.0": gnu.format("program", ":", "Affero General Public License", ",", "3"),
         "ISC": "Copyright (c) A B\n\n" + license_scan.NOTICES["ISC"] + "\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"",
         "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify",
+        "BSD BSD-2-Clause": bsd + distribution + "\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"",
+        "BSD BSD-3-Clause": bsd + distribution + "\n\n3. Neither the name of the copyright holder nor the names of its\ncontributors may be "
+                            "used to endorse or promote products derived from\nthis software without specific prior written permission.\n\n"
+                            "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
+        "CC-BY-4.0": commons.format(""), "CC-BY-SA-4.0-text": commons.format("-ShareAlike"),
+        "CC-BY-NC-4.0-text": commons.format("-NonCommercial"), "CC-BY-ND-4.0-text": commons.format("-NoDerivatives"),
+        "CC-BY-NC-SA-4.0-text": commons.format("-NonCommercial-ShareAlike"),
+        "CC-BY-NC-ND-4.0-text": commons.format("-NonCommercial-NoDerivatives"),
         "MIT-grant MIT-text": "MIT License\n\n" + license_scan.NOTICES["MIT-grant"] + "\n\nThe above copyright notice",
     }
     docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
