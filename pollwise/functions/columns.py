@@ -81,3 +81,8 @@ def cycle_number(year: Column | str, first_year: int = 2000, step: int = 4) -> C
 def trimmed(c: Column | str) -> Column:
     """Text with leading and trailing white space removed; inner text kept."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
+def utc_day(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(c)) / 86400).cast("int"))

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.functions.columns import normal_cdf, trimmed
+from pollwise.functions.columns import normal_cdf, trimmed, utc_day
 from pollwise.functions.distributions import chi_square_cdf_col
 from pollwise.operators.cleaning import rejection_reason
 from pollwise.operators.counts import poll_counts
@@ -71,7 +71,7 @@ def daily_averages(polls: DataFrame, state_map: DataFrame, days: int = 21) -> Da
     arrives to the day before the next one does.
     """
     versions = polls.dropDuplicates(["poll_id", "loaded_at"])
-    arrived = F.to_date("loaded_at")
+    arrived = utc_day("loaded_at")
     following = F.lead(arrived).over(Window.partitionBy("poll_id").orderBy("loaded_at"))
     codes = state_map.select(F.col("state").alias("_code")).distinct()
     # Results come after the campaign, so no rule on them can apply.

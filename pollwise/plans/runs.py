@@ -10,6 +10,7 @@ read back.  Every parameter defaults to the setting the reports use.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pollwise.operators import cells as cells_ops
 from pollwise.functions.columns import to_points
 from pollwise.operators import cleaning, correlation, counts, draws, effects, hierarchy, keys, races, stats, tree_model
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, N_CYCLES, STEP, Inputs
-from pollwise.session import work_path
+from pollwise.session import read_marker, work_path, write_marker
 from pollwise.sources import schemas, store, tables
 from pollwise.streaming import feeds
 
@@ -486,7 +487,20 @@ def correlated_state_errors(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- the feed
 
 def _feed_dir(spark: SparkSession, root: str, name: str) -> str:
-    return output_dir(spark, root, "streams", name)
+    """Where a stream over the polls in ``root`` keeps its state.
+
+    A stream goes on from there as long as files are only added.  When one that
+    it has read was changed or is gone, it starts afresh in a new folder.
+    """
+    base = output_dir(spark, root, "streams", name)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables.table_path(root, "polls"))
+             .select("path", F.concat_ws(" ", "length", F.unix_micros("modificationTime"))))
+    found, saved = dict(tuple(r) for r in files.collect()), read_marker(spark, f"{base}/files.json")
+    state = json.loads(saved) if saved else {"start": 0, "files": {}}
+    if any(found.get(path) != version for path, version in state["files"].items()):
+        state["start"] += 1
+    write_marker(spark, f"{base}/files.json", json.dumps({"start": state["start"], "files": found}))
+    return f"{base}/{state['start']}"
 
 
 def stream_clean_polls(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollwise.functions.columns import trimmed
+from pollwise.functions.columns import trimmed, utc_day
 from pollwise.operators import cells as cells_ops
 from pollwise.operators import cleaning, counts
 from pollwise.session import is_folder
@@ -140,7 +140,7 @@ def run_late_arrivals(spark: SparkSession, source: str, base: str,
 
 def run_daily_arrivals(spark: SparkSession, source: str, base: str,
                        files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving rows per UTC calendar day of ``loaded_at`` (one-day tumbling windows).
+    """Arriving rows per UTC calendar day of ``loaded_at``.
 
     Each batch writes per (day, poll_id, pollster) row counts; the final
     table sums rows and counts distinct polls and trimmed pollster names.
@@ -148,8 +148,7 @@ def run_daily_arrivals(spark: SparkSession, source: str, base: str,
     parts = f"{base}/daily_parts"
 
     def handle(df: DataFrame, bid: int) -> None:
-        day = F.window("loaded_at", "1 day").start.cast("date")
-        daily = df.groupBy(day.alias("day"), "poll_id", trimmed("pollster").alias("pollster")).agg(
+        daily = df.groupBy(utc_day("loaded_at").alias("day"), "poll_id", trimmed("pollster").alias("pollster")).agg(
             F.count(F.lit(1)).alias("n_rows"))
         _write_batch(daily, parts, bid)
 

@@ -7,7 +7,9 @@ import shutil
 from pyspark.sql import functions as F
 
 from compare import data_root
+from pollwise.functions.columns import utc_day
 from pollwise.operators import cells, cleaning, counts
+from pollwise.plans import runs
 from pollwise.sources import tables
 from pollwise.streaming import feeds
 
@@ -84,3 +86,31 @@ def test_daily_arrivals_restart_does_not_double_count(spark, tmp_path):
     assert sum(r.n_rows for r in once) == polls.count()
     by_day = polls.groupBy(F.to_date("loaded_at").alias("day")).count()
     assert {r.day: r.n_rows for r in once} == {r.day: r["count"] for r in by_day.collect()}
+
+
+def test_streams_follow_a_replaced_table(spark, tmp_path):
+    polls = tables.read_polls(spark, data_root("odd"))
+    root = tmp_path / "root"
+    root.mkdir()
+    shutil.copy(os.path.join(data_root("odd"), "state_map.parquet"), root)
+    queries = [runs.stream_clean_polls, runs.stream_cell_errors, runs.stream_late_arrivals, runs.stream_daily_arrivals]
+    some = polls.where("year = 2012")
+    for table in (polls, some):
+        _deliver(table, str(root), "polls", str(tmp_path / f"{table is some}"))
+        clean = cleaning.clean_polls(table, tables.read_state_map(spark, str(root)))
+        found = [query(spark, str(root)) for query in queries]
+        assert _same(found[0], clean) and _same(found[1], cells.cell_errors(counts.poll_counts(clean)))
+        late = table.where(F.to_date("loaded_at") > F.col("election_date")).count()
+        assert found[2].agg(F.sum("n_rows")).first()[0] == late
+        assert found[3].agg(F.sum("n_rows")).first()[0] == table.count()
+
+
+def test_days_are_utc_in_any_time_zone(spark):
+    times = spark.sql("select timestamp_seconds(86400 * 20000 - 1) as at union all select timestamp_seconds(86400 * 20000)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        days = [r[0] for r in times.select(F.unix_date(utc_day("at"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(days) == [19999, 20000]
