@@ -22,6 +22,9 @@ from pyspark.sql.functions import pandas_udf
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Scale of the half-normal prior on a unit's error scale, in log-odds.
+SCALE_PRIOR = 0.1
+
 
 def error_loadings(state_errors: DataFrame, scales: DataFrame) -> DataFrame:
     """``state``, ``year``, the unit's error ``scale`` and its ``loading``.
@@ -99,3 +102,61 @@ def correlated_state_errors(cells: DataFrame, grid: DataFrame, loadings: DataFra
                 "state", "year", F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
                 F.coalesce(_weighted(F.col("_w"), F.col("_f.mean")), F.lit(0.0)).alias("mean"),
                 F.least(square, F.coalesce(left, square)).alias("variance")))
+
+
+def factor_model(precision: np.ndarray, seen: np.ndarray, n_factors: int, scale_prior: float = SCALE_PRIOR,
+                 tol: float = 1e-6, most_steps: int = 5000) -> tuple[np.ndarray, np.ndarray]:
+    """Loadings and own variances of units whose errors share ``n_factors`` factors.
+
+    ``precision`` and ``seen`` (unit x cycle) tell how well and at what value a unit's
+    error was seen, precision 0 where it wasn't.  Expectation-maximisation: each
+    cycle's factors given all units, then each unit's loadings and variance given
+    the factors.  Both have half-normal or normal priors of scale ``scale_prior``,
+    which pull correlations that few cycles support towards 0.
+    """
+    n_units, n_cycles = seen.shape
+    loadings = 0.5 * scale_prior * np.random.default_rng(0).uniform(0.5, 1.0, (n_units, n_factors))
+    own, ridge = np.full(n_units, scale_prior ** 2 / 4), np.eye(n_factors) / scale_prior ** 2
+    for _ in range(most_steps):
+        weight = precision / (1 + own[:, None] * precision)
+        spread = np.linalg.inv(np.eye(n_factors) + np.einsum("it,ik,il->tkl", weight, loadings, loadings))
+        mean = np.einsum("tkl,it,il->tk", spread, weight * seen, loadings)
+        second = spread + mean[:, :, None] * mean[:, None, :]
+        new = np.linalg.solve(np.einsum("it,tkl->ikl", weight, second) + ridge, ((weight * seen) @ mean)[..., None])[..., 0]
+        left = (seen - new @ mean.T) ** 2 + np.einsum("ik,tkl,il->it", new, spread, new)
+        squares = ((own[:, None] * weight) ** 2 * left + own[:, None] - own[:, None] ** 2 * weight).sum(axis=1)
+        variance = (np.sqrt(n_cycles ** 2 + 4 * squares / scale_prior ** 2) - n_cycles) * scale_prior ** 2 / 2
+        change = max(np.abs(new - loadings).max(), np.abs(np.sqrt(variance) - np.sqrt(own)).max())
+        loadings, own = new, variance
+        if change < tol * scale_prior:
+            break
+    return loadings, own
+
+
+def joint_scales(cells: DataFrame, grid: DataFrame, sigma_zeta: float, n_factors: int = 2) -> DataFrame:
+    """``state``, ``scale`` and ``loadings`` of every unit, estimated together.
+
+    The product of two units' ``loadings`` is the correlation of their errors.
+    Cells are summed per unit and cycle first, so the fit gets one row for each.
+    """
+    u = F.lit(1.0) / (F.col("v") + F.lit(sigma_zeta ** 2))
+    sums = cells.groupBy("state", "year").agg(F.sum(u).alias("u"), (F.sum(u * F.col("z")) / F.sum(u)).alias("seen"))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        table = rows.pivot(index="state", columns="year", values=["u", "seen"]).fillna(0.0).sort_index()
+        loadings, own = factor_model(table["u"].to_numpy(float), table["seen"].to_numpy(float), n_factors)
+        scale = np.sqrt((loadings ** 2).sum(axis=1) + own)
+        return pd.DataFrame({"state": table.index, "scale": scale, "loadings": list(loadings / scale[:, None])})
+
+    return (grid.select("state", "year").join(sums, ["state", "year"], "left").withColumn("all", F.lit(1))
+            .groupBy("all").applyInPandas(lambda rows: fit(rows), "state string, scale double, loadings array<double>"))
+
+
+def joint_pairs(scales: DataFrame) -> DataFrame:
+    """Every two units, each also with itself, with their scales and correlation."""
+    a, b = scales.alias("a"), scales.alias("b")
+    same = F.col("a.state") == F.col("b.state")
+    return a.join(b, F.col("a.state") <= F.col("b.state")).select(
+        F.col("a.state").alias("state_a"), F.col("b.state").alias("state_b"), F.col("a.scale").alias("scale_a"),
+        F.col("b.scale").alias("scale_b"), F.when(same, F.lit(1.0)).otherwise(
+            _weighted(F.col("a.loadings"), F.col("b.loadings"))).alias("correlation"))

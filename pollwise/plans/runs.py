@@ -478,6 +478,12 @@ def error_correlation_pairs(spark: SparkSession, root: str, states: list[str] |
     return correlation.pair_correlations(inp.loadings, inp.state_map, states)
 
 
+def joint_scales_and_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Error scales of every two units and their correlation, estimated together."""
+    inp = Inputs(spark, root)
+    return correlation.joint_pairs(correlation.joint_scales(inp.cells, inp.grid, inp.sigma_zeta))
+
+
 def correlated_state_errors(spark: SparkSession, root: str) -> DataFrame:
     """Unit-cycle errors where units with correlated errors inform each other."""
     inp = Inputs(spark, root)

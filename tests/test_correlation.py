@@ -58,3 +58,42 @@ def test_correlated_errors_match_dense_posterior(spark, panel):
             assert (row.mean, row.variance) == pytest.approx((mean[k], left[k, k]), abs=1e-12)
             assert row.n_cells == sum(c[2] == u for c in seen)
             assert math.isfinite(row.variance) and row.variance <= scales[k] ** 2
+
+
+def _planted_errors(n_cycles, seed=1):
+    """Made-up errors of 30 units with known scales and one common factor."""
+    rng = np.random.default_rng(seed)
+    scale, share = rng.uniform(0.04, 0.12, 30), rng.uniform(-0.9, 0.9, 30)
+    errors = scale[:, None] * (share[:, None] * rng.normal(size=n_cycles) + np.sqrt(1 - share[:, None] ** 2) * rng.normal(size=(30, n_cycles)))
+    noise = rng.uniform(0.01, 0.04, errors.shape)
+    return scale, np.outer(share, share), errors + noise * rng.normal(size=errors.shape), 1 / noise ** 2
+
+
+def test_planted_scales_and_correlations_are_recovered():
+    scale, true, seen, precision = _planted_errors(400)
+    precision[3, :50], seen[3, :50] = 0.0, 0.0  # cycles without polls
+    loadings, own = correlation.factor_model(precision, seen, 1)
+    found = np.sqrt((loadings ** 2).sum(axis=1) + own)
+    assert np.allclose(found, scale, rtol=0.15)
+    off = ~np.eye(30, dtype=bool)
+    assert np.abs((loadings @ loadings.T / np.outer(found, found) - true)[off]).max() < 0.15
+
+
+def test_few_cycles_give_better_correlations_than_raw_ones():
+    off, better = ~np.eye(30, dtype=bool), 0
+    for seed in range(10):
+        _, true, seen, precision = _planted_errors(6, seed)
+        loadings, own = correlation.factor_model(precision, seen, 2)
+        found = np.sqrt((loadings ** 2).sum(axis=1) + own)
+        raw = seen / np.linalg.norm(seen, axis=1)[:, None]
+        better += np.square((loadings @ loadings.T / np.outer(found, found) - true)[off]).mean() < np.square((raw @ raw.T - true)[off]).mean()
+    assert better >= 9
+
+
+def test_pairs_of_all_units(spark):
+    cells = spark.createDataFrame([("P", "A", 2000, 0.1, 0.001), ("P", "B", 2000, 0.1, 0.001), ("P", "A", 2004, -0.1, 0.001), ("P", "B", 2004, -0.1, 0.001)],
+                                  "pollster string, state string, year int, z double, v double")
+    grid = spark.createDataFrame([(s, y) for s in "ABC" for y in (2000, 2004)], "state string, year int")
+    found = {(r.state_a, r.state_b): r for r in correlation.joint_pairs(correlation.joint_scales(cells, grid, 0.01)).collect()}
+    assert len(found) == 6 and found["C", "C"].correlation == 1.0
+    assert found["A", "B"].correlation > 0.3 and abs(found["A", "C"].correlation) < 1e-3
