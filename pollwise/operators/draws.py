@@ -3,26 +3,32 @@
 Draw tables arrive wide: one column per parameter, with the parameter's
 indices inside its name (``mu_matrix_12_3`` is unit 12 in cycle 3).  The
 column names are schema metadata, so they are parsed on the driver into
-literal labels, and the wide rows are unpivoted with one ``explode`` of
-an array of labelled structs.
+constant labels, and the wide rows are unpivoted with one ``posexplode`` of
+an array of their values.
 
-Exact quantiles never buffer a group in one task: values are numbered
-within their group by the skew-safe :func:`~pollwise.operators.keys.number_rows`
-and only the (at most ten) order statistics each group needs are kept.
+Exact quantiles neither sort all values nor hold a group in one task: a sketch
+brackets every order statistic, and only the few values inside the brackets are
+told apart.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import QUANTILE_PROBS, normal_pdf, to_points
-from pollwise.operators.keys import number_rows, unit_positions
+from pollwise.operators.keys import unit_positions
 
 _DIGITS = re.compile(r"^[0-9]+$")
 
+# A quantile sketch is off by one rank in SKETCH_ACCURACY at most; brackets leave
+# three times as much room.
+SKETCH_ACCURACY = 1000
+BRACKET = 3 / SKETCH_ACCURACY
+
 
 def name_indices(name: str) -> tuple[int | None, int | None]:
     """First and second all-digit parts of an underscore-separated name."""
@@ -30,17 +36,6 @@ def name_indices(name: str) -> tuple[int | None, int | None]:
     return (parts[0] if parts else None, parts[1] if len(parts) > 1 else None)
 
 
-def _labelled(cols: list[str], value_of) -> Column:
-    items = []
-    for c in cols:
-        i1, i2 = name_indices(c)
-        items.append(F.struct(F.lit(c).alias("variable"),
-                              F.lit(i1).cast("int").alias("idx1"),
-                              F.lit(i2).cast("int").alias("idx2"),
-                              value_of(c).alias("value")))
-    return F.explode(F.array(*items))
-
-
 def unpivot_draws(wide: DataFrame, id_columns: list[str], keep=None) -> DataFrame:
     """Long rows (ids, variable, idx1, idx2, value) from a wide draw table.
 
@@ -55,8 +50,13 @@ def unpivot_draws(wide: DataFrame, id_columns: list[str], keep=None) -> DataFram
         return wide.select(*id_columns).limit(0).selectExpr(
             *id_columns, *[f"CAST(NULL AS {t.split()[1]}) AS {t.split()[0]}"
                            for t in schema.split(", ")])
-    long = wide.select(*id_columns, _labelled(params, lambda c: F.col(f"`{c}`").cast("double")).alias("_u"))
-    return long.select(*id_columns, "_u.variable", "_u.idx1", "_u.idx2", "_u.value")
+    # One array of values and one constant array of labels keep the plan small.
+    names = ", ".join(f"`{c}`" for c in params)
+    labels = F.from_json(F.lit(json.dumps([[c, *name_indices(c)] for c in params])), "array<array<string>>")
+    long = wide.select(*id_columns, F.posexplode(F.expr(f"array({names})").cast("array<double>")).alias("_i", "value"))
+    label = labels[F.col("_i")]
+    return long.select(*id_columns, label[0].alias("variable"), label[1].cast("int").alias("idx1"),
+                       label[2].cast("int").alias("idx2"), "value")
 
 
 def family_draws(wide: DataFrame, id_columns: list[str], prefix: str, n_indices: int) -> DataFrame:
@@ -81,13 +81,21 @@ def labelled_state_draws(fit_draws: DataFrame, state_map: DataFrame, first_year:
         F.col("draw").cast("bigint").alias("draw"), "chain", "value", to_points("value").alias("pts"))
 
 
+def number_draws(long: DataFrame) -> DataFrame:
+    """``long`` with ``k``, which numbers the draws of each unit-cycle in draw order.
+
+    A wide row gives every unit-cycle one draw, so no group is larger than the
+    others, and a sorted window streams through each.
+    """
+    return long.withColumn("k", F.row_number().over(Window.partitionBy("state", "year").orderBy("draw")))
+
+
 def state_draws_long(fit_draws: DataFrame, state_map: DataFrame, first_year: int = 2000,
                      step: int = 4) -> DataFrame:
     """:func:`labelled_state_draws` with ``k``, which numbers the draws of each
     unit-cycle in draw order."""
     labelled = labelled_state_draws(fit_draws, state_map, first_year, step)
-    return number_rows(labelled, order_by=["draw"], partition_by=["state", "year"]).select(
-        "state", "year", "draw", "chain", "k", "value", "pts")
+    return number_draws(labelled).select("state", "year", "draw", "chain", "k", "value", "pts")
 
 
 def forecast_draws_long(forecast_draws: DataFrame, state_map: DataFrame) -> DataFrame:
@@ -97,8 +105,7 @@ def forecast_draws_long(forecast_draws: DataFrame, state_map: DataFrame) -> Data
     labelled = fam.join(units, fam["idx1"] == units["s"]).select(
         "state", F.col("cutoff").cast("int").alias("year"), F.col("draw").cast("bigint").alias("draw"),
         "value")
-    numbered = number_rows(labelled, order_by=["draw"], partition_by=["year", "state"])
-    return numbered.select("state", "year", "draw", "k", "value", to_points("value").alias("pts"))
+    return number_draws(labelled).select("state", "year", "draw", "k", "value", to_points("value").alias("pts"))
 
 
 def flat_draws_long(flat: DataFrame, state_map: DataFrame, first_year: int = 2000, step: int = 4) -> DataFrame:
@@ -119,42 +126,49 @@ def flat_draws_long(flat: DataFrame, state_map: DataFrame, first_year: int = 200
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str,
                     probs: dict[str, float] = QUANTILE_PROBS,
-                    count_name: str = "n_draws") -> DataFrame:
-    """Type-7 sample quantiles per group, exactly, without buffering a group.
-
-    ``q = x[lo] + (h - lo)*(x[hi] - x[lo])`` with ``h = 1 + p*(m-1)``.
-    Values are numbered within the group (skew-safe), the group size comes
-    from the same numbering pass, and only rows at the needed ranks reach
-    the final aggregation.
+                    count_name: str = "n_draws", few_groups: bool = False) -> DataFrame:
+    """Type-7 sample quantiles per group, exactly, without sorting the values.
+
+    ``q = x[lo] + (h - lo)*(x[hi] - x[lo])`` with ``h = 1 + p*(m-1)``.  A first
+    pass sketches every group, which gives a narrow bracket of values around
+    each ``x[lo]`` and ``x[hi]``.  A second counts the values between brackets
+    and tells those inside apart, some 1% of a large group per quantile.  Both
+    are summed before the shuffle, so a hot group costs no task more than its
+    share.  ``few_groups`` says that the groups are parameters, cycles or
+    unit-cycles, whose brackets every task can hold.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_x"))
-    ranked = number_rows(vals, order_by=["_x"], partition_by=groups, name="_r")
-    sizes = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m"))
-    joined = ranked.join(sizes, groups)
-    m = F.col("_m")
-    needed = None
-    pos = {}
-    for name, p in probs.items():
-        h = F.lit(1.0) + F.lit(p) * (m - 1)
-        lo, hi = F.floor(h), F.ceil(h)
-        pos[name] = (h, lo, hi)
-        cond = (F.col("_r") == lo) | (F.col("_r") == hi)
-        needed = cond if needed is None else needed | cond
-    picked = joined.where(needed)
-    aggs = [F.max("_m").alias(count_name)]
-    for name, (h, lo, hi) in pos.items():
-        aggs += [F.max(F.when(F.col("_r") == lo, F.col("_x"))).alias(f"_lo_{name}"),
-                 F.max(F.when(F.col("_r") == hi, F.col("_x"))).alias(f"_hi_{name}"),
-                 F.max(h - lo).alias(f"_f_{name}")]
-    out = picked.groupBy(*groups).agg(*aggs)
-    return out.select(*groups, F.col(count_name).cast("bigint").alias(count_name), *[
-        (F.col(f"_lo_{n}") + F.col(f"_f_{n}") * (F.col(f"_hi_{n}") - F.col(f"_lo_{n}"))).alias(n)
-        for n in probs])
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x"))
+    edges = [edge for p in probs.values() for edge in (max(p - BRACKET, 0.0), min(p + BRACKET, 1.0))]
+    sketch = vals.groupBy(*groups).agg(
+        F.count("*").alias("_m"), F.percentile_approx("_x", edges, SKETCH_ACCURACY).alias("_e"))
+    x, m = F.col("_x"), F.col("_m")
+    # In a small group the next rank can lie beyond the bracket: all values count.
+    inside, gap = m <= SKETCH_ACCURACY, F.lit(0)
+    for i in range(len(probs)):
+        low, high = F.col("_e")[2 * i], F.col("_e")[2 * i + 1]
+        inside, gap = inside | x.between(low, high), gap + (x > high).cast("int")
+    placed = vals.join(F.broadcast(sketch) if few_groups else sketch, groups)
+    counted = placed.groupBy(*groups, "_m", F.when(~inside, gap).alias("_gap"), F.when(inside, x).alias("_v")).agg(
+        F.count("*").alias("_c"), F.max("_x").alias("_x"))
+    last = F.sum("_c").over(Window.partitionBy(*groups).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("_last", last)
+
+    def at(rank: Column) -> Column:
+        found = F.coalesce("_v", F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+        return F.max(F.when((F.col("_last") - F.col("_c") < rank) & (rank <= F.col("_last")), found))
+
+    place = {name: F.lit(1.0) + F.lit(p) * (m - 1) for name, p in probs.items()}
+    out = ranked.groupBy(*groups, "_m").agg(
+        *[at(F.floor(h)).alias(f"_lo_{name}") for name, h in place.items()],
+        *[at(F.ceil(h)).alias(f"_hi_{name}") for name, h in place.items()])
+    return out.select(*groups, m.alias(count_name), *[
+        (F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
+        for name, h in place.items()])
 
 
 def draw_quantiles(long: DataFrame) -> DataFrame:
     """Five exact quantiles in points per unit-cycle."""
-    return exact_quantiles(long, ["state", "year"], "pts")
+    return exact_quantiles(long, ["state", "year"], "pts", few_groups=True)
 
 
 def approx_draw_quantiles(long: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -178,7 +192,7 @@ def draw_scalar_summary(fit_draws: DataFrame, id_columns: list[str]) -> DataFram
     long = unpivot_draws(fit_draws, id_columns, keep=lambda c: name_indices(c)[0] is None)
     moments = long.groupBy("variable").agg(
         F.mean("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-    q = exact_quantiles(long, ["variable"], "value")
+    q = exact_quantiles(long, ["variable"], "value", few_groups=True)
     out = moments.join(q, "variable", "left")
     return out.select("variable", F.coalesce("n_draws", F.lit(0)).cast("bigint").alias("n_draws"),
                       "mean", "sd", "q10", "q25", "q50", "q75", "q90")
@@ -289,13 +303,10 @@ def exceedance_density(per_cycle: DataFrame, points: int = 512) -> DataFrame:
     grid map-side and summed with partial aggregation.
     """
     vals = per_cycle.where(F.col("p_bigger").isNotNull()).select("year", "state", F.col("p_bigger").alias("x"))
-    q = exact_quantiles(vals, ["year"], "x", probs={"q25": 0.25, "q75": 0.75},
-                        count_name="m")
-    first = number_rows(vals, order_by=["state"], partition_by=["year"], name="_o") \
-        .where(F.col("_o") == 1).select("year", F.col("x").alias("_first"))
+    q = exact_quantiles(vals, ["year"], "x", probs={"q25": 0.25, "q75": 0.75}, count_name="m", few_groups=True)
     mom = vals.groupBy("year").agg(F.stddev_samp("x").alias("_sd"), F.min("x").alias("_lo"),
-                                   F.max("x").alias("_hi"))
-    stats = q.join(mom, "year").join(first, "year").where(F.col("m") >= 2)
+                                   F.max("x").alias("_hi"), F.min_by("x", "state").alias("_first"))
+    stats = q.join(mom, "year").where(F.col("m") >= 2)
     iqr = (F.col("q75") - F.col("q25")) / F.lit(1.34)
     lo_ = F.least(F.col("_sd"), iqr)
     base = (F.when(lo_ > 0, lo_).when(F.col("_sd") > 0, F.col("_sd"))

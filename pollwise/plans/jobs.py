@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pollwise.functions.columns import inv_logit
 from pollwise.operators import cells as cells_ops
-from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys, races, stats
+from pollwise.operators import cleaning, counts, draws, effects, hierarchy, keys, races, scores, stats
 from pollwise.plans import runs
 from pollwise.plans.inputs import BACKTEST_CUTOFFS, FIRST_YEAR, LAST_YEAR, STEP, VOTE_ORDER_YEAR
 from pollwise.session import path_exists, read_marker, write_marker
@@ -202,6 +202,25 @@ def pollster_draw_report(spark: SparkSession, root: str, out: str | None = None)
     return tables.write_and_reload(spark, draws.pollster_draw_quantiles(sampled, index), base)
 
 
+def fit_comparison_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Do states' errors or pollsters' biases explain the polls better?
+
+    Scores both saved fits on the same cells.  Writes the cells, each cell's two
+    scores and the report table, which has a row per cycle.
+    """
+    base = out.rstrip("/") if out else runs.new_dir(spark, "fit_comparison")
+    cells = tables.write_and_reload(spark, runs.cell_errors(spark, root), base + "/cells")
+    sampled, index = [spark.read.parquet(tables.table_path(root, name))
+                      for name in ("pollster_fit_draws", "pollster_fit_index")]
+    by_state = scores.state_fit_means(tables.read_state_fit_draws(spark, root), tables.read_state_map(spark, root),
+                                      FIRST_YEAR, STEP)
+    both = scores.cell_scores(cells, by_state, ["state", "year"], "state_score").join(
+        scores.cell_scores(cells, scores.pollster_fit_means(sampled, index), ["pollster", "year"], "pollster_score"),
+        cells_ops.CELL_KEYS)
+    scored = tables.write_and_reload(spark, both, base + "/cell_scores")
+    return tables.write_and_reload(spark, scores.compare_scores(scored), base + "/report")
+
+
 def daily_poll_averages_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every race's poll average as it stood on each day of the campaign, written as
     a report table."""

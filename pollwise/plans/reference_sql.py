@@ -10,7 +10,7 @@ are tested against brute-force or round-trip checks instead.
 
 from __future__ import annotations
 
-from pollwise.operators import cells, cleaning, counts, draws, effects
+from pollwise.operators import cells, cleaning, counts, draws, effects, scores
 from pollwise.streaming import feeds
 
 CLEAN = cleaning.CLEAN_POLLS_SQL
@@ -69,6 +69,7 @@ REFERENCE_SQL: dict[str, str] = {
     "exceedance_by_state": draws.EXCEEDANCE_BY_STATE_SQL.format(comparison=COMPARISON,
                                                                 vote_order=VOTE_ORDER),
     "residual_histogram": draws.RESIDUAL_HISTOGRAM_SQL.format(comparison=COMPARISON),
+    "fit_comparison_job": scores.FIT_COMPARISON_SQL.format(cells=CELLS),
     "stream_clean_polls": CLEAN,
     "stream_cell_errors": CELLS,
     "stream_late_arrivals": feeds.LATE_ARRIVALS_SQL,

@@ -162,11 +162,10 @@ def backtest_training_cells(spark: SparkSession, root: str, cutoffs: list[int] |
 def state_cycle_errors(spark: SparkSession, root: str) -> DataFrame:
     """Unit-cycle errors, saved to the estimates store under ``mu_matrix``."""
     inp = Inputs(spark, root)
-    path = new_dir(spark, "estimates")
-    store.save_family(spark, inp.state_errors.select(
-        F.lit(None).cast("string").alias("pollster"), "year", "state", "mean", "variance"),
-        path, "mu_matrix", {"s": inp.s, "sigma_zeta": inp.sigma_zeta})
-    return inp.state_errors
+    found = tables.write_and_reload(spark, inp.state_errors, new_dir(spark, "state_cycle_errors"))
+    store.save_family(spark, found.withColumn("pollster", F.lit(None)), new_dir(spark, "estimates"), "mu_matrix",
+                      {"s": inp.s, "sigma_zeta": inp.sigma_zeta})
+    return found
 
 
 def house_effects(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +173,7 @@ def house_effects(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     path = new_dir(spark, "estimates")
     store.save_family(spark, inp.house_effects, path, "zeta", {"s": inp.s, "sigma_zeta": inp.sigma_zeta})
-    return inp.house_effects
+    return store.load_estimates(spark, path, "zeta").drop("parameter")
 
 
 def estimates_store(spark: SparkSession, root: str) -> DataFrame:
@@ -286,8 +285,13 @@ def bias_persistence(spark: SparkSession, root: str) -> DataFrame:
     return stats.ols_summary(cb, "bias", "prev_bias")
 
 
+def saved_pollster_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Pollster-cycle effects, written once for reports that read them repeatedly."""
+    return tables.write_and_reload(spark, pollster_cycle_effects(spark, root), new_dir(spark, "pollster_cycle_effects"))
+
+
 def bias_trend(spark: SparkSession, root: str) -> DataFrame:
-    pce = Inputs(spark, root).pollster_cycle_effects
+    pce = saved_pollster_cycles(spark, root)
     return stats.linear_trend(pce, "year", "mu_pts50")
 
 
@@ -302,8 +306,7 @@ def spread_trend_band(spark: SparkSession, root: str, span: float = 0.75) -> Dat
 
 
 def pollster_profile(spark: SparkSession, root: str) -> DataFrame:
-    inp = Inputs(spark, root)
-    pce = inp.pollster_cycle_effects
+    pce = saved_pollster_cycles(spark, root)
     bt = stats.linear_trend(pce, "year", "mu_pts50").select("year", F.col("fit").alias("bias_fit"))
     st = stats.local_quadratic(pce, "year", "sigma_q50").select("year", F.col("fit").alias("spread_fit"))
     out = pce.join(bt, "year", "left").join(st, "year", "left")
@@ -361,7 +364,7 @@ def exceedance_by_state(spark: SparkSession, root: str, skip_nulls: bool = False
 
 
 def residual_histogram(spark: SparkSession, root: str, bins: int = 100) -> DataFrame:
-    return draws.residual_histogram(Inputs(spark, root).comparison, bins)
+    return draws.residual_histogram(forecast_comparison(spark, root), bins)
 
 
 def draw_convergence(spark: SparkSession, root: str) -> DataFrame:
@@ -370,11 +373,12 @@ def draw_convergence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exceedance_density(spark: SparkSession, root: str) -> DataFrame:
-    return draws.exceedance_density(draws.exceedance_by_cycle(Inputs(spark, root).comparison))
+    shares = tables.write_and_reload(spark, exceedance_by_cycle(spark, root), new_dir(spark, "exceedance_by_cycle"))
+    return draws.exceedance_density(shares)
 
 
 def sample_states(spark: SparkSession, root: str, m: int = 30, seed: int = 2024) -> DataFrame:
-    return draws.sample_states(Inputs(spark, root).comparison, m, seed)
+    return draws.sample_states(forecast_comparison(spark, root), m, seed)
 
 
 # ------------------------------------------------- hierarchical AR(1) model

@@ -9,7 +9,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-INPUT_TABLES = ["polls", "state_map", "vote_returns", "state_fit_draws", "forecast_draws"]
+INPUT_TABLES = ["polls", "state_map", "vote_returns", "state_fit_draws", "forecast_draws", "pollster_fit_draws",
+                "pollster_fit_index"]
 
 
 def data_root(sf: str) -> str:

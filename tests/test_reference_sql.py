@@ -7,7 +7,7 @@ keys, so they exercise every cleaning rule and tie.
 import pytest
 
 from compare import assert_same, data_root, duck
-from pollwise.plans import runs
+from pollwise.plans import jobs, runs
 from pollwise.plans.reference_sql import REFERENCE_SQL
 
 NAMES = sorted(REFERENCE_SQL)
@@ -18,4 +18,5 @@ NAMES = sorted(REFERENCE_SQL)
 def test_matches_reference_sql(spark, name, folder):
     root = data_root(folder)
     expected = duck(root).execute(REFERENCE_SQL[name]).df()
-    assert_same(getattr(runs, name)(spark, root), expected)
+    run = getattr(runs if hasattr(runs, name) else jobs, name)
+    assert_same(run(spark, root), expected)

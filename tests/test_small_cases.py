@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pollwise.functions.columns import normal_cdf, to_points
 from pollwise.functions.distributions import t_quantile, t_two_sided_p
-from pollwise.operators import cells, counts, draws, effects, keys, stats
+from pollwise.operators import cells, counts, draws, effects, keys, scores, stats
 
 
 def test_poll_counts_follow_double_arithmetic(spark):
@@ -54,6 +54,36 @@ def test_exact_quantiles_on_skewed_groups_match_numpy(spark):
         assert [r.q10, r.q25, r.q50, r.q75, r.q90] == pytest.approx(expect.tolist())
 
 
+def test_exact_quantiles_of_large_groups(spark):
+    """Groups beyond the sketch's accuracy: spread out, mostly one value, and at its edge."""
+    rng = np.random.default_rng(11)
+    groups = {"spread": np.exp(rng.normal(size=60000) * 5), "one": np.r_[np.zeros(30000), rng.normal(size=40)],
+              "edge": rng.normal(size=1001), "single": np.array([3.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("spread", None), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(16)
+    for few in (False, True):
+        got = {r.g: r for r in draws.exact_quantiles(df, ["g"], "x", few_groups=few).collect()}
+        assert set(got) == set(groups)
+        for g, values in groups.items():
+            assert got[g].n_draws == len(values)
+            assert list(got[g][2:]) == pytest.approx(np.quantile(values, [0.1, 0.25, 0.5, 0.75, 0.9]).tolist(), rel=1e-12)
+
+
+def test_scores_of_draws_near_and_far(spark):
+    cell = spark.createDataFrame([("P", 2020, "A", 0.1, 0.001), ("P", 2020, "B", 9.0, 0.001), ("Q", 2020, "A", 0.1, 0.001)],
+                                 "pollster string, year int, state string, z double, v double")
+    drawn = [("P", 0.05, 0.01), ("P", 0.2, 0.02), ("P", -0.4, 0.001), ("P", None, 0.1), ("P", 0.1, None), ("Q", 0.1, 0.1)]
+    means = spark.createDataFrame([(p, 2020, m, s) for p, m, s in drawn],
+                                  "pollster string, year int, mean double, sigma_zeta double")
+    got = {r.state: r.score for r in scores.cell_scores(cell, means, ["pollster", "year"], "score").collect()}
+    assert set(got) == {"A", "B"}  # Q has a single draw
+    for state, z in (("A", 0.1), ("B", 9.0)):
+        var = np.array([0.001 + s * s for _, _, s in drawn[:3]])
+        logs = -(np.log(2 * np.pi * var) + (z - np.array([0.05, 0.2, -0.4])) ** 2 / var) / 2
+        expect = np.logaddexp.reduce(logs) - math.log(3) - logs.var(ddof=1)
+        assert got[state] == pytest.approx(expect, rel=1e-9)
+
+
 def test_number_rows_is_exact_under_skew(spark):
     rng = np.random.default_rng(3)
     n = 20000
