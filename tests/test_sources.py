@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root
-from pollwise.sources import schemas, tables
+from pollwise.sources import schemas, store, tables
 
 
 def test_poll_csv_round_trip(spark, tmp_path):
@@ -45,3 +45,15 @@ def test_results_and_regions_from_csv(spark, tmp_path):
     regions.write_text("Region,State,Division\nWest,Bee,One\n")
     with pytest.raises(ValueError, match="state"):
         tables.read_regions_csv(spark, str(regions))
+
+
+def test_estimates_store_keeps_families_apart(spark, tmp_path):
+    path, columns = str(tmp_path / "store"), "pollster string, year int, state string, mean double, variance double"
+    units = spark.createDataFrame([(None, 2020, "A", 0.1, 0.2)], columns)
+    houses = spark.createDataFrame([("P", 2020, "A", 0.3, 0.4), ("Q", 2016, "B", None, 0.5)], columns)
+    store.save_estimates(spark, {"mu_matrix": units, "zeta": houses}, path, {"s": 1})
+    assert store.load_estimates(spark, path).count() == 3
+    store.save_family(spark, houses.where("pollster = 'Q'"), path, "zeta", {"s": 2})
+    rows = {family: [tuple(r) for r in store.load_estimates(spark, path, family).collect()] for family in ("mu_matrix", "zeta")}
+    assert rows == {"mu_matrix": [("mu_matrix", None, 2020, "A", 0.1, 0.2)], "zeta": [("zeta", "Q", 2016, "B", None, 0.5)]}
+    assert store.saved_params(spark, path) == {"mu_matrix": {"s": 1}, "zeta": {"s": 2}}
