@@ -3,25 +3,49 @@
 A draw says how likely it finds a cell's observed error; a fit's score for the
 cell is the log of that density averaged over all draws, less the variance of
 the log densities, which charges a fit for its free parameters.  Cells meet
-draws in an ordinary join and are summed before the shuffle, so the work is one
-density per cell and draw and no task holds a cell's draws.
+draws in an ordinary join and are summed before the shuffle, so no task holds a
+cell's draws.
+
+A pollster-cycle has one cell per state at most, so that join grows with the
+draws.  A unit-cycle has a cell for each pollster, and all of them would meet all
+draws.  Densities are smooth in a draw's mean and spread, so the draws are first
+summed to the weights of a fixed grid of means and spreads (the transpose of
+Chebyshev interpolation), which gives the same averages.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from numpy.polynomial.chebyshev import chebvander
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from pollwise.operators.cells import CELL_KEYS
 from pollwise.operators.draws import family_draws
 from pollwise.operators.keys import unit_positions
 
+# Ship this module's Python helpers with the UDFs by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Log densities are summed in steps this wide: e to its power is still a double,
 # so that no density becomes zero however far a draw is from the cell.
 STEP_WIDTH = 500
 
+#: Means and log variances of the grid.  It replaces ``MANY_DRAWS`` draws or more,
+#: for cells within ``FARTHEST`` standard deviations of the middle mean, where the
+#: means reach ``WIDEST`` standard deviations to each side and the log variances
+#: ``WIDEST_LOG``.  Densities are then right to eight digits.
+GRID = tuple(np.cos(np.pi * (np.arange(size) + 0.5) / size) for size in (32, 24))
+MANY_DRAWS, FARTHEST, WIDEST, WIDEST_LOG = 2000, 6.0, 2.5, 1.2
+
 
 def state_fit_means(fit_draws: DataFrame, state_map: DataFrame, first_year: int = 2000, step: int = 4) -> DataFrame:
     """``state``, ``year``, ``mean`` and ``sigma_zeta`` per draw of the unit-cycle errors."""
@@ -43,8 +67,8 @@ def cell_scores(cells: DataFrame, means: DataFrame, on: list[str], name: str) ->
     Draws without a mean or a spread are skipped, and so are cells with fewer
     than two draws.
     """
-    variance = F.col("v") + F.col("sigma_zeta") * F.col("sigma_zeta")
-    density = -(F.log(2 * math.pi * variance) + F.pow(F.col("z") - F.col("mean"), 2) / variance) / 2
+    variance, gap = F.col("v") + F.col("sigma_zeta") * F.col("sigma_zeta"), F.col("z") - F.col("mean")
+    density = -(F.log(2 * math.pi * variance) + gap * gap / variance) / 2
     drawn = (cells.select(*CELL_KEYS, "z", "v").join(means.dropna(subset=["mean", "sigma_zeta"]), on)
              .select(*CELL_KEYS, density.alias("_l")).withColumn("_step", F.floor(F.col("_l") / STEP_WIDTH)))
     steps = drawn.groupBy(*CELL_KEYS, "_step").agg(
@@ -63,6 +87,67 @@ def cell_scores(cells: DataFrame, means: DataFrame, on: list[str], name: str) ->
     return packed.select(*CELL_KEYS, (F.log(average) + F.col("_top") * STEP_WIDTH - squares / (F.col("_n") - 1)).alias(name))
 
 
+def _shares(x: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """What each of ``nodes`` counts in the polynomial through them, at every ``x``."""
+    terms = chebvander(x, len(nodes) - 1) * (2 / len(nodes))
+    terms[:, 0] /= 2
+    return terms @ chebvander(nodes, len(nodes) - 1).T
+
+
+def _summed_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``state``, ``year``, ``i`` and ``weight``: what a task's draws give each grid point."""
+    totals: dict[tuple, np.ndarray] = {}
+    for draws in batches:
+        means, spreads = (_shares(draws[c].to_numpy(), nodes) for c, nodes in zip(("x", "y"), GRID))
+        for unit, rows in draws.groupby(["state", "year"]).indices.items():
+            totals[unit] = totals.get(unit, 0.0) + means[rows].T @ spreads[rows]
+    for (state, year), weights in totals.items():
+        yield pd.DataFrame({"state": state, "year": year, "i": np.arange(weights.size), "weight": weights.ravel()})
+
+
+@F.pandas_udf(DoubleType())
+def _grid_score(z: pd.Series, v: pd.Series, n: pd.Series, mid: pd.Series, half: pd.Series, log_mid: pd.Series,
+                log_half: pd.Series, weights: pd.Series) -> pd.Series:
+    means, spreads = (points.ravel() for points in np.meshgrid(*GRID, indexing="ij"))
+    found = []
+    for z_, v_, n_, m, w, s, r, share in zip(z, v, n, mid, half, log_mid, log_half, weights):
+        variance = v_ + np.exp(s + r * spreads)
+        logs = -(np.log(2 * np.pi * variance) + (z_ - m - w * means) ** 2 / variance) / 2
+        top, centre = logs.max(), share @ logs / n_
+        found.append(top + np.log(share @ np.exp(logs - top) / n_) - share @ (logs - centre) ** 2 / (n_ - 1))
+    return pd.Series(found, dtype="float64")
+
+
+def unit_cell_scores(cells: DataFrame, means: DataFrame, name: str) -> DataFrame:
+    """:func:`cell_scores` by ``state`` and ``year``, for any number of cells and draws.
+
+    Cells that the grid doesn't suit meet the draws themselves.
+    """
+    on = ["state", "year"]
+    drawn = means.dropna(subset=["mean", "sigma_zeta"]).withColumn("_q", F.col("sigma_zeta") * F.col("sigma_zeta"))
+    middle = lambda low, high: (high + low) / 2
+    # Equal draws still need a width to be divided by.
+    half = lambda low, high: F.greatest((high - low) / 2, F.lit(1e-9))
+    ends, logs = (F.min("mean"), F.max("mean")), (F.log(F.min("_q")), F.log(F.max("_q")))
+    units = drawn.groupBy(*on).agg(
+        F.count("*").alias("_n"), F.min("_q").alias("_least"), middle(*ends).alias("_mid"), half(*ends).alias("_half"),
+        middle(*logs).alias("_log_mid"), half(*logs).alias("_log_half")).where(F.col("_n") >= MANY_DRAWS)
+    placed = drawn.join(F.broadcast(units), on).select(
+        *on, ((F.col("mean") - F.col("_mid")) / F.col("_half")).alias("x"),
+        ((F.log("_q") - F.col("_log_mid")) / F.col("_log_half")).alias("y"))
+    weights = (placed.mapInPandas(_summed_shares, "state string, year int, i int, weight double")
+               .groupBy(*on, "i").agg(F.sum("weight").alias("weight"))
+               .groupBy(*on).agg(F.array_sort(F.collect_list(F.struct("i", "weight")))["weight"].alias("_weights")))
+
+    width = F.sqrt(F.col("v") + F.col("_least"))
+    suits = ((F.abs(F.col("z") - F.col("_mid")) <= FARTHEST * width) & (F.col("_half") <= WIDEST * width)
+             & (F.col("_log_half") <= WIDEST_LOG))
+    known = cells.join(F.broadcast(units), on, "left").withColumn("_suits", F.coalesce(suits, F.lit(False)))
+    by_grid = known.where("_suits").join(F.broadcast(weights), on).select(*CELL_KEYS, _grid_score(
+        "z", "v", "_n", "_mid", "_half", "_log_mid", "_log_half", "_weights").alias(name))
+    return by_grid.unionByName(cell_scores(known.where("not _suits"), means, on, name))
+
+
 def compare_scores(scores: DataFrame) -> DataFrame:
     """Both fits' summed scores per cycle and their difference with its standard error.
 

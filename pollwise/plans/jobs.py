@@ -214,7 +214,7 @@ def fit_comparison_job(spark: SparkSession, root: str, out: str | None = None) -
                       for name in ("pollster_fit_draws", "pollster_fit_index")]
     by_state = scores.state_fit_means(tables.read_state_fit_draws(spark, root), tables.read_state_map(spark, root),
                                       FIRST_YEAR, STEP)
-    both = scores.cell_scores(cells, by_state, ["state", "year"], "state_score").join(
+    both = scores.unit_cell_scores(cells, by_state, "state_score").join(
         scores.cell_scores(cells, scores.pollster_fit_means(sampled, index), ["pollster", "year"], "pollster_score"),
         cells_ops.CELL_KEYS)
     scored = tables.write_and_reload(spark, both, base + "/cell_scores")

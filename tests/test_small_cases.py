@@ -84,6 +84,23 @@ def test_scores_of_draws_near_and_far(spark):
         assert got[state] == pytest.approx(expect, rel=1e-9)
 
 
+def test_scores_of_many_cells_don_t_meet_every_draw(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    mean, sigma = rng.normal(0.02, 0.02, 3000), rng.normal(0.05, 0.004, 3000)
+    means = spark.createDataFrame([("A", 2020, m, s) for m, s in zip(mean.tolist(), sigma.tolist())] + [("A", 2020, None, 0.1)],
+                                  "state string, year int, mean double, sigma_zeta double")
+    found = [(f"P{i}", 2020, "A", z, v) for i, (z, v) in enumerate([(0.02, 1e-5), (-0.2, 1e-3), (0.3, 0.01), (1.5, 0.9), (4.0, 1e-4)])]
+    cells = spark.createDataFrame(found, "pollster string, year int, state string, z double, v double")
+    met, direct = [], scores.cell_scores
+    monkeypatch.setattr(scores, "cell_scores", lambda cells, *a: met.extend(cells.collect()) or direct(cells, *a))
+    got = {r.pollster: r.score for r in scores.unit_cell_scores(cells, means, "score").collect()}
+    assert [r.pollster for r in met] == ["P4"]  # too far from all draws for the grid
+    for pollster, _, _, z, v in found:
+        var = v + sigma ** 2
+        logs = -(np.log(2 * np.pi * var) + (z - mean) ** 2 / var) / 2
+        assert got[pollster] == pytest.approx(np.logaddexp.reduce(logs) - math.log(3000) - logs.var(ddof=1), rel=1e-9, abs=1e-9)
+
+
 def test_number_rows_is_exact_under_skew(spark):
     rng = np.random.default_rng(3)
     n = 20000
