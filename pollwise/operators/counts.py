@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.columns import cycle_number, safe_divide
-from pollwise.operators.keys import dense_ids, unit_positions
+from pollwise.operators.keys import dense_ids, number_rows, unit_positions
 
 
 def poll_counts(clean: DataFrame, *others: str) -> DataFrame:
@@ -123,14 +123,13 @@ def multi_state_pollsters(counts: DataFrame) -> DataFrame:
     ``p`` numbers the kept pollster-cycles and ``pt`` their state cells,
     1-based in byte order, over the kept rows only.
     """
-    cycles = (counts.groupBy("pollster", "year")
-              .agg(F.count_distinct("state").alias("_states"))
-              .where(F.col("_states") >= 2).select("pollster", "year"))
-    kept = counts.join(cycles, ["pollster", "year"], "left_semi")
-    p = dense_ids(kept, ["pollster", "year"], "p")
-    pt = dense_ids(kept, ["pollster", "year", "state"], "pt")
-    return (kept.join(p, ["pollster", "year"]).join(pt, ["pollster", "year", "state"])
-            .select("poll_id", "pollster", "year", "state", "outcome", "n", "y", "p", "pt"))
+    cell = ["pollster", "year", "state"]
+    cells = counts.select(*cell).distinct()
+    cycles = cells.groupBy("pollster", "year").agg(F.count("state").alias("_states")).where("_states >= 2")
+    # Only cells are numbered, so polls are read once for them and once for the result.
+    pt = number_rows(cells.join(cycles, ["pollster", "year"], "left_semi"), cell, name="pt")
+    ids = pt.join(dense_ids(pt, ["pollster", "year"], "p"), ["pollster", "year"])
+    return counts.join(ids, cell).select("poll_id", *cell, "outcome", "n", "y", "p", "pt")
 
 
 def geography_ids(state_map: DataFrame) -> DataFrame:

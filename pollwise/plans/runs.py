@@ -132,7 +132,9 @@ def poll_group_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_state_pollsters(spark: SparkSession, root: str) -> DataFrame:
-    return counts.multi_state_pollsters(Inputs(spark, root).counts)
+    """Polls of pollster-cycles with several states; the counts are written once for all steps."""
+    polls = tables.write_and_reload(spark, Inputs(spark, root).counts, new_dir(spark, "poll_counts"))
+    return counts.multi_state_pollsters(polls)
 
 
 def prepare_polls(spark: SparkSession, root: str) -> DataFrame:
