@@ -389,22 +389,30 @@ ALL_DATA_FOLD = LAST_YEAR + STEP
 _FITS: dict = {}
 
 
-def model_fit(spark: SparkSession, root: str) -> dict:
+def model_fit(spark: SparkSession, root: str, clean: DataFrame | None = None) -> dict:
     """The hierarchical model fitted on every backtest fold and on all data.
 
     Fold ``f`` trains on cycles before ``f`` and forecasts ``f``; the
     all-data fold forecasts the cycle after the last.  The fit is kept
     (checkpointed) for the session, so the tables below share it as long as
-    the input files stay the same.
+    the input files stay the same.  Its ``cells`` are written for them, too.
+    ``clean`` are the folder's validated polls, if a job has them already.
     """
     key = (spark.sparkContext.applicationId, root, input_state(spark, root))
     if key not in _FITS:
         inp = Inputs(spark, root)
-        _FITS[key] = hierarchy.fit_folds(inp.cells, inp.state_map, BACKTEST_CUTOFFS + [ALL_DATA_FOLD],
-                                         FIRST_YEAR, STEP)
+        found = inp.cells if clean is None else cells_ops.cell_errors(counts.poll_counts(clean))
+        cells = tables.write_and_reload(spark, found, new_dir(spark, "cells"))
+        fit = hierarchy.fit_folds(cells, inp.state_map, BACKTEST_CUTOFFS + [ALL_DATA_FOLD], FIRST_YEAR, STEP)
+        _FITS[key] = {**fit, "cells": cells}
     return _FITS[key]
 
 
+def _all_data_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-cycle errors from the cells that the model was fitted to."""
+    return effects.state_cycle_errors(model_fit(spark, root)["cells"], Inputs(spark, root).grid)
+
+
 def decompose_error(spark: SparkSession, root: str) -> DataFrame:
     """National, regional, divisional and unit components per cycle (all data)."""
     return hierarchy.decomposition(model_fit(spark, root), ALL_DATA_FOLD, FIRST_YEAR, STEP)
@@ -455,14 +463,14 @@ def forecast_error_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_estimates(spark: SparkSession, root: str) -> DataFrame:
     """Exceedance probability and residual in points, all-data vs backtest, no draws."""
-    full = Inputs(spark, root).state_errors
+    full = _all_data_errors(spark, root)
     bt = rolling_backtest(spark, root).select("state", F.col("cutoff").alias("year"), "mean", "variance")
     return hierarchy.compare_estimates(full, bt)
 
 
 def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per backtest cycle, units whose all-data error lies in the forecast's 50% / 80% intervals."""
-    full = Inputs(spark, root).state_errors
+    full = _all_data_errors(spark, root)
     bt = rolling_backtest(spark, root).select("state", F.col("cutoff").alias("year"), "mean", "variance")
     return hierarchy.forecast_coverage(full, bt)
 

@@ -10,3 +10,8 @@ def _reads_polls(df):
 
 def test_multi_state_pollsters_read_written_counts(spark):
     assert not _reads_polls(runs.multi_state_pollsters(spark, data_root("odd")))
+
+
+def test_estimates_are_compared_over_the_cells_of_the_fit(spark):
+    for table in (runs.compare_estimates, runs.forecast_coverage):
+        assert not _reads_polls(table(spark, data_root("odd")))
