@@ -175,6 +175,7 @@ def corrected_poll_averages_job(spark: SparkSession, root: str, out: str | None
     polls = tables.load_polls(spark, tables.table_path(root, "polls"))
     tables.write_validated(cleaning.classify_polls(polls, state_map), base + "/validated_polls")
     clean = tables.read_validated(spark, base + "/validated_polls", "clean")
+    runs.model_fit(spark, root, clean)  # kept for the forecasts, which needn't validate the polls again
     forecasts = tables.write_and_reload(spark, runs.rolling_backtest(spark, root), base + "/forecasts")
 
     by = ["cutoff", "state"]
@@ -252,6 +253,7 @@ def states_won_outlook_job(spark: SparkSession, root: str, out: str | None = Non
     polls, state_map = tables.load_polls(spark, tables.table_path(root, "polls")), tables.read_state_map(spark, root)
     tables.write_validated(cleaning.classify_polls(polls, state_map), base + "/validated_polls")
     clean = tables.read_validated(spark, base + "/validated_polls", "clean")
+    runs.model_fit(spark, root, clean)  # kept for the forecasts, which needn't validate the polls again
     joint = tables.write_and_reload(spark, runs.joint_state_forecasts(spark, root), base + "/joint_forecasts")
     spreads = runs.variance_components(spark, root).where(F.col("fold").isin(BACKTEST_CUTOFFS)).select(
         F.col("fold").alias("cutoff"), "sigma_zeta").distinct()

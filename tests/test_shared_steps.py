@@ -1,7 +1,8 @@
 """Tables built from polls validate them once, however many steps follow."""
 
 from compare import data_root
-from pollwise.plans import runs
+from pollwise.plans import jobs, runs
+from pollwise.plans.inputs import Inputs
 
 
 def _reads_polls(df):
@@ -15,3 +16,9 @@ def test_multi_state_pollsters_read_written_counts(spark):
 def test_estimates_are_compared_over_the_cells_of_the_fit(spark):
     for table in (runs.compare_estimates, runs.forecast_coverage):
         assert not _reads_polls(table(spark, data_root("odd")))
+
+
+def test_corrected_averages_validate_polls_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(runs, "_FITS", {})
+    monkeypatch.delattr(Inputs, "classified")
+    assert jobs.corrected_poll_averages_job(spark, data_root("odd"), str(tmp_path)).count() > 0
