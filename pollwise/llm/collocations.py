@@ -2,10 +2,11 @@
 
 Counting every phrase of up to five words would multiply the text.  Instead each
 place in a text gives one run of words, the longest frequent phrase that begins
-there.  Tasks count their runs and sort them; a range of
-the sorted runs of all tasks makes one weighted acyclic automaton, whose states
-are the phrases that begin its runs and whose weights are their counts.  Looking
-the parts of a phrase up in the automata of other ranges is a join.
+there.  Tasks count their runs and send them on in lists by hash, where the counts
+of one run meet and are added up.  A range of the sorted runs then makes one
+weighted acyclic automaton, whose states are the phrases that begin its runs and
+whose weights are their counts.  Looking the parts of a phrase up in the automata
+of other ranges is a join.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ MOST_WORDS = 5
 SLOT_BITS, BUCKET_BITS = 27, 16
 #: Slots or runs that a task gathers before it sends them on.
 HELD = 1 << 22
+#: Runs are dealt by hash into so many parts to add up their counts.
+PART_BITS = 10
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -42,6 +46,7 @@ _PLAIN[_GAP] = 0x20
 _SLOTS_DDL, _BITS_DDL = "bucket int, places binary, counts binary", "bucket int, bits binary"
 _RUNS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 _RUNS_DDL = "lang string, phrase string, n long"
+_LISTS_DDL = "part int, lang string, phrases string, counts array<long>"
 
 
 class Text:
@@ -169,46 +174,70 @@ def frequent_slots(docs: DataFrame, least: int, short: Broadcast | None = None)
     return bitmap.ravel()
 
 
+def _added_up(tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """The counts ``n`` of equal rows added up, over as many rows as a task may hold."""
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        table = pa.concat_tables(tables)
+        keys = [name for name in table.column_names if name != "n"]
+        return table.group_by(keys).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(table.column_names)
+
+    held, size, kept = [], 0, 0
+    for table in tables:
+        held.append(table)
+        size += len(table)
+        if size >= 2 * kept + HELD // 8:
+            held = [merged(held)]
+            size = kept = len(held[0])
+            if kept >= HELD // 2:
+                yield held[0]
+                held, size, kept = [], 0, 0
+    if held:
+        yield merged(held)
+
+
 def counted_runs(docs: DataFrame, short: Broadcast, long: Broadcast) -> DataFrame:
-    """``lang``, ``phrase`` and ``n``: how often a task met each run of words.
+    """``lang``, ``phrase`` and ``n``: how often each run of words was met.
 
-    Rows without a phrase count all words of a language.
+    Rows with an empty phrase count all words of a language.  A common run is met by
+    every task, so tasks send lists of counts, which are added up before any other step.
+    Only runs too many for one task to hold may come in several rows.
     """
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        table = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-        return table.rename_columns(["lang", "phrase", "n"]).cast(_RUNS)
+    met = pa.schema([("part", pa.int32()), *_RUNS])
 
     def runs(text: Text, salt: np.ndarray, lang: np.ndarray, names: list[str]) -> pa.Table:
         more = reach(text, salt, short.value, long.value)
         begins = np.flatnonzero(_marked(short.value, text.hashes(salt)))
-        _, first, counts = np.unique(text.hashes(salt, more)[begins], return_index=True, return_counts=True)
+        hashes, first, counts = np.unique(text.hashes(salt, more)[begins], return_index=True, return_counts=True)
         chosen = begins[first]
         start, size = text.starts[chosen], text.ends[chosen + more[chosen]] - text.starts[chosen]
         offsets = np.concatenate([[0], np.cumsum(size)])
         found = text.data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
         phrases = pa.Array.from_buffers(pa.large_string(), len(chosen), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
+        parts = (hashes >> np.uint64(64 - PART_BITS)).astype(np.int32)
         words = np.bincount(lang[text.text], minlength=len(names))
         langs = pa.array(names, pa.string())
         return pa.concat_tables([
-            pa.table([langs.take(pa.array(lang[text.text[chosen]])), phrases.cast(pa.string()), pa.array(counts, pa.int64())], schema=_RUNS),
-            pa.table([langs, pa.nulls(len(names), pa.string()), pa.array(words, pa.int64())], schema=_RUNS)])
+            pa.table([parts, langs.take(pa.array(lang[text.text[chosen]])), phrases.cast(pa.string()), counts], schema=met),
+            pa.table([np.zeros(len(names), np.int32), langs, pa.array([""] * len(names)), words], schema=met)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, kept = [], 0, 0
-        for batch in batches:
-            for part in _texts(batch):
-                held.append(runs(*part))
-                size += len(held[-1])
-                if size >= 2 * kept + HELD // 8:
-                    held = [merged(held)]
-                    size = kept = len(held[0])
-                    if kept >= HELD // 2:
-                        yield from held[0].sort_by([("lang", "ascending"), ("phrase", "ascending")]).to_batches()
-                        held, size, kept = [], 0, 0
-        if held:
-            yield from merged(held).sort_by([("lang", "ascending"), ("phrase", "ascending")]).to_batches()
+        for table in _added_up(runs(*part) for batch in batches for part in _texts(batch)):
+            lists = table.group_by(["part", "lang"], use_threads=False).aggregate([("phrase", "list"), ("n", "list")])
+            # No word has a line end in it.
+            phrases = pc.binary_join(lists["phrase_list"], "\n")
+            yield from pa.table([lists["part"], lists["lang"], phrases, lists["n_list"]],
+                                names=["part", "lang", "phrases", "counts"]).to_batches()
+
+    def unpacked(batch: pa.RecordBatch) -> pa.Table:
+        phrases = pc.split_pattern(batch["phrases"], "\n")
+        langs = batch["lang"].take(pc.list_parent_indices(phrases))
+        return pa.table([langs, pc.list_flatten(phrases), pc.list_flatten(batch["counts"])], schema=_RUNS)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _added_up(unpacked(batch) for batch in batches):
+            yield from table.to_batches()
 
-    return docs.mapInArrow(count, _RUNS_DDL)
+    return docs.mapInArrow(count, _LISTS_DDL).repartition("part").mapInArrow(add, _RUNS_DDL)
 
 
 def prefix_weights(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -257,7 +286,7 @@ def prefix_weights(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa
 
 def phrase_counts(runs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``f``, its occurrences, where they are ``least`` or more."""
-    words = runs.where("phrase is not null").select("lang", F.split("phrase", " ").alias("words"), "n")
+    words = runs.where("phrase != ''").select("lang", F.split("phrase", " ").alias("words"), "n")
     return (words.repartitionByRange("lang", "words").sortWithinPartitions("lang", "words")
             .mapInArrow(lambda batches: prefix_weights(batches, least), _RUNS_DDL)
             .groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
@@ -308,7 +337,7 @@ def find_collocations(docs: DataFrame, least: int = 100, covered: int = 100, top
                  .join(counts.withColumnRenamed("phrase", "part"), ["lang", "part"]).groupBy("lang", "phrase", "a")
                  .agg(*[F.max(F.when((F.col("cut") == k) & (F.col("left") == left), F.col("f"))).alias(f"{'l' if left else 'r'}{k}")
                         for k in cuts for left in (True, False)]))
-    n_words = runs.where("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    n_words = runs.where("phrase = ''").groupBy("lang").agg(F.sum("n").alias("n"))
     # Products of two counts and 1,000 have up to 38 digits.
     score = "cast(1000 * (cast(a as decimal(17)) * cast(n as decimal(17))) div (cast(l{0} as decimal(19)) * cast(r{0} as decimal(18))) as long)"
     scored = F.array(*[F.when(F.col(f"l{k}").isNotNull(), F.struct(

@@ -55,3 +55,15 @@ def test_rare_words_and_empty_tables(spark):
     assert collocations.find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     rare = spark.createDataFrame([(1, "en", "nothing here is frequent", "", 1)], SCHEMA)
     assert collocations.find_collocations(rare).count() == 0
+
+
+def test_runs_do_not_multiply_with_tasks(spark):
+    docs = spark.createDataFrame([(i, ["en", None][i % 2], "one of the many, one of the few", "", 1) for i in range(64)], SCHEMA)
+    for tasks in (2, 16):
+        dealt = docs.select("lang", "text").repartition(tasks)
+        short = spark.sparkContext.broadcast(collocations.frequent_slots(dealt, 5))
+        long = spark.sparkContext.broadcast(collocations.frequent_slots(dealt, 5, short))
+        runs = collocations.counted_runs(dealt, short, long).collect()
+        per_lang = {"": 256, "one of the many": 32, "of the many": 32, "the many": 32, "many": 32,
+                    "one of the few": 32, "of the few": 32, "the few": 32, "few": 32}
+        assert sorted(map(tuple, runs)) == sorted((lang, phrase, n) for lang in ("en", "und") for phrase, n in per_lang.items())
